@@ -85,11 +85,21 @@ def decay_rate(
     return expr.otherwise(F.lit(float(final_rate)))
 
 
-def dot(a: str | Column, b: str | Column) -> Column:
+def dot(a: str | Column, b: str | Column, rank: int | None = None) -> Column:
     """Dot product of two numeric arrays in double precision.
 
-    Both arrays must have the same length; ``zip_with`` pads the shorter one
-    with nulls, which makes the result null rather than silently wrong.
+    With a known ``rank`` the product is written out element by element, plain
+    arithmetic that whole-stage code generation compiles; a vector of another
+    length gives null. Without it, ``zip_with`` and ``aggregate`` handle any
+    length but run interpreted.
     """
-    products = F.zip_with(_col(a), _col(b), lambda x, y: x.cast("double") * y.cast("double"))
+    a, b = _col(a), _col(b)
+    if rank is not None:
+        total = None
+        for i in range(rank):
+            term = F.get(a, i).cast("double") * F.get(b, i).cast("double")
+            total = term if total is None else total + term
+        same = (F.size(a) == F.lit(rank)) & (F.size(b) == F.lit(rank))
+        return F.when(same, total)
+    products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
     return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, x: acc + x)

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from basketcast import defaults
 from basketcast.functions import dot
 from basketcast.operators.events import item_category_map, observed_pairs
+from basketcast.operators.fanout import salted_join
 from basketcast.sources.models import FactorModel
 
 
@@ -26,7 +27,7 @@ def score_pairs(pairs: DataFrame, model: FactorModel, target: str) -> DataFrame:
     users = model.user.select(F.col("id").alias("user_id"), F.col("features").alias("_u"))
     products = model.product.select(F.col("id").alias(target), F.col("features").alias("_v"))
     joined = pairs.select("user_id", target).join(users, "user_id").join(products, target)
-    return joined.select("user_id", target, dot("_u", "_v").alias("score"))
+    return joined.select("user_id", target, dot("_u", "_v", model.rank).alias("score"))
 
 
 def _packed_products(model: FactorModel, products: DataFrame, target: str) -> DataFrame:
@@ -40,25 +41,33 @@ def _packed_products(model: FactorModel, products: DataFrame, target: str) -> Da
     return kept.agg(F.collect_list(F.struct(target, "v")).alias("_products"))
 
 
-def score_all_products_packed(users: DataFrame, products: DataFrame, model: FactorModel, target: str) -> DataFrame:
-    """Per user with a vector: ``scores``, an array of ``(target, score)`` for every
-    product in ``products`` that has a vector.
+def score_all_products(users: DataFrame, products: DataFrame, model: FactorModel, target: str) -> DataFrame:
+    """``(user_id, target, score)`` for every user in ``users`` and every product in
+    ``products`` that both have vectors.
 
-    The bounded product side travels as one broadcast row, so scoring is a map
-    over the users with no shuffle of the users × products grid.
+    The product side must be bounded, as the fixed category set is. It travels
+    as one broadcast row that each task expands next to its users, so the
+    users × products grid is generated where it is scored and never shuffled;
+    the score is plain arithmetic inside generated code.
     """
     packed = _packed_products(model, products, target)
     u = model.user.select(F.col("id").alias("user_id"), F.col("features").alias("_u"))
     u = u.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    # Spread the users before the grid is generated: the grid is |products|
+    # times larger than this input, which input-sized partitioning cannot see.
+    u = u.repartition(int(u.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
     with_products = u.join(F.broadcast(packed), how="inner", on=F.lit(True))
-    scores = F.transform("_products", lambda p: F.struct(p[target].alias(target), dot(F.col("_u"), p["v"]).alias("score")))
-    return with_products.select("user_id", scores.alias("scores"))
+    grid = with_products.select("user_id", "_u", F.explode("_products").alias("_p"))
+    return grid.select(
+        "user_id",
+        F.col("_p")[target].alias(target),
+        dot(F.col("_u"), F.col("_p")["v"], model.rank).alias("score"),
+    )
 
 
 def score_all_categories(users: DataFrame, categories: DataFrame, model: FactorModel) -> DataFrame:
     """Every user with a vector against every category with a vector."""
-    packed = score_all_products_packed(users, categories, model, "category_id")
-    return packed.select("user_id", F.inline("scores"))
+    return score_all_products(users, categories, model, "category_id")
 
 
 def rank_user_categories(scores: DataFrame) -> DataFrame:
@@ -85,9 +94,14 @@ def top_k_categories(scores: DataFrame, k: int = defaults.TOP_K) -> DataFrame:
 
 
 def expand_to_items(top: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each kept ``(user_id, category_id)`` with every catalog item of that category."""
+    """Each kept ``(user_id, category_id)`` with every catalog item of that category.
+
+    A fan-out join: popular categories are split across tasks by
+    :func:`salted_join`.
+    """
     items = item_category_map(catalog)
-    return top.select("user_id", "category_id").join(items, "category_id").select("user_id", "item_id", "category_id")
+    pairs = salted_join(top.select("user_id", "category_id"), items, "category_id", ["user_id"])
+    return pairs.select("user_id", "item_id", "category_id")
 
 
 def user_mean_score(scores: DataFrame) -> DataFrame:
@@ -113,16 +127,20 @@ def category_shortlist(
     """Per scored user: up to ``k`` of the highest category ids whose score beats
     ``lift`` times the user's mean (``default_mean`` without one), in descending order.
 
-    Works inside each user's packed score array, so it needs no shuffle of the
-    users × categories grid; the means join on ``user_id``.
+    Passing categories are gathered per user with a partially aggregated
+    ``collect_list``, bounded by the category set; users with none passing
+    keep an empty list through the left join from all scored users.
     """
-    packed = score_all_products_packed(users, categories, model, "category_id")
-    with_mean = packed.join(means, "user_id", "left").withColumn(
-        "_bar", F.coalesce(F.col("mean_score"), F.lit(float(default_mean))) * F.lit(float(lift))
-    )
-    passing = F.filter("scores", lambda s: s["score"] > F.col("_bar"))
-    ids = F.sort_array(F.transform(passing, lambda s: s["category_id"]), asc=False)
-    return with_mean.select("user_id", F.slice(ids, 1, k).alias("categories"))
+    scores = score_all_products(users, categories, model, "category_id")
+    bars = means.select("user_id", (F.col("mean_score") * F.lit(float(lift))).alias("_bar"))
+    default_bar = F.lit(float(default_mean) * float(lift))
+    with_bar = scores.join(bars, "user_id", "left").withColumn("_bar", F.coalesce("_bar", default_bar))
+    passing = with_bar.where(F.col("score") > F.col("_bar"))
+    lists = passing.groupBy("user_id").agg(F.collect_list("category_id").alias("_ids"))
+    scored_users = model.user.select(F.col("id").alias("user_id")).join(users.select("user_id").distinct(), "user_id", "left_semi")
+    joined = scored_users.join(lists, "user_id", "left")
+    ids = F.sort_array(F.coalesce("_ids", F.array().cast("array<bigint>")), asc=False)
+    return joined.select("user_id", F.slice(ids, 1, k).alias("categories"))
 
 
 def recommend_items(
@@ -137,9 +155,10 @@ def recommend_items(
 
     The plan joins each user's top categories (at most ``k`` rows per user)
     with the user's vector and bar first, and only then fans out to the
-    categories' items, whose vectors are attached once per catalog item. A
-    candidate is scored and tested in the same stage as the fan-out, so only
-    passing pairs reach the final de-duplication.
+    categories' items, whose vectors are attached once per catalog item; the
+    fan-out splits popular categories across tasks. A candidate is scored and
+    tested in the same stage as the fan-out, so only passing pairs reach the
+    final de-duplication.
     """
     cat_scores = score_pairs(observed_pairs(log, "category_id"), category_model, "category_id")
     top = top_k_categories(cat_scores, k)
@@ -149,6 +168,6 @@ def recommend_items(
     user_side = top.select("user_id", "category_id").join(bars, "user_id").join(users, "user_id")
     vectors = item_model.product.select(F.col("id").alias("item_id"), F.col("features").alias("_v"))
     item_side = item_category_map(catalog).join(vectors, "item_id")
-    candidates = user_side.join(item_side, "category_id")
-    kept = candidates.where(dot("_u", "_v") > F.col("_bar"))
+    candidates = salted_join(user_side, item_side, "category_id", ["user_id"])
+    kept = candidates.where(dot("_u", "_v", item_model.rank) > F.col("_bar"))
     return kept.select("user_id", "item_id").distinct()

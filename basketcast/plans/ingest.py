@@ -11,41 +11,50 @@ from basketcast.operators.events import dedupe_events
 from basketcast.plans.tables import Tables
 from basketcast.session import job_dir, shared_dir
 from basketcast.sources import versioned
-from basketcast.sources.text import parse_log_lines, rejected_rows, typed_rows
+from basketcast.sources.text import REJECT_COLUMNS, TYPED_COLUMNS, parse_log_lines, typed_rows
 
 EVENT_KEY = ["user_id", "item_id", "behavior", "ts"]
 # A delivery at most this many distinct events is broadcast into the history scan.
 BROADCAST_EVENT_LIMIT = 2_000_000
 
 
-def ingest_delivery(lines: DataFrame, log_table: str, quarantine: str, delivery: str) -> tuple[str, str]:
-    """Parse a delivery; write its typed rows into the log table and its malformed
-    lines into the quarantine, each as the delivery's own versioned part.
+def ingest_delivery(lines: DataFrame, table_dir: str, delivery: str) -> str:
+    """Parse a delivery and write it as the delivery's own version of the ingest
+    table: typed rows under ``outcome=typed`` (the log rows) and malformed lines
+    under ``outcome=rejected`` (the quarantine), in one pass and one commit.
 
-    A rerun replaces the delivery's parts whole, so no line is added twice.
-    Returns the two data paths.
+    A rerun replaces the delivery's version whole, so no line is added twice.
+    Returns the version's data path.
     """
     parsed = parse_log_lines(lines)
-    typed = versioned.commit(typed_rows(parsed), f"{log_table}/delivery={delivery}")
-    rejects = versioned.commit(rejected_rows(parsed), f"{quarantine}/delivery={delivery}")
-    return typed, rejects
+    rejected = F.col("reason").isNotNull()
+    out = parsed.select(
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("typed")).alias("outcome"),
+        *[c for c in TYPED_COLUMNS],
+        F.when(rejected, F.col("line")).alias("line"),
+        "reason",
+    )
+    return versioned.commit(out, f"{table_dir}/delivery={delivery}", partition_by=["outcome"])
 
 
-def _ingest(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+def _ingest(spark: SparkSession, tables_dir: str) -> str:
     root = job_dir(spark, "ingest", tables_dir)
-    return ingest_delivery(Tables(spark, tables_dir).log_lines(), f"{root}/log", f"{root}/quarantine", "log_lines")
+    return ingest_delivery(Tables(spark, tables_dir).log_lines(), root, "log_lines")
+
+
+def _outcome(spark: SparkSession, path: str, outcome: str, columns) -> DataFrame:
+    schema = "outcome string, line_id long, file_name string, user_id long, item_id long, behavior int, geohash string, category_id long, ts timestamp_ntz, line string, reason string"
+    return spark.read.schema(schema).parquet(path).where(F.col("outcome") == outcome).select(*columns)
 
 
 def raw_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the delivery in ``log_lines``, as appended to the log table."""
-    typed, _ = _ingest(spark, tables_dir)
-    return spark.read.parquet(typed)
+    return _outcome(spark, _ingest(spark, tables_dir), "typed", TYPED_COLUMNS)
 
 
 def log_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed lines of the delivery with their first failing rule, as quarantined."""
-    _, rejects = _ingest(spark, tables_dir)
-    return spark.read.parquet(rejects)
+    return _outcome(spark, _ingest(spark, tables_dir), "rejected", REJECT_COLUMNS)
 
 
 def _new_events(delivery: DataFrame, history: DataFrame) -> DataFrame:
