@@ -79,8 +79,12 @@ def pair_behavior_counts(log: DataFrame) -> DataFrame:
 
 
 def _pair_rollup(log: DataFrame, with_after_buy: bool) -> DataFrame:
-    """Pair-level aggregates over distinct events, carrying raw counts."""
-    d = dedupe_events(log)
+    return pair_rollup_from_events(dedupe_events(log), with_after_buy)
+
+
+def pair_rollup_from_events(d: DataFrame, with_after_buy: bool) -> DataFrame:
+    """Pair-level aggregates over distinct events ``d`` (the output of
+    ``dedupe_events``), carrying raw counts through ``n_events``."""
     aggs = [sum_where(F.col("behavior") == b, "n_events").alias(_n(b)) for b in BEHAVIORS]
     aggs += [count_where(F.col("behavior") == b).alias(_p(b)) for b in BEHAVIORS]
     aggs += [
@@ -171,7 +175,14 @@ CROSS_COLUMNS = [f"cross_b{b}" for b in BEHAVIORS]
 def pair_features(log: DataFrame, as_of: dt.date = defaults.AS_OF, cross_ratios: bool = True) -> DataFrame:
     """The wide pair table: counts, hours, post-buy events, rates, flags, recency
     and, with ``cross_ratios``, the user-over-pair ratios."""
-    r = _pair_rollup(log, with_after_buy=True)
+    return pair_features_from_events(dedupe_events(log), as_of, cross_ratios)
+
+
+def pair_features_from_events(
+    d: DataFrame, as_of: dt.date = defaults.AS_OF, cross_ratios: bool = True
+) -> DataFrame:
+    """:func:`pair_features` from distinct events ``d`` already computed."""
+    r = pair_rollup_from_events(d, with_after_buy=True)
     wide = r.select(
         "user_id",
         "item_id",
@@ -198,7 +209,11 @@ def distinct_event_rollup(log: DataFrame, key: str) -> DataFrame:
     Distinct events come from one shuffle on the four-column event key; the
     ``(key, behavior, hour)`` and ``key`` levels are partial aggregates.
     """
-    d = dedupe_events(log)
+    return rollup_from_events(dedupe_events(log), key)
+
+
+def rollup_from_events(d: DataFrame, key: str) -> DataFrame:
+    """:func:`distinct_event_rollup` from distinct events ``d`` already computed."""
     hours = d.groupBy(key, "behavior", "ts").agg(F.count(F.lit(1)).alias("_events"))
     return hours.groupBy(key).agg(
         *[sum_where(F.col("behavior") == b, "_events").alias(_n(b)) for b in BEHAVIORS],
@@ -303,7 +318,12 @@ ITEM_COLUMNS = (
 
 def user_features(log: DataFrame, as_of: dt.date = defaults.AS_OF) -> DataFrame:
     """The wide user table: distinct-event counts, hours, intensity, rates, flags, recency."""
-    r = distinct_event_rollup(log, "user_id")
+    return user_features_from_events(dedupe_events(log), as_of)
+
+
+def user_features_from_events(d: DataFrame, as_of: dt.date = defaults.AS_OF) -> DataFrame:
+    """:func:`user_features` from distinct events ``d`` already computed."""
+    r = rollup_from_events(d, "user_id")
     return r.select(
         "user_id",
         *[_n(b) for b in BEHAVIORS],
@@ -318,7 +338,12 @@ def user_features(log: DataFrame, as_of: dt.date = defaults.AS_OF) -> DataFrame:
 def item_features(log: DataFrame) -> DataFrame:
     """The wide item table: distinct-event counts, hours, intensity, rates, flags
     and buyer count. It has no recency columns."""
-    r = distinct_event_rollup(log, "item_id")
+    return item_features_from_events(dedupe_events(log))
+
+
+def item_features_from_events(d: DataFrame) -> DataFrame:
+    """:func:`item_features` from distinct events ``d`` already computed."""
+    r = rollup_from_events(d, "item_id")
     wide = r.select(
         "item_id",
         *[_n(b) for b in BEHAVIORS],
@@ -328,8 +353,7 @@ def item_features(log: DataFrame) -> DataFrame:
         *_flags(_n),
     )
     buyers = (
-        dedupe_events(log)
-        .where(F.col("behavior") == BUY)
+        d.where(F.col("behavior") == BUY)
         .select("item_id", "user_id")
         .distinct()
         .groupBy("item_id")

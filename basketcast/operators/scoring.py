@@ -26,7 +26,9 @@ def score_pairs(pairs: DataFrame, model: FactorModel, target: str) -> DataFrame:
     """
     users = model.user.select(F.col("id").alias("user_id"), F.col("features").alias("_u"))
     products = model.product.select(F.col("id").alias(target), F.col("features").alias("_v"))
-    joined = pairs.select("user_id", target).join(users, "user_id").join(products, target)
+    if model.product_bounded:
+        products = F.broadcast(products)
+    joined = pairs.select("user_id", target).join(products, target).join(users, "user_id")
     return joined.select("user_id", target, dot("_u", "_v", model.rank).alias("score"))
 
 

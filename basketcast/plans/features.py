@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from basketcast.operators import features as feat
 from basketcast.plans.tables import Tables
-from basketcast.session import job_dir
+from basketcast.operators.events import dedupe_events
+from basketcast.session import job_dir, shared_dir
 from basketcast.sources import versioned
 
 
@@ -123,17 +124,21 @@ FEATURE_TABLES = ("pair", "pair_cross", "user", "item")
 def write_feature_tables(log: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the four feature tables, each replaced whole; returns their paths.
 
-    The pair table is the cross-ratio table without its ratio columns, so it is
-    read back from the written cross-ratio table, pruned to its columns,
-    instead of being computed a second time.
+    The log is de-duplicated once: the distinct events, smaller than the log,
+    are written to the checkpoint folder and all tables are built from them,
+    so the raw log is scanned and shuffled once rather than once per table.
+    The pair table is the cross-ratio table without its ratio columns, so it
+    is read back from the written cross-ratio table, pruned to its columns.
     """
-    paths = {}
-    paths["pair_cross"] = versioned.commit(feat.pair_features(log), f"{out_dir}/pair_cross")
     spark = log.sparkSession
+    shared_dir(spark)
+    d = dedupe_events(log).checkpoint(eager=True)
+    paths = {}
+    paths["pair_cross"] = versioned.commit(feat.pair_features_from_events(d), f"{out_dir}/pair_cross")
     pair = spark.read.parquet(paths["pair_cross"]).select(*feat.PAIR_COLUMNS)
     paths["pair"] = versioned.commit(pair, f"{out_dir}/pair")
-    paths["user"] = versioned.commit(feat.user_features(log), f"{out_dir}/user")
-    paths["item"] = versioned.commit(feat.item_features(log), f"{out_dir}/item")
+    paths["user"] = versioned.commit(feat.user_features_from_events(d), f"{out_dir}/user")
+    paths["item"] = versioned.commit(feat.item_features_from_events(d), f"{out_dir}/item")
     return paths
 
 

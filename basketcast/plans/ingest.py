@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.defaults import BEHAVIORS
+from basketcast.functions import ts_literal
 from basketcast.operators import features
 from basketcast.operators.events import dedupe_events
 from basketcast.plans.tables import Tables
@@ -62,12 +63,18 @@ def _new_events(delivery: DataFrame, history: DataFrame) -> DataFrame:
 
     The delivery is usually far smaller than the history. Within a checked
     size it is broadcast into a semi join that scans the history without
-    shuffling it; above that size both sides shuffle on the event key.
+    shuffling it; above that size both sides shuffle on the event key. One
+    small job measures the delivery: its size and time range.
     """
     d = delivery.select(*EVENT_KEY).distinct()
-    n = d.count()
-    small = F.broadcast(d) if n <= BROADCAST_EVENT_LIMIT else d
-    seen = history.select(*EVENT_KEY).join(small, EVENT_KEY, "left_semi").distinct()
+    stats = d.agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    if stats["n"] == 0:
+        return d
+    small = F.broadcast(d) if stats["n"] <= BROADCAST_EVENT_LIMIT else d
+    # Only history inside the delivery's time range can hold its events; the
+    # range reaches the scan as pushed filters.
+    window = (F.col("ts") >= ts_literal(stats["lo"])) & (F.col("ts") <= ts_literal(stats["hi"]))
+    seen = history.select(*EVENT_KEY).where(window).join(small, EVENT_KEY, "left_semi").distinct()
     return d.join(seen, EVENT_KEY, "left_anti")
 
 

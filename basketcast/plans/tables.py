@@ -33,7 +33,8 @@ class Tables:
         """User side ``model = 'category'`` and the category factors."""
         user = tables.read_user_factors(self.spark, self.path("user_factors"), "category")
         product = tables.read_product_factors(self.spark, self.path("category_factors"), "category_id")
-        return models.from_tables(user, product, defaults.ALS_RANK, "category", strict=strict)
+        # The category set is fixed, so the category side is safe to broadcast.
+        return models.from_tables(user, product, defaults.ALS_RANK, "category", strict=strict, product_bounded=True)
 
     def item_model(self, strict: bool = False) -> models.FactorModel:
         """User side ``model = 'item'`` and the item factors."""

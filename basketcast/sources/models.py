@@ -31,6 +31,9 @@ class FactorModel:
     product: DataFrame
     rank: int
     product_kind: str = "product"
+    # True when the product side has a proven size bound (a fixed category
+    # set); joins then broadcast it instead of shuffling the other side.
+    product_bounded: bool = False
 
 
 def checked_side(side: DataFrame, rank: int, name: str, strict: bool = True) -> DataFrame:
@@ -53,12 +56,18 @@ def checked_side(side: DataFrame, rank: int, name: str, strict: bool = True) ->
 
 
 def from_tables(
-    user: DataFrame, product: DataFrame, rank: int, product_kind: str, check: bool = True, strict: bool = True
+    user: DataFrame,
+    product: DataFrame,
+    rank: int,
+    product_kind: str,
+    check: bool = True,
+    strict: bool = True,
+    product_bounded: bool = False,
 ) -> FactorModel:
     if check:
         user = checked_side(user, rank, "user factors", strict)
         product = checked_side(product, rank, f"{product_kind} factors", strict)
-    return FactorModel(user=user, product=product, rank=rank, product_kind=product_kind)
+    return FactorModel(user=user, product=product, rank=rank, product_kind=product_kind, product_bounded=product_bounded)
 
 
 def save_model(model: FactorModel, path: str) -> None:
@@ -76,4 +85,6 @@ def load_model(spark: SparkSession, path: str, check: bool = True) -> FactorMode
         raise FileNotFoundError(f"no model metadata under {path}")
     user = spark.read.schema(schemas.FACTORS).parquet(f"{path}/user")
     product = spark.read.schema(schemas.FACTORS).parquet(f"{path}/product")
-    return from_tables(user, product, int(meta["rank"]), meta["product"], check=check)
+    return from_tables(
+        user, product, int(meta["rank"]), meta["product"], check=check, product_bounded=meta["product"] == "category"
+    )
