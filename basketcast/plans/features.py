@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketcast.operators import features as feat
 from basketcast.plans.tables import Tables
 from basketcast.operators.events import dedupe_events
-from basketcast.session import job_dir, shared_dir
+from basketcast.session import job_dir
 from basketcast.sources import versioned
 
 
@@ -125,14 +125,15 @@ def write_feature_tables(log: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the four feature tables, each replaced whole; returns their paths.
 
     The log is de-duplicated once: the distinct events, smaller than the log,
-    are written to the checkpoint folder and all tables are built from them,
-    so the raw log is scanned and shuffled once rather than once per table.
+    are written as a Parquet table next to the outputs and all tables are
+    built from it, so the raw log is scanned and shuffled once rather than
+    once per table, and each table reads only the columns it needs.
     The pair table is the cross-ratio table without its ratio columns, so it
     is read back from the written cross-ratio table, pruned to its columns.
     """
     spark = log.sparkSession
-    shared_dir(spark)
-    d = dedupe_events(log).checkpoint(eager=True)
+    events_path = versioned.commit(dedupe_events(log), f"{out_dir}/distinct_events")
+    d = spark.read.parquet(events_path)
     paths = {}
     paths["pair_cross"] = versioned.commit(feat.pair_features_from_events(d), f"{out_dir}/pair_cross")
     pair = spark.read.parquet(paths["pair_cross"]).select(*feat.PAIR_COLUMNS)
