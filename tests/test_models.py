@@ -97,7 +97,11 @@ def test_refine_sweep_matches_numpy(spark):
         np.testing.assert_allclose(got_v[k], v_new[k], rtol=1e-9)
 
 
-def test_train_rejects_ids_beyond_32_bits(spark):
-    big = spark.createDataFrame([(2**31, 1, 1.0), (1, 2, 2.0)], "user_id long, item_id long, rating double")
-    with pytest.raises(Exception, match="2\\^31"):
-        als.train_als(big, "item_id", iterations=1)
+def test_train_renumbers_ids_beyond_32_bits(spark):
+    rows = [(2**40 + u, 2**33 + i, float(1 + (u * i) % 4)) for u in range(6) for i in range(5) if (u + i) % 3]
+    big = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    model = als.train_als(big, "item_id", rank=3, iterations=5)
+    assert {r["id"] for r in model.user.collect()} == {r[0] for r in rows}
+    assert {r["id"] for r in model.product.collect()} == {r[1] for r in rows}
+    fit = als.rating_rmse(big, model, "item_id").first()
+    assert fit["n_pairs"] == len(rows)
