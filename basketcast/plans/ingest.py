@@ -67,6 +67,9 @@ def _new_events(delivery: DataFrame, history: DataFrame) -> DataFrame:
     small job measures the delivery: its size and time range.
     """
     d = delivery.select(*EVENT_KEY).distinct()
+    # Measured, then joined: parse the delivery once.
+    shared_dir(delivery.sparkSession)
+    d = d.checkpoint(eager=True)
     stats = d.agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
     if stats["n"] == 0:
         return d
