@@ -58,6 +58,11 @@ def observed_pairs(log: DataFrame, target: str = "item_id") -> DataFrame:
     return log.select("user_id", target).distinct()
 
 
+def distinct_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct values of ``cols``: a user list, a category list, an item-category map."""
+    return df.select(*cols).distinct()
+
+
 def distinct_users(log: DataFrame) -> DataFrame:
     """Every user once, with the number of its log rows."""
     return log.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows"))

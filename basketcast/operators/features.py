@@ -78,15 +78,38 @@ def pair_behavior_counts(log: DataFrame) -> DataFrame:
     return log.groupBy("user_id", "item_id").agg(*[count_where(F.col("behavior") == b).alias(_n(b)) for b in BEHAVIORS])
 
 
-def _pair_rollup(log: DataFrame, with_after_buy: bool) -> DataFrame:
-    return pair_rollup_from_events(dedupe_events(log), with_after_buy)
+PERIODS = ("hour", "day")
 
 
-def pair_rollup_from_events(d: DataFrame, with_after_buy: bool) -> DataFrame:
+def _check_period(period: str) -> None:
+    if period not in PERIODS:
+        raise ValueError(f"period must be one of {PERIODS}")
+
+
+def _pair_periods(period: str) -> list[Column]:
+    """Distinct active periods per behaviour over a pair's distinct events.
+
+    A distinct event is one behaviour in one hour, so hours are counted as
+    rows; days are counted as the set of dates, at most the span in days.
+    """
+    if period == "hour":
+        return [count_where(F.col("behavior") == b).alias(_p(b)) for b in BEHAVIORS]
+    return [
+        F.size(F.collect_set(F.when(F.col("behavior") == b, F.to_date("ts")))).cast("long").alias(_p(b))
+        for b in BEHAVIORS
+    ]
+
+
+def _pair_rollup(log: DataFrame, with_after_buy: bool, period: str = "hour") -> DataFrame:
+    return pair_rollup_from_events(dedupe_events(log), with_after_buy, period)
+
+
+def pair_rollup_from_events(d: DataFrame, with_after_buy: bool, period: str = "hour") -> DataFrame:
     """Pair-level aggregates over distinct events ``d`` (the output of
     ``dedupe_events``), carrying raw counts through ``n_events``."""
+    _check_period(period)
     aggs = [sum_where(F.col("behavior") == b, "n_events").alias(_n(b)) for b in BEHAVIORS]
-    aggs += [count_where(F.col("behavior") == b).alias(_p(b)) for b in BEHAVIORS]
+    aggs += _pair_periods(period)
     aggs += [
         F.sum("n_events").cast("long").alias("_n"),
         F.min("ts").alias("_first"),
@@ -106,10 +129,11 @@ def pair_rollup_from_events(d: DataFrame, with_after_buy: bool) -> DataFrame:
     return d.groupBy("user_id", "item_id").agg(*aggs)
 
 
-def pair_active_periods(log: DataFrame) -> DataFrame:
-    """Distinct hours per behaviour for each pair."""
+def pair_active_periods(log: DataFrame, period: str = "hour") -> DataFrame:
+    """Distinct hours (or days, with ``period='day'``) per behaviour for each pair."""
+    _check_period(period)
     d = dedupe_events(log)
-    return d.groupBy("user_id", "item_id").agg(*[count_where(F.col("behavior") == b).alias(_p(b)) for b in BEHAVIORS])
+    return d.groupBy("user_id", "item_id").agg(*_pair_periods(period))
 
 
 def pair_events_after_first_buy(log: DataFrame) -> DataFrame:
@@ -172,17 +196,20 @@ PAIR_COLUMNS = (
 CROSS_COLUMNS = [f"cross_b{b}" for b in BEHAVIORS]
 
 
-def pair_features(log: DataFrame, as_of: dt.date = defaults.AS_OF, cross_ratios: bool = True) -> DataFrame:
-    """The wide pair table: counts, hours, post-buy events, rates, flags, recency
-    and, with ``cross_ratios``, the user-over-pair ratios."""
-    return pair_features_from_events(dedupe_events(log), as_of, cross_ratios)
+def pair_features(
+    log: DataFrame, as_of: dt.date = defaults.AS_OF, cross_ratios: bool = True, period: str = "hour"
+) -> DataFrame:
+    """The wide pair table: counts, active periods (hours by default), post-buy
+    events, rates, flags, recency and, with ``cross_ratios``, the
+    user-over-pair ratios."""
+    return pair_features_from_events(dedupe_events(log), as_of, cross_ratios, period)
 
 
 def pair_features_from_events(
-    d: DataFrame, as_of: dt.date = defaults.AS_OF, cross_ratios: bool = True
+    d: DataFrame, as_of: dt.date = defaults.AS_OF, cross_ratios: bool = True, period: str = "hour"
 ) -> DataFrame:
     """:func:`pair_features` from distinct events ``d`` already computed."""
-    r = pair_rollup_from_events(d, with_after_buy=True)
+    r = pair_rollup_from_events(d, with_after_buy=True, period=period)
     wide = r.select(
         "user_id",
         "item_id",
@@ -202,26 +229,34 @@ def pair_features_from_events(
 # Per user and per item, over distinct events.
 
 
-def distinct_event_rollup(log: DataFrame, key: str) -> DataFrame:
+def distinct_event_rollup(log: DataFrame, key: str, period: str = "hour") -> DataFrame:
     """Per ``key``: distinct-event counts and distinct hours per behaviour, the
     total, and first, last and first-buy times.
 
     Distinct events come from one shuffle on the four-column event key; the
     ``(key, behavior, hour)`` and ``key`` levels are partial aggregates.
     """
-    return rollup_from_events(dedupe_events(log), key)
+    return rollup_from_events(dedupe_events(log), key, period)
 
 
-def rollup_from_events(d: DataFrame, key: str) -> DataFrame:
-    """:func:`distinct_event_rollup` from distinct events ``d`` already computed."""
-    hours = d.groupBy(key, "behavior", "ts").agg(F.count(F.lit(1)).alias("_events"))
-    return hours.groupBy(key).agg(
+def rollup_from_events(d: DataFrame, key: str, period: str = "hour") -> DataFrame:
+    """:func:`distinct_event_rollup` from distinct events ``d`` already computed.
+
+    ``period`` is the time bucket whose distinct values are counted as active
+    periods: ``'hour'`` (the event time itself) or ``'day'``.
+    """
+    _check_period(period)
+    bucket = F.col("ts") if period == "hour" else F.to_date("ts")
+    buckets = d.groupBy(key, "behavior", bucket.alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_events"), F.min("ts").alias("_lo"), F.max("ts").alias("_hi")
+    )
+    return buckets.groupBy(key).agg(
         *[sum_where(F.col("behavior") == b, "_events").alias(_n(b)) for b in BEHAVIORS],
         *[count_where(F.col("behavior") == b).alias(_p(b)) for b in BEHAVIORS],
         F.sum("_events").cast("long").alias("_n"),
-        F.min("ts").alias("_first"),
-        F.max("ts").alias("_last"),
-        F.min(F.when(F.col("behavior") == BUY, F.col("ts"))).alias("_first_buy"),
+        F.min("_lo").alias("_first"),
+        F.max("_hi").alias("_last"),
+        F.min(F.when(F.col("behavior") == BUY, F.col("_lo"))).alias("_first_buy"),
     )
 
 
@@ -240,17 +275,19 @@ def item_behavior_counts(log: DataFrame) -> DataFrame:
     return _counts_only(log, "item_id")
 
 
-def _intensity_table(log: DataFrame, key: str) -> DataFrame:
-    r = distinct_event_rollup(log, key)
+def _intensity_table(log: DataFrame, key: str, period: str) -> DataFrame:
+    r = distinct_event_rollup(log, key, period)
     return r.select(key, *[_p(b) for b in BEHAVIORS], *_intensity())
 
 
-def user_intensity(log: DataFrame) -> DataFrame:
-    return _intensity_table(log, "user_id")
+def user_intensity(log: DataFrame, period: str = "hour") -> DataFrame:
+    """Distinct events per active period (hour by default) for each user and behaviour."""
+    return _intensity_table(log, "user_id", period)
 
 
-def item_intensity(log: DataFrame) -> DataFrame:
-    return _intensity_table(log, "item_id")
+def item_intensity(log: DataFrame, period: str = "hour") -> DataFrame:
+    """Distinct events per active period (hour by default) for each item and behaviour."""
+    return _intensity_table(log, "item_id", period)
 
 
 def user_conversion(log: DataFrame) -> DataFrame:

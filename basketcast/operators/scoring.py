@@ -125,24 +125,33 @@ def category_shortlist(
     lift: float = defaults.LIFT,
     default_mean: float = defaults.DEFAULT_MEAN,
     k: int = defaults.TOP_K,
+    order: str = "id",
 ) -> DataFrame:
-    """Per scored user: up to ``k`` of the highest category ids whose score beats
-    ``lift`` times the user's mean (``default_mean`` without one), in descending order.
+    """Per scored user: up to ``k`` categories whose score beats ``lift`` times the
+    user's mean (``default_mean`` without one).
 
+    ``order='id'`` keeps the highest category ids, in descending order;
+    ``order='score'`` keeps the best scores instead, best first, ties by id.
     Passing categories are gathered per user with a partially aggregated
     ``collect_list``, bounded by the category set; users with none passing
     keep an empty list through the left join from all scored users.
     """
+    if order not in ("id", "score"):
+        raise ValueError("order must be 'id' or 'score'")
     scores = score_all_products(users, categories, model, "category_id")
     bars = means.select("user_id", (F.col("mean_score") * F.lit(float(lift))).alias("_bar"))
     default_bar = F.lit(float(default_mean) * float(lift))
     with_bar = scores.join(bars, "user_id", "left").withColumn("_bar", F.coalesce("_bar", default_bar))
     passing = with_bar.where(F.col("score") > F.col("_bar"))
-    lists = passing.groupBy("user_id").agg(F.collect_list("category_id").alias("_ids"))
+    if order == "id":
+        key = F.struct((-F.col("category_id")).alias("k"), F.col("category_id").alias("c"))
+    else:
+        key = F.struct((-F.col("score")).alias("k"), F.col("category_id").alias("c"))
+    lists = passing.groupBy("user_id").agg(F.collect_list(key).alias("_keys"))
     scored_users = model.user.select(F.col("id").alias("user_id")).join(users.select("user_id").distinct(), "user_id", "left_semi")
     joined = scored_users.join(lists, "user_id", "left")
-    ids = F.sort_array(F.coalesce("_ids", F.array().cast("array<bigint>")), asc=False)
-    return joined.select("user_id", F.slice(ids, 1, k).alias("categories"))
+    ranked = F.transform(F.array_sort(F.coalesce("_keys", F.array())), lambda x: x["c"])
+    return joined.select("user_id", F.slice(ranked, 1, k).cast("array<bigint>").alias("categories"))
 
 
 def recommend_items(

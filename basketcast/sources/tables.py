@@ -40,11 +40,14 @@ def require_not_null(df: DataFrame, columns: Iterable[str], table: str) -> DataF
     return _fail_unless(df, ok, f"{table}: null in a required column ({', '.join(cols)})")
 
 
-def _read(spark: SparkSession, path: str, schema, fmt: str, options: dict | None = None) -> DataFrame:
+def _read(
+    spark: SparkSession, path: str, schema, fmt: str, options: dict | None = None, header: bool = False
+) -> DataFrame:
     reader = spark.read.schema(schema)
     if fmt == "csv":
+        # FAILFAST: a malformed line aborts the read instead of becoming nulls.
         reader = reader.options(
-            header="false",
+            header="true" if header else "false",
             mode="FAILFAST",
             timestampNTZFormat="yyyy-MM-dd HH",
             **(options or {}),
@@ -69,18 +72,31 @@ def check_behavior_log(log: DataFrame) -> DataFrame:
 
 
 def read_behavior_log(
-    spark: SparkSession, path: str, fmt: str = "parquet", check: bool = False, options: dict | None = None
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    check: bool = False,
+    options: dict | None = None,
+    header: bool = False,
 ) -> DataFrame:
-    """The behaviour log with its declared schema; ``check`` adds the row checks."""
-    log = _read(spark, path, schemas.BEHAVIOR_LOG, fmt, options)
+    """The behaviour log with its declared schema; ``check`` adds the row checks.
+
+    Text logs are headerless six-field CSV unless ``header`` says otherwise.
+    """
+    log = _read(spark, path, schemas.BEHAVIOR_LOG, fmt, options, header)
     return check_behavior_log(log) if check else log
 
 
 def read_item_catalog(
-    spark: SparkSession, path: str, fmt: str = "parquet", check: bool = False, options: dict | None = None
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    check: bool = False,
+    options: dict | None = None,
+    header: bool = False,
 ) -> DataFrame:
     """The item catalog; repeated listings are kept, so callers use it as a set."""
-    catalog = _read(spark, path, schemas.ITEM_CATALOG, fmt, options)
+    catalog = _read(spark, path, schemas.ITEM_CATALOG, fmt, options, header)
     return require_not_null(catalog, schemas.ITEM_CATALOG_REQUIRED, "item_catalog") if check else catalog
 
 

@@ -153,3 +153,33 @@ def test_behavior_audience(log):
     assert users_b3 == {1, 2}
     sizes = {(r["behavior"], r["kind"]): r["audience_size"] for r in rows}
     assert sizes[(3, "item")] == 4 and sizes[(4, "user")] == 3 and sizes[(2, "user")] == 1
+
+
+def test_day_periods(log):
+    pair = by_key(features.pair_active_periods(log, period="day"), ["user_id", "item_id"])[(1, 10)]
+    assert seq(pair, "periods_b") == (1, 0, 2, 2)
+    user = by_key(features.user_intensity(log, period="day"), "user_id")[1]
+    # user 1 viewed two items on 2014-11-18 (three distinct events over one day)
+    assert seq(user, "periods_b") == (1, 0, 3, 3)
+    assert user["intensity_b1"] == 3.0
+    wide = by_key(features.pair_features(log, period="day"), ["user_id", "item_id"])[(1, 10)]
+    assert seq(wide, "periods_b") == (1, 0, 2, 2)
+    with pytest.raises(ValueError):
+        features.pair_active_periods(log, period="week")
+
+
+def test_shortlist_by_score(spark, log):
+    from basketcast.operators import scoring
+    from basketcast.sources.models import from_tables
+    from tests.fixtures import factor_df
+
+    users = factor_df(spark, [(1, [1, 0]), (2, [0, 1])])
+    cats = factor_df(spark, [(100, [3, 1]), (200, [1, 2]), (300, [9, 9])])
+    model = from_tables(users, cats, 2, "category")
+    observed = scoring.score_pairs(log.select("user_id", "category_id").distinct(), model, "category_id")
+    means = scoring.user_mean_score(observed)
+    catalog = catalog_df(spark).select("category_id")
+    by_id = {r["user_id"]: r["categories"] for r in scoring.category_shortlist(log.select("user_id"), catalog, model, means, k=1).collect()}
+    by_score = {r["user_id"]: r["categories"] for r in scoring.category_shortlist(log.select("user_id"), catalog, model, means, k=2, order="score").collect()}
+    assert by_id == {1: [300], 2: [300]}
+    assert by_score == {1: [300], 2: [300, 200]}
