@@ -420,19 +420,29 @@ def behavior_audience(log: DataFrame) -> DataFrame:
     return ids.join(F.broadcast(sizes), ["behavior", "kind"]).select("behavior", "kind", "id", "audience_size")
 
 
-def approx_behavior_audience(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users and items per behaviour (HyperLogLog++ sketches)."""
+def _distinct_estimate(col: str, lg_nom_entries: int) -> Column:
+    """Theta-sketch estimate of the distinct values of ``col``.
+
+    A theta sketch keeps the smallest hashes it has seen, up to
+    ``2 ** lg_nom_entries`` of them: below that many distinct values the
+    estimate is exact, above it the relative error is about
+    ``1 / sqrt(2 ** lg_nom_entries)`` (0.8% at 14). Sketches merge map-side, so
+    a popular key costs one bounded sketch per map task, and repeats never
+    change an estimate.
+    """
+    return F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_nom_entries)).cast("double")
+
+
+def approx_behavior_audience(log: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
+    """Estimated distinct users and items per behaviour."""
     return log.groupBy("behavior").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"),
-        F.approx_count_distinct("item_id", rsd).cast("double").alias("approx_items"),
+        _distinct_estimate("user_id", lg_nom_entries).alias("approx_users"),
+        _distinct_estimate("item_id", lg_nom_entries).alias("approx_items"),
     )
 
 
-def approx_item_reach(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per item over all behaviours (HyperLogLog++).
-
-    Sketches merge map-side, so a popular item costs one sketch per map task.
-    """
+def approx_item_reach(log: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
+    """Estimated distinct users per item over all behaviours."""
     return log.groupBy("item_id").agg(
-        F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("double").alias("approx_users")
+        F.greatest(_distinct_estimate("user_id", lg_nom_entries), F.lit(1.0)).alias("approx_users")
     )
