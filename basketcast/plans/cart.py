@@ -27,6 +27,7 @@ def catalog_cart_not_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cart_candidates_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog pairs carted and not bought in each look-back window, all windows in one pass."""
     t = Tables(spark, tables_dir)
     log = t.log()
     return cart.cart_candidates_by_window(log, t.catalog(), events.window_starts(log))
@@ -55,6 +56,7 @@ def cart_rule_prediction(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def holdout_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The backtest's truth: pairs bought on or after the holdout day."""
     return evaluation.holdout_purchases(Tables(spark, tables_dir).log())
 
 
@@ -63,11 +65,13 @@ def _backtest_pairs(t: Tables) -> DataFrame:
 
 
 def prediction_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backtest predictions from the first active date that came true."""
     t = Tables(spark, tables_dir)
     return evaluation.prediction_hits(_backtest_pairs(t), evaluation.holdout_purchases(t.log()))
 
 
 def precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of the backtest predictions from the first active date."""
     t = Tables(spark, tables_dir)
     return evaluation.precision_recall(_backtest_pairs(t), evaluation.holdout_purchases(t.log()))
 

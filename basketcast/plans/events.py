@@ -25,38 +25,47 @@ def filter_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_day_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every log row with its whole-day offset from the log's first day, the basis of recency."""
     return events.with_day_index(Tables(spark, tables_dir).log())
 
 
 def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeats of one action by one user on one item in one hour collapsed, with their count."""
     return events.dedupe_events(Tables(spark, tables_dir).log())
 
 
 def observed_user_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct user-item pairs of the log: the pairs the item model scores."""
     return events.observed_pairs(Tables(spark, tables_dir).log(), "item_id")
 
 
 def observed_user_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct user-category pairs of the log: the pairs the category model scores."""
     return events.observed_pairs(Tables(spark, tables_dir).log(), "category_id")
 
 
 def distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user of the log once, with its row count, to size per-user work."""
     return events.distinct_users(Tables(spark, tables_dir).log())
 
 
 def item_category_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each catalog item with its category or categories, for expanding categories into items."""
     return events.item_category_map(Tables(spark, tables_dir).catalog())
 
 
 def catalog_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog's categories with their distinct item counts."""
     return events.catalog_categories(Tables(spark, tables_dir).catalog())
 
 
 def active_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dates with any event, numbered in order: the basis of window starts and the backtest."""
     return events.active_dates(Tables(spark, tables_dir).log())
 
 
 def window_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every seventh active date, never the last one: the starts of the look-back windows."""
     return events.window_starts(Tables(spark, tables_dir).log())
 
 

@@ -18,94 +18,117 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pair_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw event count per behaviour for each user-item pair."""
     return feat.pair_behavior_counts(_log(spark, tables_dir))
 
 
 def pair_active_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct hours per behaviour for each user-item pair."""
     return feat.pair_active_periods(_log(spark, tables_dir))
 
 
 def pair_events_after_first_buy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events of any kind after each pair's first buy, a repeat-interest signal."""
     return feat.pair_events_after_first_buy(_log(spark, tables_dir))
 
 
 def pair_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pair's buy share and buy-hour share of its events."""
     return feat.pair_conversion(_log(spark, tables_dir))
 
 
 def pair_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which behaviours each pair shows, and whether it was bought more than once."""
     return feat.pair_flags(_log(spark, tables_dir))
 
 
 def pair_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days since each pair was first seen, last seen and first bought, and its span."""
     return feat.pair_recency(_log(spark, tables_dir))
 
 
 def user_event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw event count per behaviour for each user over all items."""
     return feat.user_event_totals(_log(spark, tables_dir))
 
 
 def pair_cross_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A user's total events per behaviour over the pair's events of that behaviour."""
     return feat.pair_cross_ratios(_log(spark, tables_dir))
 
 
 def pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide pair feature table with cross ratios."""
     return feat.pair_features(_log(spark, tables_dir))
 
 
 def user_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct item-hour events per behaviour for each user."""
     return feat.user_behavior_counts(_log(spark, tables_dir))
 
 
 def user_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct events per active hour for each user and behaviour."""
     return feat.user_intensity(_log(spark, tables_dir))
 
 
 def user_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's buy share and buy-hour share of distinct events."""
     return feat.user_conversion(_log(spark, tables_dir))
 
 
 def user_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which behaviours each user shows, and whether the user bought more than once."""
     return feat.user_flags(_log(spark, tables_dir))
 
 
 def user_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days since each user was first seen, last seen and first bought, and the span."""
     return feat.user_recency(_log(spark, tables_dir))
 
 
 def user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide user feature table."""
     return feat.user_features(_log(spark, tables_dir))
 
 
 def item_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct user-hour events per behaviour for each item."""
     return feat.item_behavior_counts(_log(spark, tables_dir))
 
 
 def item_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct events per active hour for each item and behaviour."""
     return feat.item_intensity(_log(spark, tables_dir))
 
 
 def item_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's buy share and buy-hour share of distinct events."""
     return feat.item_conversion(_log(spark, tables_dir))
 
 
 def item_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which behaviours each item receives, and whether it was bought more than once."""
     return feat.item_flags(_log(spark, tables_dir))
 
 
 def item_buyer_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct buyers of each item when at least two, else -1."""
     return feat.item_buyer_count(_log(spark, tables_dir))
 
 
 def item_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide item feature table."""
     return feat.item_features(_log(spark, tables_dir))
 
 
 def approx_behavior_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct users and items per behaviour, cheap at any scale."""
     return feat.approx_behavior_audience(_log(spark, tables_dir))
 
 
 def approx_item_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct users per item, cheap at any scale."""
     return feat.approx_item_reach(_log(spark, tables_dir))
 
 

@@ -22,15 +22,18 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event weighed by its behaviour code and a decay by age."""
     log = _log(spark, tables_dir).select("user_id", "item_id", "behavior", "category_id", "ts")
     return ratings.with_event_weight(log)
 
 
 def user_item_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One time-decayed rating per user-item pair: the item model's training input."""
     return ratings.user_item_ratings(_log(spark, tables_dir))
 
 
 def user_category_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One time-decayed rating per user-category pair: the category model's input."""
     return ratings.user_category_ratings(_log(spark, tables_dir))
 
 
@@ -75,6 +78,7 @@ def item_model_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def category_model_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the saved category model reproduces the decayed category ratings."""
     t = Tables(spark, tables_dir)
     return als.rating_rmse(ratings.user_category_ratings(t.log()), t.category_model(), "category_id")
 
@@ -105,16 +109,19 @@ def model_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of the observed user-category pairs under the saved category model."""
     t = Tables(spark, tables_dir)
     return scoring.score_pairs(events.observed_pairs(t.log(), "category_id"), t.category_model(), "category_id")
 
 
 def score_user_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of the observed user-item pairs under the saved item model."""
     t = Tables(spark, tables_dir)
     return scoring.score_pairs(events.observed_pairs(t.log(), "item_id"), t.item_model(), "item_id")
 
 
 def score_all_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user scored against every catalog category under the saved category model."""
     t = Tables(spark, tables_dir)
     users = t.log().select("user_id")
     categories = t.catalog().select("category_id")
@@ -131,12 +138,14 @@ def rank_user_categories(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def top_k_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's 100 best-scored touched categories."""
     t = Tables(spark, tables_dir)
     scores = scoring.score_pairs(events.observed_pairs(t.log(), "category_id"), t.category_model(), "category_id")
     return scoring.top_k_categories(scores, defaults.TOP_K)
 
 
 def expand_to_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user paired with every catalog item of the user's top categories."""
     t = Tables(spark, tables_dir)
     scores = scoring.score_pairs(events.observed_pairs(t.log(), "category_id"), t.category_model(), "category_id")
     return scoring.expand_to_items(scoring.top_k_categories(scores, defaults.TOP_K), t.catalog())
@@ -147,15 +156,18 @@ def _item_scores(t: Tables) -> DataFrame:
 
 
 def user_mean_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's mean item-model score over the items touched: the base of the bar."""
     return scoring.user_mean_score(_item_scores(Tables(spark, tables_dir)))
 
 
 def above_user_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Touched items scoring strictly above 1.2 times the user's mean score."""
     scores = _item_scores(Tables(spark, tables_dir))
     return scoring.above_user_mean(scores, scoring.user_mean_score(scores), defaults.LIFT)
 
 
 def category_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, the highest-numbered categories scoring above 1.2 times the user's mean."""
     t = Tables(spark, tables_dir)
     log, model = t.log(), t.category_model()
     observed = scoring.score_pairs(events.observed_pairs(log, "category_id"), model, "category_id")
@@ -176,6 +188,7 @@ def recommend_items(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def recommendation_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of the model recommendations against the holdout."""
     t = Tables(spark, tables_dir)
     recs = _recommend(t, t.category_model(), t.item_model())
     return evaluation.precision_recall(recs, evaluation.holdout_purchases(t.log()))
