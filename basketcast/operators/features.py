@@ -166,15 +166,20 @@ def user_event_totals(log: DataFrame) -> DataFrame:
     return log.groupBy("user_id").agg(*[count_where(F.col("behavior") == b).alias(f"user_n_b{b}") for b in BEHAVIORS])
 
 
-def with_cross_ratios(pairs: DataFrame) -> DataFrame:
+def user_totals_from_events(d: DataFrame) -> DataFrame:
+    """:func:`user_event_totals` from distinct events, summing their ``n_events``."""
+    return d.groupBy("user_id").agg(*[sum_where(F.col("behavior") == b, "n_events").alias(f"user_n_b{b}") for b in BEHAVIORS])
+
+
+def with_cross_ratios(pairs: DataFrame, totals: DataFrame) -> DataFrame:
     """Add ``cross_bX = user_n_bX / n_bX`` (2 decimals), -1 when ``n_bX = 0``.
 
-    User totals roll up from the pair counts, a partially aggregated shuffle of
-    one row per pair. Joining them back is an equi-join on ``user_id``; the
-    adaptive planner broadcasts the totals when their measured size allows,
-    and otherwise splits a hot user's partition across tasks.
+    ``totals`` are the users' raw counts, a partially aggregated roll-up of
+    the same source computed on its own, so the pair table is not recomputed
+    to derive them. Joining them back is an equi-join on ``user_id``; adaptive
+    execution broadcasts the totals when their measured size allows, and
+    otherwise splits a hot user's partition across tasks.
     """
-    totals = pairs.groupBy("user_id").agg(*[F.sum(_n(b)).cast("long").alias(f"user_n_b{b}") for b in BEHAVIORS])
     joined = pairs.join(totals, "user_id")
     cross = [ratio_2dp_or(f"user_n_b{b}", _n(b)).alias(f"cross_b{b}") for b in BEHAVIORS]
     return joined.select(*pairs.columns, *cross)
@@ -182,7 +187,7 @@ def with_cross_ratios(pairs: DataFrame) -> DataFrame:
 
 def pair_cross_ratios(log: DataFrame) -> DataFrame:
     c = pair_behavior_counts(log)
-    return with_cross_ratios(c).select("user_id", "item_id", *[f"cross_b{b}" for b in BEHAVIORS])
+    return with_cross_ratios(c, user_event_totals(log)).select("user_id", "item_id", *[f"cross_b{b}" for b in BEHAVIORS])
 
 
 PAIR_COLUMNS = (
@@ -202,13 +207,23 @@ def pair_features(
     """The wide pair table: counts, active periods (hours by default), post-buy
     events, rates, flags, recency and, with ``cross_ratios``, the
     user-over-pair ratios."""
-    return pair_features_from_events(dedupe_events(log), as_of, cross_ratios, period)
+    totals = user_event_totals(log) if cross_ratios else None
+    return pair_features_from_events(dedupe_events(log), as_of, cross_ratios, period, totals)
 
 
 def pair_features_from_events(
-    d: DataFrame, as_of: dt.date = defaults.AS_OF, cross_ratios: bool = True, period: str = "hour"
+    d: DataFrame,
+    as_of: dt.date = defaults.AS_OF,
+    cross_ratios: bool = True,
+    period: str = "hour",
+    totals: DataFrame | None = None,
 ) -> DataFrame:
-    """:func:`pair_features` from distinct events ``d`` already computed."""
+    """:func:`pair_features` from distinct events ``d`` already computed.
+
+    ``totals`` (users' raw counts per behaviour) default to a roll-up of ``d``;
+    pass them when a cheaper source is at hand, such as the raw log, whose
+    per-user counts need no de-duplication shuffle.
+    """
     r = pair_rollup_from_events(d, with_after_buy=True, period=period)
     wide = r.select(
         "user_id",
@@ -221,7 +236,8 @@ def pair_features_from_events(
         *_recency(as_of),
     )
     if cross_ratios:
-        return with_cross_ratios(wide).select(*PAIR_COLUMNS, *CROSS_COLUMNS)
+        totals = totals if totals is not None else user_totals_from_events(d)
+        return with_cross_ratios(wide, totals).select(*PAIR_COLUMNS, *CROSS_COLUMNS)
     return wide.select(*PAIR_COLUMNS)
 
 
@@ -375,11 +391,15 @@ def user_features_from_events(d: DataFrame, as_of: dt.date = defaults.AS_OF) ->
 def item_features(log: DataFrame) -> DataFrame:
     """The wide item table: distinct-event counts, hours, intensity, rates, flags
     and buyer count. It has no recency columns."""
-    return item_features_from_events(dedupe_events(log))
+    return item_features_from_events(dedupe_events(log), buys=log)
+
 
+def item_features_from_events(d: DataFrame, buys: DataFrame | None = None) -> DataFrame:
+    """:func:`item_features` from distinct events ``d`` already computed.
 
-def item_features_from_events(d: DataFrame) -> DataFrame:
-    """:func:`item_features` from distinct events ``d`` already computed."""
+    Buyer counts come from the buy rows of ``buys`` (default ``d``); the raw
+    log serves as well, and its buy rows need no de-duplication shuffle.
+    """
     r = rollup_from_events(d, "item_id")
     wide = r.select(
         "item_id",
@@ -390,7 +410,8 @@ def item_features_from_events(d: DataFrame) -> DataFrame:
         *_flags(_n),
     )
     buyers = (
-        d.where(F.col("behavior") == BUY)
+        (d if buys is None else buys)
+        .where(F.col("behavior") == BUY)
         .select("item_id", "user_id")
         .distinct()
         .groupBy("item_id")
