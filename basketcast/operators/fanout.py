@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketcast.session import shared_dir
+
 DEFAULT_TARGET_ROWS = 2_000_000
 DEFAULT_MAX_SALT = 256
 
@@ -34,15 +36,24 @@ def salted_join(
     target_rows: int = DEFAULT_TARGET_ROWS,
     max_salt: int = DEFAULT_MAX_SALT,
     partitions: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Inner join of ``left`` and ``right`` on ``key``, for keys of bounded cardinality.
 
     ``spread`` are left columns hashed to choose a sub-key. Per-key counts are
     partially aggregated, one row per key, and broadcast: use this for keys
     such as categories, whose number is bounded however large the data grows.
+
+    Both inputs are read twice, for the counts and for the join. With
+    ``materialize`` (the default) each is computed once and checkpointed to
+    the session's checkpoint folder, which also cuts their lineage.
     """
     spark = left.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if materialize:
+        shared_dir(spark)
+        left = left.checkpoint(eager=True)
+        right = right.checkpoint(eager=True)
     left_counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_nl"))
     right_counts = right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr"))
     work = F.col("_nl").cast("double") * F.col("_nr").cast("double")
