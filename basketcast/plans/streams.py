@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.plans.tables import Tables
 from basketcast.session import job_dir
-from basketcast.sources import versioned
-from basketcast.streaming import ingest, log_stream
+from basketcast.streaming import ingest, log_stream, upsert
 
 
 def _await(query) -> None:
@@ -35,7 +34,7 @@ def streaming_pair_behavior_counts(spark: SparkSession, tables_dir: str) -> Data
     root = job_dir(spark, "streaming_pair_behavior_counts", tables_dir)
     stream = log_stream.read_log_stream(spark, tables_dir.rstrip("/"), pattern="behavior_log.parquet")
     _await(log_stream.start_pair_counts(stream, f"{root}/table", f"{root}/checkpoint"))
-    return versioned.read_or_empty(spark, f"{root}/table", log_stream.COUNTS_SCHEMA)
+    return upsert.read_upserted(spark, f"{root}/table", ["user_id", "item_id"], log_stream.COUNTS_SCHEMA)
 
 
 def streaming_cart_not_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,4 +43,4 @@ def streaming_cart_not_bought(spark: SparkSession, tables_dir: str) -> DataFrame
     stream = log_stream.read_log_stream(spark, tables_dir.rstrip("/"), pattern="behavior_log.parquet")
     catalog = Tables(spark, tables_dir).catalog()
     _await(log_stream.start_cart_not_bought(stream, catalog, f"{root}/table", f"{root}/checkpoint"))
-    return versioned.read_or_empty(spark, f"{root}/table", log_stream.PAIRS_SCHEMA)
+    return upsert.read_upserted(spark, f"{root}/table", ["user_id", "item_id"], log_stream.PAIRS_SCHEMA)

@@ -69,6 +69,21 @@ def current(spark: SparkSession, table_dir: str) -> tuple[str, int] | None:
     return f"{table_dir}/data/{row[0]}", int(row[1])
 
 
+def committed(spark: SparkSession, table_dir: str, after: int | None = None) -> list[tuple[str, int]]:
+    """``(data path, seq)`` of every committed version, one per ``seq`` (the
+    latest write of a replayed ``seq``), in ``seq`` order, optionally only
+    those with ``seq > after``. Bounded by the number of commits, which
+    compaction keeps small."""
+    try:
+        commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{table_dir}/commits/*")
+        if after is not None:
+            commits = commits.where(F.col("seq") > after)
+        rows = commits.groupBy("seq").agg(F.max("version").alias("version")).orderBy("seq").collect()
+    except AnalysisException:
+        return []
+    return [(f"{table_dir}/data/{r['version']}", int(r["seq"])) for r in rows]
+
+
 def read(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
     """The current version of ``table_dir``; fails when nothing was committed."""
     found = current(spark, table_dir)

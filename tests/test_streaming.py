@@ -6,8 +6,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from basketcast.operators import cart, features
-from basketcast.sources import versioned
-from basketcast.streaming import ingest, log_stream
+from basketcast.streaming import ingest, log_stream, upsert
+
+KEY = ["user_id", "item_id"]
 from tests.fixtures import catalog_df, hour, log_df
 
 
@@ -48,12 +49,12 @@ def test_cart_stream_handles_late_rows_and_restarts(spark, scratch):
         q.awaitTermination()
 
     run()
-    first = {(r[0], r[1]) for r in versioned.read(spark, table).collect()}
+    first = {(r[0], r[1]) for r in upsert.read_upserted(spark, table, KEY, log_stream.PAIRS_SCHEMA).collect()}
     assert first == {(1, 10), (2, 11)}
     # Stop, more rows arrive (a late buy and a late cart), restart from the checkpoint.
     write_arrival(src, "a1", LATE)
     run()
-    final = {(r[0], r[1]) for r in versioned.read(spark, table).collect()}
+    final = {(r[0], r[1]) for r in upsert.read_upserted(spark, table, KEY, log_stream.PAIRS_SCHEMA).collect()}
     batch = cart.restrict_to_catalog(cart.cart_not_bought(log_df(spark, EARLY + LATE)), catalog)
     assert final == {(r[0], r[1]) for r in batch.collect()} == {(2, 11), (3, 12)}
 
@@ -67,10 +68,12 @@ def test_pair_counts_stream_equals_batch_across_restarts(spark, scratch):
         write_arrival(src, f"a{n}", chunk)
         stream = log_stream.read_log_stream(spark, src, pattern="*.parquet", max_files=1)
         log_stream.start_pair_counts(stream, table, ckpt).awaitTermination()
+        if n == 1:
+            upsert.compact(spark, table, KEY, log_stream.COUNTS_SCHEMA)
     # A run with nothing new changes nothing.
     stream = log_stream.read_log_stream(spark, src, pattern="*.parquet")
     log_stream.start_pair_counts(stream, table, ckpt).awaitTermination()
-    got = rows_of(versioned.read(spark, table).select("user_id", "item_id", "n_b1", "n_b2", "n_b3", "n_b4"))
+    got = rows_of(upsert.read_upserted(spark, table, KEY, log_stream.COUNTS_SCHEMA).select("user_id", "item_id", "n_b1", "n_b2", "n_b3", "n_b4"))
     expected = rows_of(features.pair_behavior_counts(log_df(spark, LOG_ROWS + LOG_ROWS[:2])))
     assert got == expected
 
