@@ -88,3 +88,19 @@ def load_model(spark: SparkSession, path: str, check: bool = True) -> FactorMode
     return from_tables(
         user, product, int(meta["rank"]), meta["product"], check=check, product_bounded=meta["product"] == "category"
     )
+
+
+def from_als_model(model, product_kind: str) -> FactorModel:
+    """A factor model from a fitted Spark ML ``ALSModel``."""
+    user = model.userFactors.select(F.col("id").cast("long").alias("id"), F.col("features").cast("array<float>"))
+    product = model.itemFactors.select(F.col("id").cast("long").alias("id"), F.col("features").cast("array<float>"))
+    return FactorModel(
+        user=user, product=product, rank=model.rank, product_kind=product_kind, product_bounded=product_kind == "category"
+    )
+
+
+def load_als_model(path: str, product_kind: str) -> FactorModel:
+    """A factor model from a folder written by Spark ML's ``ALSModel.save``."""
+    from pyspark.ml.recommendation import ALSModel
+
+    return from_als_model(ALSModel.load(path), product_kind)

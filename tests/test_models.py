@@ -105,3 +105,16 @@ def test_train_renumbers_ids_beyond_32_bits(spark):
     assert {r["id"] for r in model.product.collect()} == {r[1] for r in rows}
     fit = als.rating_rmse(big, model, "item_id").first()
     assert fit["n_pairs"] == len(rows)
+
+
+def test_reads_spark_ml_saved_models(spark, category_ratings, scratch):
+    data = category_ratings.select(
+        F.col("user_id").cast("int").alias("user"), F.col("category_id").cast("int").alias("product"), F.col("rating").cast("float").alias("rating")
+    )
+    fitted = ALS(rank=3, maxIter=2, userCol="user", itemCol="product", ratingCol="rating", seed=3).fit(data)
+    fitted.write().save(f"{scratch}/als")
+    model = models.load_als_model(f"{scratch}/als", "category")
+    assert model.rank == 3 and model.product_bounded
+    assert sorted(map(tuple, model.user.collect())) == sorted(
+        (int(r["id"]), list(r["features"])) for r in fitted.userFactors.collect()
+    )
