@@ -6,6 +6,7 @@ from basketcast.functions.columns import (
     days_between,
     decay_rate,
     dot,
+    hour_floor,
     ratio_2dp,
     ratio_2dp_or,
     sum_where,
@@ -19,6 +20,7 @@ __all__ = [
     "days_between",
     "decay_rate",
     "dot",
+    "hour_floor",
     "ratio_2dp",
     "ratio_2dp_or",
     "sum_where",

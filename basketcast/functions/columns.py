@@ -18,10 +18,20 @@ def _col(c: str | Column) -> Column:
 
 
 def ts_literal(value: dt.datetime | str) -> Column:
-    """A ``timestamp_ntz`` literal, independent of the session time zone."""
+    """A ``timestamp_ntz`` literal, independent of any time zone.
+
+    Built from its text, since a Python ``datetime`` literal would pass
+    through the process's and the session's time zones on its way in.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hour_floor(ts: str | Column) -> Column:
+    """The ``timestamp_ntz`` at the start of the hour of ``ts``, without time zones."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def date_literal(value: dt.date | str) -> Column:

@@ -66,7 +66,7 @@ def check_behavior_log(log: DataFrame) -> DataFrame:
     )
     return _fail_unless(
         log,
-        F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz") == F.col("ts"),
+        (F.minute("ts") == 0) & (F.second("ts") == 0),
         "behavior_log: ts is not on a whole hour",
     )
 

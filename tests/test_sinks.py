@@ -68,3 +68,18 @@ def test_behavior_log_checks_fail_bad_rows(spark):
         assert "hour" in str(e)
     else:
         raise AssertionError("expected a failure")
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from basketcast.operators import cart, evaluation, features
+
+    log = log_df(spark)
+    before = (rows_of(cart.cart_not_bought(log)), rows_of(features.pair_recency(log)), rows_of(evaluation.holdout_purchases(log)))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+        after = (rows_of(cart.cart_not_bought(log)), rows_of(features.pair_recency(log)), rows_of(evaluation.holdout_purchases(log)))
+        tables.check_behavior_log(log).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
