@@ -43,30 +43,42 @@ def _packed_products(model: FactorModel, products: DataFrame, target: str) -> Da
     return kept.agg(F.collect_list(F.struct(target, "v")).alias("_products"))
 
 
-def score_all_products(users: DataFrame, products: DataFrame, model: FactorModel, target: str) -> DataFrame:
-    """``(user_id, target, score)`` for every user in ``users`` and every product in
-    ``products`` that both have vectors.
+def _scored_users(users: DataFrame, model: FactorModel) -> DataFrame:
+    """``(user_id, _u)`` for the users in ``users`` that have a vector."""
+    u = model.user.select(F.col("id").alias("user_id"), F.col("features").alias("_u"))
+    return u.join(users.select("user_id").distinct(), "user_id", "left_semi")
+
+
+def _grid(user_side: DataFrame, model: FactorModel, products: DataFrame, target: str) -> DataFrame:
+    """Each row of ``user_side`` (user_id, _u and any per-user columns) with every
+    bounded product that has a vector, and its score.
 
-    The product side must be bounded, as the fixed category set is. It travels
-    as one broadcast row that each task expands next to its users, so the
-    users × products grid is generated where it is scored and never shuffled;
-    the score is plain arithmetic inside generated code.
+    The users are spread by ``user_id`` first: the grid is |products| times
+    larger than its input, which input-sized partitioning cannot see. The
+    product side travels as one broadcast row expanded next to each user, so
+    the grid is generated where it is scored and keeps the users' partitioning.
     """
+    n = int(user_side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = _packed_products(model, products, target)
-    u = model.user.select(F.col("id").alias("user_id"), F.col("features").alias("_u"))
-    u = u.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    # Spread the users before the grid is generated: the grid is |products|
-    # times larger than this input, which input-sized partitioning cannot see.
-    u = u.repartition(int(u.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
-    with_products = u.join(F.broadcast(packed), how="inner", on=F.lit(True))
-    grid = with_products.select("user_id", "_u", F.explode("_products").alias("_p"))
+    spread = user_side.repartition(n, "user_id")
+    with_products = spread.join(F.broadcast(packed), how="inner", on=F.lit(True))
+    extra = [c for c in user_side.columns if c not in ("user_id", "_u")]
+    grid = with_products.select("user_id", "_u", *extra, F.explode("_products").alias("_p"))
     return grid.select(
         "user_id",
+        *extra,
         F.col("_p")[target].alias(target),
         dot(F.col("_u"), F.col("_p")["v"], model.rank).alias("score"),
     )
 
 
+def score_all_products(users: DataFrame, products: DataFrame, model: FactorModel, target: str) -> DataFrame:
+    """``(user_id, target, score)`` for every user in ``users`` and every product in
+    ``products`` that both have vectors; the product side must be bounded, as
+    the fixed category set is."""
+    return _grid(_scored_users(users, model), model, products, target)
+
+
 def score_all_categories(users: DataFrame, categories: DataFrame, model: FactorModel) -> DataFrame:
     """Every user with a vector against every category with a vector."""
     return score_all_products(users, categories, model, "category_id")
@@ -132,24 +144,25 @@ def category_shortlist(
 
     ``order='id'`` keeps the highest category ids, in descending order;
     ``order='score'`` keeps the best scores instead, best first, ties by id.
-    Passing categories are gathered per user with a partially aggregated
-    ``collect_list``, bounded by the category set; users with none passing
-    keep an empty list through the left join from all scored users.
+    Each user's bar is attached before the users × categories grid is
+    generated, so the grid is filtered where it is made and only passing
+    categories are gathered per user, with a ``collect_list`` bounded by the
+    category set; users with none passing keep an empty list through the
+    left join from all scored users.
     """
     if order not in ("id", "score"):
         raise ValueError("order must be 'id' or 'score'")
-    scores = score_all_products(users, categories, model, "category_id")
     bars = means.select("user_id", (F.col("mean_score") * F.lit(float(lift))).alias("_bar"))
     default_bar = F.lit(float(default_mean) * float(lift))
-    with_bar = scores.join(bars, "user_id", "left").withColumn("_bar", F.coalesce("_bar", default_bar))
-    passing = with_bar.where(F.col("score") > F.col("_bar"))
+    user_side = _scored_users(users, model).join(bars, "user_id", "left").withColumn("_bar", F.coalesce("_bar", default_bar))
+    scores = _grid(user_side, model, categories, "category_id")
+    passing = scores.where(F.col("score") > F.col("_bar"))
     if order == "id":
         key = F.struct((-F.col("category_id")).alias("k"), F.col("category_id").alias("c"))
     else:
         key = F.struct((-F.col("score")).alias("k"), F.col("category_id").alias("c"))
     lists = passing.groupBy("user_id").agg(F.collect_list(key).alias("_keys"))
-    scored_users = model.user.select(F.col("id").alias("user_id")).join(users.select("user_id").distinct(), "user_id", "left_semi")
-    joined = scored_users.join(lists, "user_id", "left")
+    joined = user_side.select("user_id").join(lists, "user_id", "left")
     ranked = F.transform(F.array_sort(F.coalesce("_keys", F.array())), lambda x: x["c"])
     return joined.select("user_id", F.slice(ranked, 1, k).cast("array<bigint>").alias("categories"))
 
