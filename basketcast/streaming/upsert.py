@@ -77,6 +77,9 @@ def _merged(spark: SparkSession, table_dir: str, key: list[str], schema: T.Struc
     last = changes[-1][1] if changes else base_seq
     if not parts:
         return spark.createDataFrame([], schema), last
+    # The base alone, or a single change set alone, holds each key once: no merge needed.
+    if (base and not changes) or (not base and len(changes) == 1):
+        return parts[0].where(~F.col(_DELETED)).select(*key, *values), last
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)

@@ -98,3 +98,26 @@ def test_line_ingest_stream_is_exactly_once(spark, scratch):
     rejects = [(r["line_id"], r["reason"]) for r in spark.read.parquet(paths.quarantine).collect()]
     assert typed == [0, 10, 11]
     assert rejects == [(1, "user_id")]
+
+
+def test_upsert_table_replays_deletes_and_compacts(spark, scratch):
+    schema = "user_id long, item_id long, n long"
+    from pyspark.sql import types as T
+
+    table_schema = T.StructType.fromDDL(schema)
+    table = f"{scratch}/upserts"
+    def keep_positive(df):
+        return df.where("n > 0")
+
+    apply = upsert.upsert_batch(table, KEY, table_schema, keep_positive)
+
+    def batch(rows):
+        return spark.createDataFrame(rows, schema)
+
+    apply(batch([(1, 1, 5), (1, 2, 3)]), 0)
+    apply(batch([(1, 2, 0), (2, 1, 7)]), 1)   # (1, 2) no longer qualifies
+    apply(batch([(1, 2, 0), (2, 1, 7)]), 1)   # the same batch replayed after a failure
+    upsert.compact(spark, table, KEY, table_schema)
+    apply(batch([(1, 1, 6)]), 2)
+    got = sorted(tuple(r) for r in upsert.read_upserted(spark, table, KEY, table_schema).collect())
+    assert got == [(1, 1, 6), (2, 1, 7)]
