@@ -1,4 +1,4 @@
-"""Every query with reference SQL agrees with DuckDB over the same tables."""
+"""Every query with expected-result SQL agrees with DuckDB over the same tables."""
 
 import pytest
 
