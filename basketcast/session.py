@@ -70,8 +70,14 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Version of the on-disk layout of job outputs, streaming state and checkpoints.
+# A release that changes any of them raises it, so no job resumes from state
+# written in another layout.
+LAYOUT_VERSION = 2
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job`` run over ``source``: reruns find their earlier
     outputs and streaming progress there."""
     key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/basketcast/{job}/{key}"
+    return f"{shared_dir(spark)}/basketcast/layout-{LAYOUT_VERSION}/{job}/{key}"
