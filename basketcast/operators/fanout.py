@@ -66,3 +66,28 @@ def salted_join(
     l = l.repartition(n, key, "_salt")
     r = r.repartition(n, key, "_salt")
     return l.join(r, [key, "_salt"]).drop("_salt")
+
+
+# A per-key table up to this many rows is broadcast by join_per_key.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def join_per_key(
+    fact: DataFrame,
+    per_key: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a large table to a table with one row per ``key`` (user totals,
+    means, vectors).
+
+    One small job counts ``per_key``. Within ``broadcast_rows`` it is
+    broadcast: the large side is joined where it lies, unshuffled, so a key
+    holding a third of its rows costs no more than any other. Beyond the
+    limit both sides shuffle on the key and adaptive execution splits a hot
+    key's partition across tasks.
+    """
+    n = per_key.count()
+    side = F.broadcast(per_key) if n <= broadcast_rows else per_key
+    return fact.join(side, key, how)

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from basketcast import defaults
 from basketcast.functions import dot
 from basketcast.operators.events import item_category_map, observed_pairs
-from basketcast.operators.fanout import salted_join
+from basketcast.operators.fanout import join_per_key, salted_join
 from basketcast.sources.models import FactorModel
 
 
@@ -28,7 +28,7 @@ def score_pairs(pairs: DataFrame, model: FactorModel, target: str) -> DataFrame:
     products = model.product.select(F.col("id").alias(target), F.col("features").alias("_v"))
     if model.product_bounded:
         products = F.broadcast(products)
-    joined = pairs.select("user_id", target).join(products, target).join(users, "user_id")
+    joined = join_per_key(pairs.select("user_id", target).join(products, target), users, "user_id")
     return joined.select("user_id", target, dot("_u", "_v", model.rank).alias("score"))
 
 
@@ -125,7 +125,7 @@ def user_mean_score(scores: DataFrame) -> DataFrame:
 
 def above_user_mean(scores: DataFrame, means: DataFrame, lift: float = defaults.LIFT) -> DataFrame:
     """Scored rows with ``score > lift * mean_score``, strictly; users without a mean drop."""
-    joined = scores.join(means, "user_id")
+    joined = join_per_key(scores, means, "user_id")
     return joined.where(F.col("score") > F.col("mean_score") * F.lit(float(lift))).select(*scores.columns)
 
 
@@ -189,7 +189,7 @@ def recommend_items(
     item_scores = score_pairs(observed_pairs(log, "item_id"), item_model, "item_id")
     bars = user_mean_score(item_scores).select("user_id", (F.col("mean_score") * F.lit(float(lift))).alias("_bar"))
     users = item_model.user.select(F.col("id").alias("user_id"), F.col("features").alias("_u"))
-    user_side = top.select("user_id", "category_id").join(bars, "user_id").join(users, "user_id")
+    user_side = join_per_key(join_per_key(top.select("user_id", "category_id"), bars, "user_id"), users, "user_id")
     vectors = item_model.product.select(F.col("id").alias("item_id"), F.col("features").alias("_v"))
     item_side = item_category_map(catalog).join(vectors, "item_id")
     candidates = salted_join(user_side, item_side, "category_id", ["user_id"])
