@@ -58,3 +58,43 @@ def test_events_after_first_buy_matches_a_sort(spark, rows):
         ordered = sorted((t, b) for u, i, b, _, _, t in rows if (u, i) == key)
         first = next((n for n, (_, b) in enumerate(ordered) if b == 4), None)
         assert got[key] == (0 if first is None else len(ordered) - first - 1)
+
+
+hours = st.sampled_from(
+    ["2014-11-18 00", "2014-11-18 05", "2014-11-25 00", "2014-11-25 13", "2014-12-02 00", "2014-12-09 07", "2014-12-17 23", "2014-12-18 00", "2014-12-18 09", "2014-12-19 00"]
+)
+cart_row = st.tuples(st.integers(1, 3), st.integers(10, 12), st.sampled_from([1, 3, 4]), st.none(), st.just(100), hours)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(cart_row, min_size=1, max_size=30))
+def test_one_pass_windows_equal_the_literal_rule(spark, rows):
+    import datetime as dt
+
+    from basketcast.operators import evaluation, events
+    from tests.fixtures import hour
+
+    log = log_df(spark, rows, 2)
+    catalog = catalog_df(spark)
+    starts = events.active_dates(log).select(events.F.col("event_date").alias("window_start"))
+    fast = {(r[0], r[1], r[2]) for r in cart.cart_candidates_by_window(log, catalog, starts).collect()}
+    listed = {10, 11, 12}
+    literal = set()
+    for s in {hour(t).date() for *_, t in rows}:
+        start = dt.datetime.combine(s, dt.time())
+        for key in {(u, i) for u, i, *_ in rows}:
+            codes = [b for u, i, b, _, _, t in rows if (u, i) == key and start <= hour(t) <= dt.datetime(2014, 12, 19) and b in (3, 4)]
+            if 3 in codes and 4 not in codes and key[1] in listed:
+                literal.add((s, *key))
+    assert fast == literal
+    truth = evaluation.holdout_purchases(log)
+    backtest = {r["window_start"]: (r["n_predicted"], r["n_hits"]) for r in evaluation.backtest_windows(log, catalog, starts, truth).collect()}
+    truth_set = {(r[0], r[1]) for r in truth.collect()}
+    for s in {hour(t).date() for *_, t in rows}:
+        start = dt.datetime.combine(s, dt.time())
+        predicted = set()
+        for key in {(u, i) for u, i, *_ in rows}:
+            codes = [b for u, i, b, _, _, t in rows if (u, i) == key and start < hour(t) <= dt.datetime(2014, 12, 18) and b in (3, 4)]
+            if 3 in codes and 4 not in codes and key[1] in listed:
+                predicted.add(key)
+        assert backtest[s] == (len(predicted), len(predicted & truth_set))
