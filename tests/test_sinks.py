@@ -83,3 +83,20 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_csv_log_with_header(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/h")
+    # Made up for the test: a delivered file with a header line.
+    with open(f"{scratch}/h/part.csv", "w") as fh:
+        fh.write("user_id,item_id,behavior,geohash,category_id,ts\n1,2,3,,4,2014-12-01 05\n5,6,4,ab,7,2014-12-02 23\n")
+    log = tables.read_behavior_log(spark, f"{scratch}/h", fmt="csv", header=True, check=True)
+    assert rows_of(log) == [(1, 2, 3, None, 4, dt.datetime(2014, 12, 1, 5)), (5, 6, 4, "ab", 7, dt.datetime(2014, 12, 2, 23))]
+    try:
+        tables.read_behavior_log(spark, f"{scratch}/h", fmt="csv").collect()
+    except Exception:
+        pass
+    else:
+        raise AssertionError("a header read as data must fail")
