@@ -39,11 +39,14 @@ def upsert_batch(
     key: Sequence[str],
     schema: T.StructType,
     keep: Callable[[DataFrame], DataFrame] | None = None,
+    compact_every: int = 100,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that records each batch's changes in ``table_dir``.
 
     ``keep`` maps the batch's changed rows to the rows the table should hold
-    for those keys; changed keys it drops are recorded as deleted.
+    for those keys; changed keys it drops are recorded as deleted. Every
+    ``compact_every`` batches the changes are folded into a new base, so the
+    number of change sets a reader merges stays bounded.
     """
     key = list(key)
     values = [f.name for f in schema.fields if f.name not in key]
@@ -57,6 +60,8 @@ def upsert_batch(
         changes = kept.unionByName(dropped.withColumn(_DELETED, F.lit(True)).select(*key, *values, _DELETED))
         changes = changes.withColumn(_BATCH, F.lit(int(batch_id)).cast("long"))
         versioned.commit(changes, f"{table_dir}/changes", seq=batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, table_dir, key, schema)
 
     return apply
 

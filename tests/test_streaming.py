@@ -109,7 +109,7 @@ def test_upsert_table_replays_deletes_and_compacts(spark, scratch):
     def keep_positive(df):
         return df.where("n > 0")
 
-    apply = upsert.upsert_batch(table, KEY, table_schema, keep_positive)
+    apply = upsert.upsert_batch(table, KEY, table_schema, keep_positive, compact_every=3)
 
     def batch(rows):
         return spark.createDataFrame(rows, schema)
@@ -118,6 +118,7 @@ def test_upsert_table_replays_deletes_and_compacts(spark, scratch):
     apply(batch([(1, 2, 0), (2, 1, 7)]), 1)   # (1, 2) no longer qualifies
     apply(batch([(1, 2, 0), (2, 1, 7)]), 1)   # the same batch replayed after a failure
     upsert.compact(spark, table, KEY, table_schema)
-    apply(batch([(1, 1, 6)]), 2)
+    apply(batch([(1, 1, 6)]), 2)   # the third batch also compacts
+    apply(batch([(3, 3, 1)]), 3)
     got = sorted(tuple(r) for r in upsert.read_upserted(spark, table, KEY, table_schema).collect())
-    assert got == [(1, 1, 6), (2, 1, 7)]
+    assert got == [(1, 1, 6), (2, 1, 7), (3, 3, 1)]
