@@ -78,19 +78,22 @@ def join_per_key(
     key: str | Sequence[str],
     how: str = "inner",
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    materialize: bool = False,
 ) -> DataFrame:
     """Join a large table to a table with one row per ``key`` (user totals,
     means, vectors).
 
-    ``per_key`` is computed once and checkpointed to the session's
-    checkpoint folder, then counted from there. Within ``broadcast_rows`` it
-    is broadcast: the large side is joined where it lies, unshuffled, so a key
+    One small job counts ``per_key``. Within ``broadcast_rows`` it is
+    broadcast: the large side is joined where it lies, unshuffled, so a key
     holding a third of its rows costs no more than any other. Beyond the
     limit both sides shuffle on the key and adaptive execution splits a hot
-    key's partition across tasks.
+    key's partition across tasks. With ``materialize``, for a ``per_key``
+    that is costly to derive, it is checkpointed to the session's checkpoint
+    folder first, so counting and joining compute it once.
     """
-    shared_dir(per_key.sparkSession)
-    per_key = per_key.checkpoint(eager=True)
+    if materialize:
+        shared_dir(per_key.sparkSession)
+        per_key = per_key.checkpoint(eager=True)
     n = per_key.count()
     side = F.broadcast(per_key) if n <= broadcast_rows else per_key
     return fact.join(side, key, how)

@@ -125,7 +125,7 @@ def user_mean_score(scores: DataFrame) -> DataFrame:
 
 def above_user_mean(scores: DataFrame, means: DataFrame, lift: float = defaults.LIFT) -> DataFrame:
     """Scored rows with ``score > lift * mean_score``, strictly; users without a mean drop."""
-    joined = join_per_key(scores, means, "user_id")
+    joined = join_per_key(scores, means, "user_id", materialize=True)
     return joined.where(F.col("score") > F.col("mean_score") * F.lit(float(lift))).select(*scores.columns)
 
 
@@ -189,7 +189,8 @@ def recommend_items(
     item_scores = score_pairs(observed_pairs(log, "item_id"), item_model, "item_id")
     bars = user_mean_score(item_scores).select("user_id", (F.col("mean_score") * F.lit(float(lift))).alias("_bar"))
     users = item_model.user.select(F.col("id").alias("user_id"), F.col("features").alias("_u"))
-    user_side = join_per_key(join_per_key(top.select("user_id", "category_id"), bars, "user_id"), users, "user_id")
+    with_bar = join_per_key(top.select("user_id", "category_id"), bars, "user_id", materialize=True)
+    user_side = join_per_key(with_bar, users, "user_id")
     vectors = item_model.product.select(F.col("id").alias("item_id"), F.col("features").alias("_v"))
     item_side = item_category_map(catalog).join(vectors, "item_id")
     candidates = salted_join(user_side, item_side, "category_id", ["user_id"])
