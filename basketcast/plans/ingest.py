@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,9 @@ BROADCAST_EVENT_LIMIT = 2_000_000
 
 def ingest_delivery(lines: DataFrame, table_dir: str, delivery: str) -> str:
     """Parse a delivery and write it as the delivery's own version of the ingest
-    table: typed rows under ``outcome=typed`` (the log rows) and malformed lines
-    under ``outcome=rejected`` (the quarantine), in one pass and one commit.
+    table: typed rows with ``outcome = 'typed'`` (the log rows) and malformed
+    lines with ``outcome = 'rejected'`` (the quarantine), in one pass and one
+    commit.
 
     A rerun replaces the delivery's version whole, so no line is added twice.
     Returns the version's data path.
@@ -35,7 +37,9 @@ def ingest_delivery(lines: DataFrame, table_dir: str, delivery: str) -> str:
         F.when(rejected, F.col("line")).alias("line"),
         "reason",
     )
-    return versioned.commit(out, f"{table_dir}/delivery={delivery}", partition_by=["outcome"])
+    # Outcome stays a column, sorted within each file, so a reader of one
+    # outcome skips the other's row groups by their statistics.
+    return versioned.commit(out.sortWithinPartitions("outcome"), f"{table_dir}/delivery={delivery}")
 
 
 def _ingest(spark: SparkSession, tables_dir: str) -> str:
@@ -44,8 +48,40 @@ def _ingest(spark: SparkSession, tables_dir: str) -> str:
 
 
 def _outcome(spark: SparkSession, path: str, outcome: str, columns) -> DataFrame:
-    schema = "outcome string, line_id long, file_name string, user_id long, item_id long, behavior int, geohash string, category_id long, ts timestamp_ntz, line string, reason string"
-    return spark.read.schema(schema).parquet(path).where(F.col("outcome") == outcome).select(*columns)
+    return spark.read.schema(_INGEST_SCHEMA).parquet(path).where(F.col("outcome") == outcome).select(*columns)
+
+
+_INGEST_SCHEMA = (
+    "outcome string, line_id long, file_name string, user_id long, item_id long, behavior int,"
+    " geohash string, category_id long, ts timestamp_ntz, line string, reason string"
+)
+
+
+def read_ingest_table(spark: SparkSession, table_dir: str, outcome: str = "typed") -> DataFrame:
+    """Every delivery's current version in an ingest table, as one table.
+
+    ``outcome='typed'`` gives the appended log rows, ``'rejected'`` the
+    quarantine. Deliveries are found from their commit records, one small
+    listing job; a delivery that never committed is not visible.
+    """
+    try:
+        commits = (
+            spark.read.schema("version string, seq long")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.json")
+            .json(table_dir)
+        )
+        named = commits.withColumn("_delivery", F.regexp_extract(F.input_file_name(), r"delivery=([^/]+)/commits", 1))
+        named = named.where(F.col("_delivery") != "")
+        latest = named.groupBy("_delivery").agg(F.max_by("version", F.struct("seq", "version")).alias("version")).collect()
+    except AnalysisException:
+        latest = []
+    paths = [f"{table_dir}/delivery={r['_delivery']}/data/{r['version']}" for r in latest]
+    if not paths:
+        return spark.createDataFrame([], _INGEST_SCHEMA).select(*(TYPED_COLUMNS if outcome == "typed" else REJECT_COLUMNS))
+    reader = spark.read.schema(_INGEST_SCHEMA).option("recursiveFileLookup", "true")
+    rows = reader.parquet(*paths).where(F.col("outcome") == outcome)
+    return rows.select(*(TYPED_COLUMNS if outcome == "typed" else REJECT_COLUMNS))
 
 
 def raw_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,3 +67,15 @@ def test_delivery_rerun_replaces_whole(spark, lines, scratch):
     current = versioned.current(spark, f"{scratch}/delivery=d1")[0]
     assert current == second
     assert spark.read.parquet(current).where("outcome = 'typed'").count() == 3
+    assert spark.read.parquet(current).where("outcome = 'rejected'").count() == len(LINES) - 3
+
+
+def test_ingest_table_reads_every_delivery_once(spark, lines, scratch):
+    ingest.ingest_delivery(lines, scratch, "d1")
+    ingest.ingest_delivery(lines, scratch, "d2")
+    ingest.ingest_delivery(lines, scratch, "d1")
+    typed = ingest.read_ingest_table(spark, scratch)
+    assert typed.count() == 6
+    rejected = ingest.read_ingest_table(spark, scratch, "rejected")
+    assert rejected.count() == 2 * (len(LINES) - 3)
+    assert ingest.read_ingest_table(spark, f"{scratch}/none").count() == 0
