@@ -21,6 +21,9 @@ SCALE_CONF = {
     # Split a skewed join partition even when that costs an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    # Broadcast a join side whose measured shuffle output is at most 64 MB;
+    # larger sides keep the shuffle join.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
