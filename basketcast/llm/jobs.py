@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm import packing, tokenfiles
+from basketcast.llm import decontaminate, licenses, near_dedup, packing, tokenfiles
 from basketcast.llm.encoder import Encoder
 from basketcast.session import shared_dir
 
@@ -42,3 +42,26 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), _encoder(), with_ids=False)
+
+
+def license_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices and expressions of every document."""
+    return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document repeat passages of benchmark items, and of which."""
+    found = decontaminate.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
