@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm import decontaminate, licenses, near_dedup, packing, tokenfiles
+from basketcast.llm import decontaminate, licenses, near_dedup, packing, repeats, tokenfiles
 from basketcast.llm.encoder import Encoder
 from basketcast.session import shared_dir
 
@@ -65,3 +65,10 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier in the corpus."""
+    found = repeats.repeated_strings(_table(spark, tables_dir, "documents"), size=100)
+    n_spans = F.size("removed").cast("long").alias("n_spans")
+    return found.select("doc_id", "n_bytes", "n_removed", n_spans, "kept_sha256")
