@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm import decontaminate, licenses, near_dedup, packing, repeats, tokenfiles
+from basketcast.llm import decontaminate, licenses, near_dedup, packing, repeats, tokenfiles, vectors
 from basketcast.llm.encoder import Encoder
 from basketcast.session import shared_dir
 
@@ -72,3 +72,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = repeats.repeated_strings(_table(spark, tables_dir, "documents"), size=100)
     n_spans = F.size("removed").cast("long").alias("n_spans")
     return found.select("doc_id", "n_bytes", "n_removed", n_spans, "kept_sha256")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.95)
