@@ -37,7 +37,7 @@ def item_windows(items, size: int) -> dict[str, tuple[str | None, ...]]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """Add to ``docs`` (``doc_id``, ``text``) where windows of ``benchmark`` (``item_id``, ``text``) occur.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence), ``item_ids``
+    Returns ``doc_id`` (of any type), ``n_words``, ``n_hit`` (words inside any occurrence), ``item_ids``
     (distinct, sorted as strings) and ``spans``: for each item the merged passages, as word
     numbers and as byte offsets in the document's text. An item of fewer than ``size`` words is
     one window; null or wordless texts have none. A null item id marks words but is not listed.
@@ -46,12 +46,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFra
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     turns = 1 + total // AUTOMATON_BYTES
     found = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"), F.array().cast(_SPAN).alias("spans"))
-    id_type = found.schema["doc_id"].dataType.simpleString()
+    schema = found.withColumn("n_hit", F.lit(0).cast("long")).schema
     for turn in range(turns):
         chosen = items if turns == 1 else items.where(F.pmod(F.xxhash64("text"), F.lit(turns)) == turn)
         windows = item_windows(chosen.distinct().collect(), size)
         scan = _scan(windows, last=turn == turns - 1)
-        found = found.mapInArrow(scan, f"doc_id {id_type}, text string, n_words long, spans {_SPAN}, n_hit long")
+        found = found.mapInArrow(scan, schema)
         found = found if turn == turns - 1 else found.drop("n_hit")
     ids = F.array_sort(F.array_distinct(F.filter(F.col("spans.item_id"), lambda i: i.isNotNull())))
     return found.select("doc_id", "n_words", "n_hit", ids.alias("item_ids"), "spans")

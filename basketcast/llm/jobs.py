@@ -9,10 +9,21 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm import decontaminate, licenses, near_dedup, packing, repeats, tokenfiles, vectors
+from basketcast.llm import (
+    boilerplate,
+    decontaminate,
+    licenses,
+    near_dedup,
+    ngrams,
+    packing,
+    quality,
+    repeats,
+    tokenfiles,
+    vectors,
+)
 from basketcast.llm.encoder import Encoder
 from basketcast.session import shared_dir
 
@@ -24,7 +35,8 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def _encoder() -> Encoder:
+def tokenizer() -> Encoder:
+    """The tokenizer of token files and packed sequences, from the folder that TOKENIZER_DIR names."""
     return Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_ID)
 
 
@@ -35,13 +47,13 @@ def _new_folder(spark: SparkSession, job: str) -> str:
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token files and report what a reader finds in them."""
     path = _new_folder(spark, "token-files")
-    tokenfiles.write_token_files(_table(spark, tables_dir, "documents"), path, _encoder())
+    tokenfiles.write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer())
     return tokenfiles.read_token_files(spark, path)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    return packing.pack_documents(_table(spark, tables_dir, "documents"), _encoder(), with_ids=False)
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer(), with_ids=False)
 
 
 def license_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,3 +89,31 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.95."""
     return vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.95)
+
+
+def _held_out() -> Column:
+    """A third of the documents, by a checksum of their ids: never a source of labels."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality.QualityModel:
+    """A model trained on ``docs`` with the texts that the labels table calls good as the trusted ones."""
+    trusted = _table(spark, tables_dir, "labels").where("quality = 1").where(~_held_out())
+    return quality.train_on_tables(docs.where(~_held_out()), trusted)[0]
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learned from trusted and unlabelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = quality.score_quality(docs, quality_model(spark, docs, tables_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_site_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that its source repeats on over a tenth of its documents."""
+    return boilerplate.drop_site_lines(_table(spark, tables_dir, "documents"), site="source", max_ratio=0.1)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How predictable every document is from the word pairs of all others."""
+    return ngrams.language_scores(_table(spark, tables_dir, "documents"))

@@ -39,7 +39,7 @@ TAG = "spdx license identifier"
 FREEDOM = {
     "cc0": 1.0, "mit": 1.0, "bsd": 1.0, "apache": 0.9, "cc-by": 0.8, "mpl": 0.5,
     "lgpl": 0.4, "gpl": 0.3, "agpl": 0.2, "other": 0.1, "reserved": 0.0,
-}
+}
 #: What a stated exception adds to the freedom of the licence before it.
 EXCEPTION_FREEDOM = 0.2
 

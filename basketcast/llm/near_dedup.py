@@ -134,7 +134,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Returns a row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of
     its group) and ``kept`` (whether it is that document). A text with fewer words than a shingle
     is one shingle; a null or blank text has none and links with nothing. Rows that share an id
-    are compared like any others; rows with a null id group with others but never lend their id.
+    are compared like any others; rows with a null id group with others but never lend their id, and are kept if no other does.
     """
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     docs = docs.select(doc_id, "text")
@@ -169,7 +169,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     smallest = located.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return located.join(smallest, "root", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
 
 
