@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.llm import textbytes
+from basketcast.llm.blocks import across, groups, in_blocks, least_linked
 from basketcast.llm.components import connected_components
 from basketcast.llm.storage import written
 
 #: Bands and slots of a band: at a similarity of 0.85 a pair shares no band with odds of 4e-7,
 #: at 0.8 with 3e-5.
 BANDS, BAND_SLOTS = 20, 4
+#: Texts of a group that are compared at once; a larger group is split into pairs of blocks.
+BLOCK = 1000
 _RANK_BITS = np.uint64(48)
 
 
@@ -128,6 +131,37 @@ def _confirm(percent: int):
     return confirm
 
 
+def _compare_all(percent: int):
+    """Links within groups of texts that are alike, from the sizes of all intersections: a product of
+    matrices that tell which text has which shingle."""
+
+    def compare(batches):
+        for group in groups(batches, "hub"):
+            node = group["set_id"].to_numpy()
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["shingles"]]
+            size = np.array([len(x) for x in sets])
+            column, _ = pd.factorize(np.concatenate(sets))
+            row = np.repeat(np.arange(len(sets)), size)
+            several = np.bincount(column) > 1
+            row, column = row[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+            order = np.argsort(column, kind="stable")
+            row, column = row[order], column[order]
+            common = np.zeros((len(sets), len(sets)), np.float32)
+            for first in range(0, int(several.sum()), 2048):
+                here = slice(*np.searchsorted(column, [first, first + 2048]))
+                has = np.zeros((len(sets), 2048), np.float32)
+                has[row[here], column[here] - first] = 1
+                common += has @ has.T
+            alike = 100 * common.astype(np.int64) >= percent * (size[:, None] + size - common.astype(np.int64))
+            if (block := across(group)) is not None:
+                alike &= block[:, None] != block
+            root = least_linked(len(sets), *np.nonzero(alike))
+            linked = np.flatnonzero(root != np.arange(len(sets)))
+            yield pa.record_batch([pa.array(node[linked]), pa.array(node[root[linked]])], ["a", "b"])
+
+    return compare
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) whose shingle sets overlap by ``percent`` of their union or more.
 
@@ -146,25 +180,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     members = written(nodes.select("set_id", F.explode("bands").alias("band")).transform(_shared_bands))
 
-    # Each text is compared with the smallest and the largest set id of its bands ...
-    ends = members.select("set_id", F.explode(F.array("least", "most")).alias("other"))
+    # Each text is compared with the hub of each of its bands, the one that shares most bands with
+    # others: the original of a family of copies is closer to all of them than they are to each other.
+    ends = members.select("set_id", F.explode(F.array("hub", "least")).alias("other"))
     pairs = written(ends.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).where("a < b").distinct())
     shingles = written(_needed_sets(docs, signed, members, shingle_words))
     links = written(_confirmed(pairs, shingles, percent))
-    groups = connected_components(links)
-
-    # ... and, if it ended in another group than the smallest, with every text there of other groups.
-    root = F.coalesce("root", "set_id").alias("root")
-    placed = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("band", "set_id", "least", "most", root)
-    least = placed.where("set_id = least").select("band", F.col("root").alias("main"))
-    apart = placed.join(least, "band").where("root != main").select("band", F.col("set_id").alias("x"), F.col("root").alias("x_root"))
-    rest = placed.join(apart, "band").where("root != x_root AND set_id != least AND set_id != most AND x != most")
-    rest = rest.select(F.least("set_id", "x").alias("a"), F.greatest("set_id", "x").alias("b")).distinct()
-    more = written(_confirmed(rest, shingles, percent))
+    groups_of = connected_components(links)
+
+    # Around a hub that did not link with all of them, texts may still link with each other.
+    around = members.select("hub", "set_id").distinct().join(groups_of.withColumnRenamed("node", "set_id"), "set_id", "left")
+    around = around.select("hub", "set_id", F.coalesce("root", "set_id").alias("root"))
+    parted = around.groupBy("hub").agg(F.count("*").alias("n"), F.min("root").alias("x"), F.max("root").alias("y"))
+    parted = around.join(parted.where("n > 2 AND x != y").select("hub"), "hub").select("hub", "set_id")
+    sets = in_blocks(parted.join(shingles, "set_id"), "hub", "set_id", BLOCK)
+    more = written(sets.mapInArrow(_compare_all(percent), "a long, b long"))
     if not more.isEmpty():
-        groups = connected_components(links.union(more))
+        groups_of = connected_components(links.union(more))
 
-    located = signed.drop("bands").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    located = signed.drop("bands").join(groups_of.withColumnRenamed("node", "set_id"), "set_id", "left")
     located = located.select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     smallest = located.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
@@ -174,9 +208,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def _shared_bands(rows: DataFrame) -> DataFrame:
-    """Band members whose band has others, with the band's smallest and largest set id."""
-    ends = rows.groupBy("band").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least < most")
-    return rows.join(ends, "band")
+    """Band members whose band has others, with the band's hub and its smallest set id."""
+    sizes = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = written(rows.join(sizes, "band"))
+    shared = shared.join(shared.groupBy("set_id").agg(F.sum("n").alias("near")), "set_id")
+    ends = shared.groupBy("band").agg(F.max_by("set_id", F.struct("near", "set_id")).alias("hub"), F.min("set_id").alias("least"))
+    return shared.select("band", "set_id").join(ends, "band")
 
 
 def _needed_sets(docs, signed, members, shingle_words):

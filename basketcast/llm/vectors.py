@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.llm import textbytes
+from basketcast.llm.blocks import across, groups, in_blocks, least_linked
 from basketcast.llm.components import connected_components
 from basketcast.llm.storage import written
 
@@ -93,35 +94,20 @@ def _compare(threshold: float):
     """Exact comparison within each cell. ``n_links`` rows carry what to add to a node's links,
     ``root`` rows join a node to its group; a pair counts in the first table where it meets."""
 
-    def groups(batches):
-        waiting = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if waiting is None else pa.concat_tables([waiting, table])
-            key = np.stack([table[c].to_numpy() for c in ("cell", "i", "j")])
-            edges = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
-            for a, b in zip([0, *edges[:-1]], edges):
-                yield table.slice(a, b - a)
-            waiting = table.slice(edges[-1] if len(edges) else 0)
-        if waiting is not None and len(waiting):
-            yield waiting
-
     def compare(batches):
-        for group in groups(batches):
-            if len(group) < 2:
-                continue
-            node, copies, slot, block = (group[c].to_numpy() for c in ("node", "copies", "slot", "block"))
+        for group in groups(batches, "cell"):
+            node, copies, slot = (group[c].to_numpy() for c in ("node", "copies", "slot"))
             units = np.frombuffer(b"".join(group["unit"].to_pylist())).reshape(len(group), -1)
             keys = np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint64).reshape(len(group), TABLES, 2)
             stored = slot % 2 == 0
-            within = group["i"][0].as_py() == group["j"][0].as_py()
-            total, root = np.zeros(len(group), np.int64), np.arange(len(group))
+            block = across(group)
+            total = np.zeros(len(group), np.int64)
             pairs = []
             for at in range(0, len(group), 500):
                 here = slice(at, at + 500)
                 close = (units[here] @ units.T >= threshold) & (stored[here, None] | stored)
                 close &= np.arange(len(group)) > np.arange(at, min(at + 500, len(group)))[:, None]
-                if not within:
+                if block is not None:
                     close &= block[here, None] != block
                 x, y = np.nonzero(close)
                 x += at
@@ -138,10 +124,7 @@ def _compare(threshold: float):
                 np.add.at(total, y, copies[x])
                 pairs.append((x, y))
             x, y = map(np.concatenate, zip(*pairs))
-            while len(x) and (root[x] != root[y]).any():
-                least = np.minimum(root[x], root[y])
-                np.minimum.at(root, x, least)
-                np.minimum.at(root, y, least)
+            root = least_linked(len(group), x, y)
             linked = np.flatnonzero(total)
             yield pa.record_batch([pa.array(node[linked]), pa.array(total[linked]), pa.array(node[root[linked]])], ["node", "n_links", "root"])
 
@@ -166,13 +149,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
     nodes = rows.where("node IS NOT NULL").groupBy("node").agg(F.count("*").alias("copies"), F.any_value("embedding").alias("embedding"))
     schema = "cell long, slot int, node long, copies long, unit binary, keys binary"
     stored = written(nodes.mapInArrow(_store, schema))
-    sizes = stored.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    spread = stored.join(sizes.select("cell", blocks.alias("blocks")), "cell")
-    spread = spread.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    spread = spread.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("blocks", "other")
-    ordered = spread.repartition("cell", "i", "j").sortWithinPartitions("cell", "i", "j")
+    shared = stored.join(stored.groupBy("cell").count().where("count > 1").select("cell"), "cell")
+    ordered = in_blocks(shared, "cell", "node", BLOCK)
     found = written(ordered.mapInArrow(_compare(threshold), "node long, n_links long, root long"))
 
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
