@@ -1,7 +1,7 @@
 """Remove repeated byte strings across a corpus by prefix-free parsing.
 
 A rolling hash picks triggers: every string of the minimum length contains the one
-of its 32-byte substrings with the smallest hash. All strings with the same trigger
+of its 24-byte substrings with the smallest hash. All strings with the same trigger
 in a row form a phrase, cut so that equal strings always lie at the same distance
 from equal triggers. The distinct phrases are the dictionary, their places the parse.
 
@@ -26,12 +26,15 @@ from pyspark.sql import functions as F
 from basketcast.llm import textbytes
 from basketcast.llm.storage import written
 
-TRIGGER = 32
+TRIGGER = 24
 #: Suffixes of a phrase are told apart in this many groups by the text they all cover.
 _GROUPS = 3
 _CORE_BITS = np.uint64(21)
 _RANGES = "array<struct<a: int, b: int>>"
 _RANGE_TYPE = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
+# What is known of a whole text travels in the same table as its phrases.
+_INFO = f"struct<n_bytes: bigint, sha256: string, repeated: {_RANGES}>"
+_INFO_TYPE = pa.struct([("n_bytes", pa.int64()), ("sha256", pa.string()), ("repeated", _RANGE_TYPE)])
 
 
 def _phrases(data: np.ndarray, offsets: np.ndarray, size: int):
@@ -73,41 +76,37 @@ def _phrases(data: np.ndarray, offsets: np.ndarray, size: int):
     return first, last, trigger, here[trigger], whole, cores
 
 
-def _parse(size: int):
-    """One row per text (its size, hash and strings that repeat earlier ones of the batch) and
-    one per phrase that is new to the batch."""
-    names = ["row", "doc_id", "n_bytes", "sha256", "repeated", "trigger", "phrase", "cores", "first", "last"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), _RANGE_TYPE] + [pa.int64()] * 3 + [pa.int32()] * 2
-
-    def parse(batches):
-        for batch in batches:
-            batch = batch.take(pc.sort_indices(batch, [("doc_id", "ascending"), ("row", "ascending")], null_placement="at_start"))
-            text = batch.column(2)
-            found, digests, sizes = [], [], []
-            for row, data, offsets in textbytes.blocks(text):
-                first, last, _, trigger, whole, cores = _phrases(data, offsets, size)
-                doc = np.searchsorted(offsets, first, "right") - 1
-                found.append((doc + row, first - offsets[doc], last - offsets[doc], trigger, whole, cores))
-                digests += [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:])]
-                sizes.append(np.diff(offsets))
-            if not found:
-                continue
-            doc, first, last, trigger, whole, cores = map(np.concatenate, zip(*found))
-            again = pd.Series(textbytes.mix(trigger) + whole).duplicated().to_numpy()
-            ranges = _joined(doc[again], first[again], last[again] + size, len(batch))
-            row, doc_id = batch.column(0), batch.column(1)
-            texts = [row, doc_id, pa.array(np.concatenate(sizes)), pa.array(digests), ranges]
-            yield pa.record_batch(texts + [pa.nulls(len(batch), k) for k in kinds[5:]], names)
-            new = ~again
-            where = pa.array(doc[new])
-            phrases = [pa.array(x[new].view(np.int64)) for x in (trigger, whole, cores)]
-            places = [pa.array(x[new], pa.int32()) for x in (first, last)]
-            nothing = [pa.nulls(len(where), k) for k in kinds[2:5]]
-            yield pa.record_batch([row.take(where), doc_id.take(where), *nothing, *phrases, *places], names)
-
-    return parse, "row long, doc_id long, n_bytes long, sha256 string, repeated " + _RANGES + (
-        ", trigger long, phrase long, cores long, first int, last int"
-    )
+def _parse(batches, size: int):
+    """One row per phrase that is new to the batch, and one per text with its size, its hash and its
+    strings that repeat earlier ones of the batch."""
+    names = ["trigger", "phrase", "cores", "row", "doc_id", "place", "info"]
+    for batch in batches:
+        batch = batch.take(pc.sort_indices(batch, [("doc_id", "ascending"), ("row", "ascending")], null_placement="at_start"))
+        found, digests, sizes = [], [], []
+        for row, data, offsets in textbytes.blocks(batch.column(2)):
+            first, last, at, trigger, whole, cores = _phrases(data, offsets, size)
+            doc = np.searchsorted(offsets, first, "right") - 1
+            # Start, number of further starts and distance to the trigger in one number.
+            place = (first - offsets[doc]) << 14 | (last - first) << 7 | (at - first)
+            found.append((doc + row, place, trigger.view(np.int64) >> 32, whole, cores))
+            digests += [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:])]
+            sizes.append(np.diff(offsets))
+        if not found:
+            continue
+        doc, place, trigger, whole, cores = map(np.concatenate, zip(*found))
+        again = pd.Series(textbytes.mix(trigger.view(np.uint64)) + whole).duplicated().to_numpy()
+        first = place[again] >> 14
+        repeated = _joined(doc[again], first, first + (place[again] >> 7 & 127) + size, len(batch))
+        info = pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), pa.array(digests), repeated], fields=list(_INFO_TYPE))
+        row, doc_id = batch.column(0), batch.column(1)
+        spread = pa.array(textbytes.mix(row.to_numpy().view(np.uint64)).view(np.int64) >> 32, pa.int32())
+        zero = pa.array(np.zeros(len(batch), np.int64))
+        yield pa.record_batch([spread, zero, zero, row, doc_id, zero, info], names)
+        new = ~again
+        where = pa.array(doc[new])
+        keys = [pa.array(trigger[new], pa.int32()), *(pa.array(x[new].view(np.int64)) for x in (whole, cores))]
+        columns = [*keys, row.take(where), doc_id.take(where), pa.array(place[new]), pa.nulls(len(where), _INFO_TYPE)]
+        yield pa.record_batch(columns, names)
 
 
 def _joined(doc: np.ndarray, a: np.ndarray, b: np.ndarray, n: int) -> pa.Array:
@@ -126,51 +125,80 @@ def _joined(doc: np.ndarray, a: np.ndarray, b: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pairs)
 
 
-def _resolve(size: int):
-    """From phrases in order of trigger, phrase and place: ``whole`` phrases that repeat, and the
-    first places of phrases that may share strings with another one."""
-
-    def settle(table: pa.Table):
-        trigger, phrase, cores = (table[c].to_numpy() for c in ("trigger", "phrase", "cores"))
-        again = np.zeros(len(table), bool)
-        again[1:] = (trigger[1:] == trigger[:-1]) & (phrase[1:] == phrase[:-1])
-        shared = np.zeros(len(table), bool)
-        once = np.flatnonzero(~again)
-        group = textbytes.mix(trigger[once].view(np.uint64))
-        for g in range(_GROUPS):
-            core = cores[once].view(np.uint64) >> (_CORE_BITS * np.uint64(g)) & np.uint64(2**21 - 1)
-            shared[once] |= pd.Series(group + textbytes.mix(core + np.uint64(g << 32))).duplicated(keep=False).to_numpy()
-        kept = np.flatnonzero(again | shared)
-        out = table.select(["row", "doc_id", "first", "last"]).take(kept).append_column("whole", pa.array(again[kept]))
-        yield from out.combine_chunks().to_batches()
-
-    def resolve(batches):
-        waiting = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if waiting is None else pa.concat_tables([waiting, table])
-            trigger = table["trigger"].to_numpy()
-            cut = int(np.argmax(trigger == trigger[-1])) if len(trigger) else 0  # the last trigger may go on
-            if cut:
-                yield from settle(table.slice(0, cut))
-            waiting = table.slice(cut)
-        if waiting is not None:
-            yield from settle(waiting)
-
-    return resolve
-
-
-def _suffixes(size: int):
-    def suffixes(batches):
-        for batch in batches:
-            for i in range(len(batch)):
-                text = batch.column(2)[i].as_py().encode()
-                starts = np.unique(np.concatenate([np.arange(r["a"], r["b"] + 1) for r in batch.column(3)[i].as_py()]))
-                out = [text[s : s + size] for s in starts.tolist()]
-                same = [batch.column(k).take(pa.array(np.full(len(out), i))) for k in (0, 1)]
-                yield pa.record_batch([*same, pa.array(starts, pa.int32()), pa.array(out, pa.binary())], ["row", "doc_id", "first", "suffix"])
-
-    return suffixes
+def _settle(table: pa.Table):
+    again = np.zeros(len(table), bool)
+    groups = np.zeros(len(table), np.int64)
+    is_phrase = table["info"].is_null().to_numpy()
+    trigger, phrase, cores = (table[c].to_numpy() for c in ("trigger", "phrase", "cores"))
+    again[1:] = is_phrase[1:] & is_phrase[:-1] & (trigger[1:] == trigger[:-1]) & (phrase[1:] == phrase[:-1])
+    once = np.flatnonzero(is_phrase & ~again)
+    key = textbytes.mix(trigger[once].astype(np.uint64))
+    for g in range(_GROUPS):
+        core = cores[once].view(np.uint64) >> (_CORE_BITS * np.uint64(_GROUPS - 1 - g)) & np.uint64(2**21 - 1)
+        shared = pd.Series(key + textbytes.mix(core + np.uint64(g << 32))).duplicated(keep=False).to_numpy()
+        groups[once] |= shared.astype(np.int64) << g
+    kept = np.flatnonzero(again | (groups > 0) | ~is_phrase)
+    out = table.select(["row", "doc_id", "place", "info"]).take(kept)
+    out = out.append_column("whole", pa.array(again[kept])).append_column("groups", pa.array(groups[kept]))
+    yield from out.combine_chunks().to_batches()
+
+
+def _resolve(batches):
+    """From phrases in order of trigger, phrase and corpus: the ``whole`` phrases that repeat, and the
+    first places of phrases of which some ``groups`` of suffixes may occur in another phrase."""
+    waiting = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if waiting is None else pa.concat_tables([waiting, table])
+        trigger = table["trigger"].to_numpy()
+        cut = int(np.argmax(trigger == trigger[-1])) if len(trigger) else 0  # the last trigger may go on
+        if cut:
+            yield from _settle(table.slice(0, cut))
+        waiting = table.slice(cut)
+    if waiting is not None:
+        yield from _settle(waiting)
+
+
+def _suffixes(batches, size: int):
+    """The suffixes in question, cut to ``size`` bytes, by their hashes; later ones of a batch are ``known`` to repeat."""
+    step = -(-(size - TRIGGER + 1) // _GROUPS)
+    for batch in batches:
+        batch = batch.take(pc.sort_indices(batch, [("doc_id", "ascending"), ("row", "ascending")], null_placement="at_start"))
+        found = []
+        for row, data, offsets in textbytes.blocks(batch.column(2)):
+            asked = batch.column(3).slice(row, len(offsets) - 1)
+            doc = np.repeat(np.arange(len(asked)), asked.value_lengths().to_numpy())
+            place, groups = (x.to_numpy() for x in asked.flatten().flatten())
+            count = (place >> 7 & 127) + 1
+            each = np.repeat(np.arange(len(place)), count)
+            further = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
+            group = ((place & 127)[each] - further) // step
+            chosen = groups[each] >> group & 1 == 1
+            each, first = each[chosen], ((place >> 14)[each] + further)[chosen]
+            order = np.lexsort((first, doc[each]))
+            doc, first = doc[each][order], first[order]
+            start = offsets[doc] + first
+            found.append((doc + row, first, textbytes.RangeHashes(data).of(start, start + size)))
+        if found:
+            doc, first, suffix = map(np.concatenate, zip(*found))
+            known = pd.Series(suffix).duplicated().to_numpy()
+            suffix = np.where(known, textbytes.mix(suffix + first.astype(np.uint64) + textbytes.mix(doc.astype(np.uint64))), suffix)
+            where = pa.array(doc)
+            columns = [pa.array(suffix.view(np.int64)), batch.column(0).take(where), batch.column(1).take(where), pa.array(first), pa.array(known)]
+            yield pa.record_batch(columns, ["suffix", "row", "doc_id", "first", "known"])
+
+
+def _later(batches):
+    """Suffixes that repeat the one before them, from suffixes in order."""
+    before = None
+    for batch in batches:
+        suffix, known = batch.column(0).to_numpy(), batch.column(4).to_numpy(zero_copy_only=False)
+        again = known.copy()
+        again[1:] |= ~known[:-1] & (suffix[1:] == suffix[:-1])
+        if len(batch):
+            again[0] |= before == suffix[0]
+            before = suffix[-1]
+        yield pa.record_batch([batch.column(1), batch.column(3)], ["row", "first"]).filter(pa.array(again))
 
 
 def _cut(batches):
@@ -208,25 +236,25 @@ def repeated_strings(docs: DataFrame, size: int = 100) -> DataFrame:
     has to be the same each time it is read, as it is for files.
     """
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    parse, schema = _parse(size)
-    parsed = written(docs.mapInArrow(parse, schema))
-    texts = parsed.where("n_bytes IS NOT NULL").select("row", "doc_id", "n_bytes", "sha256", "repeated")
-    phrases = parsed.where("trigger IS NOT NULL").select("trigger", "phrase", "cores", "row", "doc_id", "first", "last")
-    ordered = phrases.repartition("trigger").sortWithinPartitions("trigger", "phrase", "doc_id", "row", "first")
-    settled = written(ordered.mapInArrow(_resolve(size), "row long, doc_id long, first int, last int, whole boolean"))
-
-    place = F.struct(F.col("first").alias("a"), F.col("last").alias("b"))
-    unclear = settled.where("NOT whole").groupBy("row").agg(F.collect_list(place).alias("ranges"))
-    suffixes = _texts_of(docs, unclear).mapInArrow(_suffixes(size), "row long, doc_id long, first int, suffix binary")
-    suffixes = written(suffixes)
-    earliest = suffixes.groupBy("suffix").agg(F.min(F.struct("doc_id", "row", "first")).alias("least"), F.count("*").alias("n"))
-    later = suffixes.join(earliest.where("n > 1"), "suffix").where("NOT (row = least.row AND first = least.first)")
-
-    end = (F.col("last") + size).alias("b")
+    schema = f"trigger int, phrase long, cores long, row long, doc_id long, place long, info {_INFO}"
+    parsed = docs.mapInArrow(lambda batches: _parse(batches, size), schema)
+    ordered = parsed.repartition("trigger").sortWithinPartitions("trigger", "phrase", "doc_id", "row", "place")
+    settled = written(ordered.mapInArrow(_resolve, f"row long, doc_id long, place long, info {_INFO}, whole boolean, groups long"))
+    texts = settled.where("info IS NOT NULL").select("row", "doc_id", "info.*")
+
+    asked = settled.where("groups > 0").groupBy("row").agg(F.collect_list(F.struct("place", "groups")).alias("asked"))
+    suffixes = _texts_of(docs, asked).mapInArrow(
+        lambda batches: _suffixes(batches, size), "suffix long, row long, doc_id long, first long, known boolean"
+    )
+    suffixes = suffixes.repartition("suffix").sortWithinPartitions("suffix", "doc_id", "row", "first")
+    later = suffixes.mapInArrow(_later, "row long, first long")
+
+    first = F.shiftright("place", 14)
     ranges = (
-        settled.where("whole").select("row", F.col("first").alias("a"), end)
+        settled.where("whole").select("row", first.alias("a"), (first + F.shiftright("place", 7).bitwiseAND(127) + size).alias("b"))
         .union(later.select("row", F.col("first").alias("a"), (F.col("first") + size).alias("b")))
         .union(texts.select("row", F.inline("repeated")))
+        .select("row", F.col("a").cast("int"), F.col("b").cast("int"))
     )
     changed = ranges.groupBy("row").agg(F.collect_list(F.struct("a", "b")).alias("ranges"))
     cut = _texts_of(docs, written(changed)).select("row", "text", "ranges")
