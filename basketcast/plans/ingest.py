@@ -7,17 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.defaults import BEHAVIORS
-from basketcast.functions import ts_literal
-from basketcast.operators import features
 from basketcast.operators.events import dedupe_events
 from basketcast.plans.tables import Tables
-from basketcast.session import job_dir, shared_dir
+from basketcast.session import job_dir
 from basketcast.sources import versioned
 from basketcast.sources.text import REJECT_COLUMNS, TYPED_COLUMNS, parse_log_lines, typed_rows
 
 EVENT_KEY = ["user_id", "item_id", "behavior", "ts"]
-# A delivery at most this many distinct events is broadcast into the history scan.
-BROADCAST_EVENT_LIMIT = 2_000_000
 
 
 def ingest_delivery(lines: DataFrame, table_dir: str, delivery: str) -> str:
@@ -94,67 +90,36 @@ def log_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _outcome(spark, _ingest(spark, tables_dir), "rejected", REJECT_COLUMNS)
 
 
-def _new_events(delivery: DataFrame, history: DataFrame) -> DataFrame:
-    """Distinct delivery events not yet in ``history``.
+def merge_item_counts(state_dir: str, history: DataFrame, delivery: DataFrame) -> str:
+    """Fold ``history`` and ``delivery`` into the item counts kept in ``state_dir``.
 
-    The delivery is usually far smaller than the history. Within a checked
-    size it is broadcast into a semi join that scans the history without
-    shuffling it; above that size both sides shuffle on the event key. One
-    small job measures the delivery: its size and time range.
-    """
-    d = delivery.select(*EVENT_KEY).distinct()
-    # Measured, then joined: parse the delivery once.
-    shared_dir(delivery.sparkSession)
-    d = d.checkpoint(eager=True)
-    stats = d.agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-    if stats["n"] == 0:
-        return d
-    small = F.broadcast(d) if stats["n"] <= BROADCAST_EVENT_LIMIT else d
-    # Only history inside the delivery's time range can hold its events; the
-    # range reaches the scan as pushed filters.
-    window = (F.col("ts") >= ts_literal(stats["lo"])) & (F.col("ts") <= ts_literal(stats["hi"]))
-    seen = history.select(*EVENT_KEY).where(window).join(small, EVENT_KEY, "left_semi").distinct()
-    return d.join(seen, EVENT_KEY, "left_anti")
-
-
-def merge_item_counts(
-    state_dir: str, history: DataFrame, delivery: DataFrame
-) -> str:
-    """Fold ``delivery`` into the item counts kept in ``state_dir``.
-
-    The state holds ``counts`` (item_behavior_counts) and ``events`` (the
-    events merged so far beyond ``history``); both are written in one version,
-    so a merge is atomic. Only new events add to the counts: merging the same
-    delivery twice changes nothing. Returns the new version's path.
+    Each version of the state holds ``counts`` (item_behavior_counts), the ``events``
+    it added and ``parts``, the folders of all events counted so far. Only events in
+    none of them add to the counts: merging a delivery twice changes nothing, and rows
+    that have joined the history since the last merge are counted once. Returns the new
+    version's path.
     """
     spark = delivery.sparkSession
     found = versioned.current(spark, state_dir)
-    counts_schema = "item_id long, n_b1 long, n_b2 long, n_b3 long, n_b4 long"
-    events_schema = "user_id long, item_id long, behavior int, ts timestamp_ntz"
+    given = dedupe_events(history).select(*EVENT_KEY).unionByName(dedupe_events(delivery).select(*EVENT_KEY)).distinct()
+    parts: list[str] = []
     if found is None:
-        counts = features.item_behavior_counts(history)
-        merged_events = spark.createDataFrame([], events_schema)
+        counts = spark.createDataFrame([], "item_id long, n_b1 long, n_b2 long, n_b3 long, n_b4 long")
     else:
-        counts = spark.read.schema(counts_schema).parquet(f"{found[0]}/counts")
-        merged_events = spark.read.schema(events_schema).parquet(f"{found[0]}/events")
-    known = history.select(*EVENT_KEY).unionByName(merged_events)
-    new = _new_events(dedupe_events(delivery).select(*EVENT_KEY), known)
-    # The new events feed both the counts and the events of the new version.
-    shared_dir(spark)
-    new = new.checkpoint(eager=True)
-    increments = new.groupBy("item_id").agg(
-        *[F.count_if(F.col("behavior") == b).cast("long").alias(f"d{b}") for b in BEHAVIORS]
-    )
-    joined = counts.join(increments, "item_id", "full_outer")
-    updated = joined.select(
-        "item_id",
-        *[(F.coalesce(F.col(f"n_b{b}"), F.lit(0)) + F.coalesce(F.col(f"d{b}"), F.lit(0))).cast("long").alias(f"n_b{b}") for b in BEHAVIORS],
-    )
-    all_events = merged_events.unionByName(new)
+        counts = spark.read.parquet(f"{found[0]}/counts")
+        parts = [r["path"] for r in spark.read.parquet(f"{found[0]}/parts").collect()]  # one for each merge
+        given = given.join(spark.read.parquet(*parts), EVENT_KEY, "left_anti")
 
     def write(path: str) -> None:
-        updated.write.parquet(f"{path}/counts")
-        all_events.write.parquet(f"{path}/events")
+        given.write.parquet(f"{path}/events")
+        new = spark.read.schema(given.schema).parquet(f"{path}/events")
+        increments = new.groupBy("item_id").agg(
+            *[F.count_if(F.col("behavior") == b).cast("long").alias(f"d{b}") for b in BEHAVIORS]
+        )
+        total = {b: F.coalesce(F.col(f"n_b{b}"), F.lit(0)) + F.coalesce(F.col(f"d{b}"), F.lit(0)) for b in BEHAVIORS}
+        updated = counts.join(increments, "item_id", "full_outer")
+        updated.select("item_id", *[n.cast("long").alias(f"n_b{b}") for b, n in total.items()]).write.parquet(f"{path}/counts")
+        spark.createDataFrame([(p,) for p in [*parts, f"{path}/events"]], "path string").coalesce(1).write.parquet(f"{path}/parts")
 
     return versioned.commit_with(write, spark, state_dir)
 

@@ -76,11 +76,15 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the on-disk layout of job outputs, streaming state and checkpoints.
 # A release that changes any of them raises it, so no job resumes from state
 # written in another layout.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for ``job`` run over ``source``: reruns find their earlier
-    outputs and streaming progress there."""
+    """A stable folder for ``job`` run over ``source``: reruns, in
+    later applications too, find their earlier outputs and streaming progress there."""
+    sc = spark.sparkContext
+    # The folder as configured: Spark's own checkpoint folder below it is a new one in every application.
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    root = configured.rstrip("/") if configured else shared_dir(spark)
     key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/basketcast/layout-{LAYOUT_VERSION}/{job}/{key}"
+    return f"{root}/basketcast/layout-{LAYOUT_VERSION}/{job}/{key}"

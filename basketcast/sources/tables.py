@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketcast.defaults import BEHAVIORS
 from basketcast.sources import schemas
@@ -58,6 +59,14 @@ def _read(
     return reader.format(fmt).options(**(options or {})).load(path)
 
 
+def check_schema(spark: SparkSession, path: str, schema: T.StructType, table: str) -> None:
+    """Fail when a Parquet table lacks a declared column or holds it in another type."""
+    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    wrong = [f"{f.name} {f.dataType.simpleString()}" for f in schema.fields if found.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{table}: missing or of another type: {', '.join(wrong)}")
+
+
 def check_behavior_log(log: DataFrame) -> DataFrame:
     """Fail on null required fields, unknown behaviour codes or times off the hour."""
     log = require_not_null(log, schemas.BEHAVIOR_LOG_REQUIRED, "behavior_log")
@@ -66,7 +75,7 @@ def check_behavior_log(log: DataFrame) -> DataFrame:
     )
     return _fail_unless(
         log,
-        (F.minute("ts") == 0) & (F.second("ts") == 0),
+        (F.minute("ts") == 0) & (F.extract(F.lit("SECOND"), "ts") == 0),
         "behavior_log: ts is not on a whole hour",
     )
 
@@ -83,6 +92,8 @@ def read_behavior_log(
 
     Text logs are headerless six-field CSV unless ``header`` says otherwise.
     """
+    if check and fmt == "parquet":
+        check_schema(spark, path, schemas.BEHAVIOR_LOG, "behavior_log")
     log = _read(spark, path, schemas.BEHAVIOR_LOG, fmt, options, header)
     return check_behavior_log(log) if check else log
 
@@ -96,6 +107,8 @@ def read_item_catalog(
     header: bool = False,
 ) -> DataFrame:
     """The item catalog; repeated listings are kept, so callers use it as a set."""
+    if check and fmt == "parquet":
+        check_schema(spark, path, schemas.ITEM_CATALOG, "item_catalog")
     catalog = _read(spark, path, schemas.ITEM_CATALOG, fmt, options, header)
     return require_not_null(catalog, schemas.ITEM_CATALOG_REQUIRED, "item_catalog") if check else catalog
 

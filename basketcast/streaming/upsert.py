@@ -52,14 +52,18 @@ def upsert_batch(
     values = [f.name for f in schema.fields if f.name not in key]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # Used more than once: without this the stateful aggregation would run each time.
+        batch.persist()
         rows = (keep(batch) if keep else batch).select(*key, *values)
-        kept = rows.withColumn(_DELETED, F.lit(False))
-        dropped = batch.select(*key).distinct().join(rows.select(*key), key, "left_anti")
-        for v in values:
-            dropped = dropped.withColumn(v, F.lit(None).cast(schema[v].dataType))
-        changes = kept.unionByName(dropped.withColumn(_DELETED, F.lit(True)).select(*key, *values, _DELETED))
+        changes = rows.withColumn(_DELETED, F.lit(False))
+        if keep:
+            dropped = batch.select(*key).distinct().join(rows.select(*key), key, "left_anti")
+            for v in values:
+                dropped = dropped.withColumn(v, F.lit(None).cast(schema[v].dataType))
+            changes = changes.unionByName(dropped.withColumn(_DELETED, F.lit(True)).select(*key, *values, _DELETED))
         changes = changes.withColumn(_BATCH, F.lit(int(batch_id)).cast("long"))
         versioned.commit(changes, f"{table_dir}/changes", seq=batch_id)
+        batch.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact(batch.sparkSession, table_dir, key, schema)
 
