@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.defaults import BEHAVIORS
-from basketcast.operators.events import dedupe_events
 from basketcast.plans.tables import Tables
 from basketcast.session import job_dir
 from basketcast.sources import versioned
@@ -101,7 +100,7 @@ def merge_item_counts(state_dir: str, history: DataFrame, delivery: DataFrame) -
     """
     spark = delivery.sparkSession
     found = versioned.current(spark, state_dir)
-    given = dedupe_events(history).select(*EVENT_KEY).unionByName(dedupe_events(delivery).select(*EVENT_KEY)).distinct()
+    given = history.select(*EVENT_KEY).unionByName(delivery.select(*EVENT_KEY)).distinct()
     parts: list[str] = []
     if found is None:
         counts = spark.createDataFrame([], "item_id long, n_b1 long, n_b2 long, n_b3 long, n_b4 long")
