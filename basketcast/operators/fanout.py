@@ -7,17 +7,16 @@ emit a large share of the whole output, and adaptive execution, which sizes
 partitions by their input, merges the small inputs into a few partitions
 that then produce the large output with little parallelism.
 
-:func:`salted_join` splits each key into ``salt(c)`` sub-keys sized by its
-expected output, ``ceil(left(c) * right(c) / target)``. Left rows pick one
-sub-key by hash; right rows are copied to every sub-key of their key, so only
-hot keys are copied and only as often as their output needs. Both sides are
-then hash-partitioned on ``(key, salt)`` with an explicit partition count,
-which adaptive execution keeps.
+:func:`salted_join` cuts the output of each key into a grid of cells of about
+``target_rows`` each. A left row belongs to one band of the grid's rows and is
+copied to every cell of it; a right row likewise to one band of columns. Keys
+with a small output have a single cell, so only hot keys are copied, and there
+is no limit to the number of cells.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,75 +24,50 @@ from pyspark.sql import functions as F
 from basketcast.session import shared_dir
 
 DEFAULT_TARGET_ROWS = 2_000_000
-DEFAULT_MAX_SALT = 256
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once, for inputs that are read more than once; kept in the
+    session's shared checkpoint folder, where it outlives any executor."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def salted_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    spread: Sequence[str],
+    left_id: str,
+    right_id: str,
     target_rows: int = DEFAULT_TARGET_ROWS,
-    max_salt: int = DEFAULT_MAX_SALT,
     partitions: int | None = None,
-    materialize: bool = True,
 ) -> DataFrame:
     """Inner join of ``left`` and ``right`` on ``key``, for keys of bounded cardinality.
 
-    ``spread`` are left columns hashed to choose a sub-key. Per-key counts are
-    partially aggregated, one row per key, and broadcast: use this for keys
-    such as categories, whose number is bounded however large the data grows.
-
-    Both inputs are read twice, for the counts and for the join. With
-    ``materialize`` (the default) each is computed once and checkpointed to
-    the session's checkpoint folder, which also cuts their lineage.
-    """
-    spark = left.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if materialize:
-        shared_dir(spark)
-        left = left.checkpoint(eager=True)
-        right = right.checkpoint(eager=True)
-    left_counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_nl"))
-    right_counts = right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr"))
-    work = F.col("_nl").cast("double") * F.col("_nr").cast("double")
-    salts = left_counts.join(right_counts, key).select(
-        key, F.least(F.lit(max_salt), F.greatest(F.lit(1), F.ceil(work / F.lit(float(target_rows))))).cast("int").alias("_s")
-    )
-    salts = F.broadcast(salts)
-    l = left.join(salts, key).withColumn("_salt", F.pmod(F.xxhash64(*spread), F.col("_s")).cast("int")).drop("_s")
-    r = right.join(salts, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_s") - 1))).drop("_s")
-    l = l.repartition(n, key, "_salt")
-    r = r.repartition(n, key, "_salt")
-    return l.join(r, [key, "_salt"]).drop("_salt")
-
-
-# A per-key table up to this many rows is broadcast by join_per_key.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def join_per_key(
-    fact: DataFrame,
-    per_key: DataFrame,
-    key: str | Sequence[str],
-    how: str = "inner",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    materialize: bool = False,
-) -> DataFrame:
-    """Join a large table to a table with one row per ``key`` (user totals,
-    means, vectors).
-
-    One small job counts ``per_key``. Within ``broadcast_rows`` it is
-    broadcast: the large side is joined where it lies, unshuffled, so a key
-    holding a third of its rows costs no more than any other. Beyond the
-    limit both sides shuffle on the key and adaptive execution splits a hot
-    key's partition across tasks. With ``materialize``, for a ``per_key``
-    that is costly to derive, it is checkpointed to the session's checkpoint
-    folder first, so counting and joining compute it once.
+    ``left_id`` and ``right_id`` are the columns that spread a key's rows over
+    its grid. Per-key counts are partially aggregated, one row per key, and
+    broadcast: use this for keys such as categories, whose number is bounded
+    however large the data grows. Both inputs are read twice, for the counts
+    and for the join; pass them through :func:`checkpointed` when they are
+    costly to derive.
     """
-    if materialize:
-        shared_dir(per_key.sparkSession)
-        per_key = per_key.checkpoint(eager=True)
-    n = per_key.count()
-    side = F.broadcast(per_key) if n <= broadcast_rows else per_key
-    return fact.join(side, key, how)
+    n = partitions or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left_counts = left.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("_nl"))
+    right_counts = right.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("_nr"))
+    cells = F.col("_nl") * F.col("_nr") / F.lit(float(target_rows))
+    # Right rows are cut only where they alone would fill the side of a square cell.
+    columns = F.when(cells > 1, F.ceil(F.col("_nr") / F.lit(math.sqrt(target_rows)))).otherwise(F.lit(1))
+    grid = left_counts.join(right_counts, key).select(key, columns.cast("int").alias("_columns"), cells.alias("_cells"))
+    grid = F.broadcast(grid.select(key, "_columns", F.ceil(F.col("_cells") / F.col("_columns")).cast("int").alias("_rows")))
+
+    def band(of: str, count: str):
+        return F.pmod(F.xxhash64(of), F.col(count)).cast("int")
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    l = left.join(grid, key).withColumn("_row", band(left_id, "_rows")).withColumn("_column", every("_columns"))
+    r = right.join(grid, key).withColumn("_column", band(right_id, "_columns")).withColumn("_row", every("_rows"))
+    cell = [key, "_row", "_column"]
+    l, r = (side.drop("_rows", "_columns").repartition(n, *cell) for side in (l, r))
+    return l.join(r, cell).drop("_row", "_column")

@@ -30,7 +30,6 @@ from basketcast import defaults
 from basketcast.defaults import BEHAVIORS, BUY
 from basketcast.functions import count_where, date_literal, ratio_2dp, ratio_2dp_or, sum_where
 from basketcast.operators.events import dedupe_events
-from basketcast.operators.fanout import join_per_key
 
 
 
@@ -177,11 +176,10 @@ def with_cross_ratios(pairs: DataFrame, totals: DataFrame) -> DataFrame:
 
     ``totals`` are the users' raw counts, a partially aggregated roll-up of
     the same source computed on its own, so the pair table is not recomputed
-    to derive them. They join back with :func:`join_per_key`: broadcast
-    within a checked size, so a hot user's pairs are never gathered in one
-    task.
+    to derive them. Adaptive execution broadcasts them when they are measured
+    to be small, and otherwise splits a hot user's pairs across tasks.
     """
-    joined = join_per_key(pairs, totals, "user_id")
+    joined = pairs.join(totals, "user_id")
     cross = [ratio_2dp_or(f"user_n_b{b}", _n(b)).alias(f"cross_b{b}") for b in BEHAVIORS]
     return joined.select(*pairs.columns, *cross)
 

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from basketcast import defaults
 from basketcast.functions import dot
 from basketcast.operators.events import item_category_map, observed_pairs
-from basketcast.operators.fanout import join_per_key, salted_join
+from basketcast.operators.fanout import checkpointed, salted_join
 from basketcast.sources.models import FactorModel
 
 
@@ -28,7 +28,7 @@ def score_pairs(pairs: DataFrame, model: FactorModel, target: str) -> DataFrame:
     products = model.product.select(F.col("id").alias(target), F.col("features").alias("_v"))
     if model.product_bounded:
         products = F.broadcast(products)
-    joined = join_per_key(pairs.select("user_id", target).join(products, target), users, "user_id")
+    joined = pairs.select("user_id", target).join(products, target).join(users, "user_id")
     return joined.select("user_id", target, dot("_u", "_v", model.rank).alias("score"))
 
 
@@ -114,7 +114,8 @@ def expand_to_items(top: DataFrame, catalog: DataFrame) -> DataFrame:
     :func:`salted_join`.
     """
     items = item_category_map(catalog)
-    pairs = salted_join(top.select("user_id", "category_id"), items, "category_id", ["user_id"])
+    top = checkpointed(top.select("user_id", "category_id"))
+    pairs = salted_join(top, items, "category_id", "user_id", "item_id")
     return pairs.select("user_id", "item_id", "category_id")
 
 
@@ -125,7 +126,7 @@ def user_mean_score(scores: DataFrame) -> DataFrame:
 
 def above_user_mean(scores: DataFrame, means: DataFrame, lift: float = defaults.LIFT) -> DataFrame:
     """Scored rows with ``score > lift * mean_score``, strictly; users without a mean drop."""
-    joined = join_per_key(scores, means, "user_id", materialize=True)
+    joined = scores.join(means, "user_id")
     return joined.where(F.col("score") > F.col("mean_score") * F.lit(float(lift))).select(*scores.columns)
 
 
@@ -181,18 +182,24 @@ def recommend_items(
     with the user's vector and bar first, and only then fans out to the
     categories' items, whose vectors are attached once per catalog item; the
     fan-out splits popular categories across tasks. A candidate is scored and
-    tested in the same stage as the fan-out, so only passing pairs reach the
-    final de-duplication.
+    tested in the same stage as the fan-out. Only items listed under several
+    categories can be recommended to a user twice, so only their pairs are
+    shuffled once more to drop repeats.
     """
     cat_scores = score_pairs(observed_pairs(log, "category_id"), category_model, "category_id")
     top = top_k_categories(cat_scores, k)
     item_scores = score_pairs(observed_pairs(log, "item_id"), item_model, "item_id")
     bars = user_mean_score(item_scores).select("user_id", (F.col("mean_score") * F.lit(float(lift))).alias("_bar"))
     users = item_model.user.select(F.col("id").alias("user_id"), F.col("features").alias("_u"))
-    with_bar = join_per_key(top.select("user_id", "category_id"), bars, "user_id", materialize=True)
-    user_side = join_per_key(with_bar, users, "user_id")
+    user_side = checkpointed(top.select("user_id", "category_id").join(bars, "user_id").join(users, "user_id"))
     vectors = item_model.product.select(F.col("id").alias("item_id"), F.col("features").alias("_v"))
-    item_side = item_category_map(catalog).join(vectors, "item_id")
-    candidates = salted_join(user_side, item_side, "category_id", ["user_id"])
-    kept = candidates.where(dot("_u", "_v", item_model.rank) > F.col("_bar"))
-    return kept.select("user_id", "item_id").distinct()
+    listed = catalog.groupBy("item_id").agg(F.collect_set("category_id").alias("_listed"))
+    item_side = checkpointed(listed.join(vectors, "item_id"))
+
+    def kept(items: DataFrame) -> DataFrame:
+        items = items.select("item_id", "_v", F.explode("_listed").alias("category_id"))
+        candidates = salted_join(user_side, items, "category_id", "user_id", "item_id")
+        return candidates.where(dot("_u", "_v", item_model.rank) > F.col("_bar")).select("user_id", "item_id")
+
+    several = F.size("_listed") > 1
+    return kept(item_side.where(~several)).union(kept(item_side.where(several)).distinct())

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from basketcast import defaults
 from basketcast.operators import als, cart, evaluation, events, ratings, scoring
+from basketcast.operators.fanout import checkpointed
 from basketcast.plans.tables import Tables
-from basketcast.session import job_dir, shared_dir
+from basketcast.session import job_dir
 from basketcast.sources import models, versioned
 
 PAIR = ["user_id", "item_id"]
@@ -86,13 +87,12 @@ def category_model_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refine_item_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One least-squares sweep of the saved item model on current ratings.
 
-    The new user vectors feed the item step and the result, so they are
-    checkpointed once to the session's checkpoint folder.
+    The ratings feed both steps, and the new user vectors the item step and the
+    result, so each is checkpointed once to the session's checkpoint folder.
     """
-    shared_dir(spark)
     t = Tables(spark, tables_dir)
     model = t.item_model()
-    refined = als.refine_sweep(ratings.user_item_ratings(t.log()), model, "item_id", cut_lineage=True)
+    refined = als.refine_sweep(checkpointed(ratings.user_item_ratings(t.log())), model, "item_id", cut_lineage=True)
     return als.factor_rows(refined, "item").withColumn("features", F.col("features").cast("array<double>"))
 
 
@@ -162,7 +162,7 @@ def user_mean_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def above_user_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Touched items scoring strictly above 1.2 times the user's mean score."""
-    scores = _item_scores(Tables(spark, tables_dir))
+    scores = checkpointed(_item_scores(Tables(spark, tables_dir)))
     return scoring.above_user_mean(scores, scoring.user_mean_score(scores), defaults.LIFT)
 
 
