@@ -38,6 +38,11 @@ def filter_events(
     return log.where(cond)
 
 
+def before(log: DataFrame, day: dt.date) -> DataFrame:
+    """The rows before ``day`` 00:00: what was known when it began."""
+    return log.where(F.col("ts") < ts_literal(dt.datetime.combine(day, dt.time())))
+
+
 def with_day_index(log: DataFrame, origin: dt.date = defaults.ORIGIN) -> DataFrame:
     """Every row plus ``day_index``: calendar days from ``origin`` to the date of ``ts``."""
     return log.withColumn("day_index", day_index("ts", origin))

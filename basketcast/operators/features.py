@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 
 from basketcast import defaults
 from basketcast.defaults import BEHAVIORS, BUY
-from basketcast.functions import count_where, date_literal, ratio_2dp, ratio_2dp_or, sum_where
+from basketcast.functions import count_where, date_literal, ratio_2dp, ratio_2dp_or, sum_where, ts_literal
 from basketcast.operators.events import dedupe_events
 
 
@@ -240,6 +240,42 @@ def pair_features_from_events(
     return wide.select(*PAIR_COLUMNS)
 
 
+def pair_feature_drift(
+    log: DataFrame, starts: DataFrame, end: dt.datetime = defaults.LIVE_END, as_of: dt.date = defaults.AS_OF
+) -> DataFrame:
+    """Change of each pair's features from one look-back window to the next.
+
+    Windows start at the ``window_start`` dates of ``starts`` and share ``end``. A row compares a
+    pair in the window of ``window_start`` with the window before it: ``d_x`` is the later ``x``
+    minus the earlier one. A pair without rows in the later window has 0 events there and no
+    value of any other feature; a change from or to no value is null.
+
+    Distinct events are found once and copied to each window they lie in (one for each week of
+    the log at most). Windows share their end, so a pair's windows follow each other without a
+    gap, and its next one is the next row.
+    """
+    events = dedupe_events(log.where(F.col("ts") <= ts_literal(end)))
+    following = F.lead("window_start").over(Window.orderBy("window_start"))
+    windows = F.broadcast(starts.select("window_start", following.alias("next_start")))
+    user = F.struct("window_start", "next_start", "user_id").alias("user_id")  # a user of each window by itself
+    inside = events.join(windows, F.col("ts") >= F.col("window_start").cast("timestamp_ntz"))
+    found = pair_features_from_events(inside.select(user, "item_id", "behavior", "ts", "n_events"), as_of)
+
+    counts = [_n(b) for b in BEHAVIORS] + [_p(b) for b in BEHAVIORS] + ["events_after_first_buy"]
+    values = {c: F.col(c) for c in ("buy_rate", "buy_period_rate", "days_since_first", "span_days")}
+    values["days_since_first_buy"] = F.when(F.col("has_b4"), F.col("days_since_first_buy"))
+    values |= {c: F.when(F.col(c) != -1, F.col(c)) for c in CROSS_COLUMNS}
+    found = found.select("user_id.*", "item_id", *counts, *[v.alias(c) for c, v in values.items()])
+    of_pair = Window.partitionBy("user_id", "item_id").orderBy("window_start")
+    changes = {c: F.coalesce(F.lead(c).over(of_pair), F.lit(0)) - F.col(c) for c in counts}
+    changes |= {c: F.lead(c).over(of_pair) - F.col(c) for c in values}
+    drift = found.select("next_start", "user_id", "item_id", *[change.alias(f"d_{c}") for c, change in changes.items()])
+    columns = [f"d_{c}" for c in [*PAIR_COLUMNS, *CROSS_COLUMNS] if c in changes]
+    return drift.where(F.col("next_start").isNotNull()).select(
+        F.col("next_start").alias("window_start"), "user_id", "item_id", *columns
+    )
+
+
 # --------------------------------------------------------------------------
 # Per user and per item, over distinct events.
 

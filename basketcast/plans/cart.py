@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import logging
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.operators import cart, evaluation, events
+from basketcast.plans.ingest import ingest_delivery
 from basketcast.plans.tables import Tables
 from basketcast.session import job_dir
 from basketcast.sources import versioned
-
-_log = logging.getLogger(__name__)
-
+from basketcast.sources.text import read_delivered_text
 
 def cart_not_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs carted and never bought in the live range, before the catalog."""
@@ -37,8 +36,7 @@ def cart_rule_prediction(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Write each window's pairs (one folder per window start, sorted by user then
     item) and their union, and return the union read back.
 
-    The union's row count is logged; counting the written table reads only
-    Parquet footers.
+    The union's row count is written beside it, as the table ``union_count``.
     """
     out_dir = out_dir or job_dir(spark, "cart_rule_prediction", tables_dir)
     t = Tables(spark, tables_dir)
@@ -50,11 +48,31 @@ def cart_rule_prediction(spark: SparkSession, tables_dir: str, out_dir: str | No
     union_pairs = spark.read.parquet(windows_path).select("user_id", "item_id").distinct()
     union_path = versioned.commit(union_pairs, f"{out_dir}/union")
     union = spark.read.parquet(union_path)
-    n = union.count()
-    _log.info("cart rule union: %d pairs in %s", n, union_path)
+    versioned.commit(union.agg(F.count("*").alias("n_pairs")), f"{out_dir}/union_count")
     return union.select("user_id", "item_id")
 
 
+def predict_from_text(
+    spark: SparkSession, text_dir: str, catalog: DataFrame, out_dir: str, prediction_day: dt.date | None = None
+) -> DataFrame:
+    """The cart rule on a folder of delivered log text, of any month.
+
+    Well-formed lines are the log; malformed ones are kept with their reason in ``out_dir/lines``.
+    Predictions are for ``prediction_day``, by default the day after the last one delivered, and
+    use nothing later than its 00:00. They are written to ``out_dir/pairs`` and returned as
+    ``(prediction_day, user_id, item_id)``.
+    """
+    lines = ingest_delivery(read_delivered_text(spark, text_dir), f"{out_dir}/lines", "text")
+    log = spark.read.parquet(lines).where("outcome = 'typed'")
+    if prediction_day is None:
+        last = log.agg(F.max(F.to_date("ts"))).first()[0]
+        prediction_day = (last or dt.date.today()) + dt.timedelta(days=1)  # without lines there is nothing to predict
+    end = dt.datetime.combine(prediction_day, dt.time())
+    pairs = cart.union_candidates(log, catalog, events.window_starts(log), end)
+    path = versioned.commit(pairs.select(F.lit(prediction_day).alias("prediction_day"), "user_id", "item_id"), f"{out_dir}/pairs")
+    return spark.read.parquet(path)
+
+
 def holdout_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The backtest's truth: pairs bought on or after the holdout day."""
     return evaluation.holdout_purchases(Tables(spark, tables_dir).log())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketcast.operators import features as feat
 from basketcast.plans.tables import Tables
-from basketcast.operators.events import dedupe_events
+from basketcast.operators.events import dedupe_events, window_starts
 from basketcast.session import job_dir
 from basketcast.sources import versioned
 
@@ -62,6 +62,12 @@ def pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.pair_features(_log(spark, tables_dir))
 
 
+def pair_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each pair's features between consecutive look-back windows."""
+    log = _log(spark, tables_dir)
+    return feat.pair_feature_drift(log, window_starts(log))
+
+
 def user_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct item-hour events per behaviour for each user."""
     return feat.user_behavior_counts(_log(spark, tables_dir))

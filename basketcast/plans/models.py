@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast import defaults
-from basketcast.operators import als, cart, evaluation, events, ratings, scoring
+from basketcast.operators import als, cart, evaluation, events, purchases, ratings, scoring
 from basketcast.operators.fanout import checkpointed
 from basketcast.plans.tables import Tables
 from basketcast.session import job_dir
@@ -42,7 +46,7 @@ def user_category_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _train(ratings_df: DataFrame, target: str) -> models.FactorModel:
-    return als.train_als(ratings_df, target)
+    return als.train_als(checkpointed(ratings_df), target)
 
 
 def train_als(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,6 +82,12 @@ def item_model_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return als.factor_rows(saved, "item")
 
 
+def tune_category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of six settings of the category model on ratings held out from training."""
+    rated = ratings.user_category_ratings(_log(spark, tables_dir))
+    return als.compare_settings(rated, "category_id", ranks=(10, 20), regularisations=(0.01, 0.1, 1.0))
+
+
 def category_model_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the saved category model reproduces the decayed category ratings."""
     t = Tables(spark, tables_dir)
@@ -194,18 +204,94 @@ def recommendation_precision_recall(spark: SparkSession, tables_dir: str) -> Dat
     return evaluation.precision_recall(recs, evaluation.holdout_purchases(t.log()))
 
 
+def recommend_excluding_bought(
+    spark: SparkSession, tables_dir: str, day: dt.date = defaults.HOLDOUT_DAY
+) -> DataFrame:
+    """Recommendations from the log before ``day``, without items their user had bought by
+    then, and whether each was bought from ``day`` on."""
+    t = Tables(spark, tables_dir)
+    past = events.before(t.log(), day)
+    recs = scoring.recommend_items(past, t.catalog(), t.category_model(), t.item_model())
+    bought = past.where(F.col("behavior") == defaults.BUY).select(*PAIR)
+    truth = evaluation.holdout_purchases(t.log(), day).withColumn("hit", F.lit(True))
+    return recs.join(bought, PAIR, "left_anti").join(truth, PAIR, "left").select(*PAIR, F.coalesce("hit", F.lit(False)).alias("hit"))
+
+
+def _train_and_recommend(log: DataFrame, catalog: DataFrame, out_dir: str) -> DataFrame:
+    """Train and save both models on ``log`` and recommend with the saved ones."""
+    spark = log.sparkSession
+    category_path = _save(_train(ratings.user_category_ratings(log), "category_id"), out_dir, "category_model")
+    item_path = _save(_train(ratings.user_item_ratings(log), "item_id"), out_dir, "item_model")
+    return scoring.recommend_items(log, catalog, models.load_model(spark, category_path), models.load_model(spark, item_path))
+
+
 def train_and_recommend(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save both models, load them back, and recommend with them."""
     out_dir = out_dir or job_dir(spark, "train_and_recommend", tables_dir)
     t = Tables(spark, tables_dir)
-    log = t.log()
-    category_path = _save(_train(ratings.user_category_ratings(log), "category_id"), out_dir, "category_model")
-    item_path = _save(_train(ratings.user_item_ratings(log), "item_id"), out_dir, "item_model")
-    recs = _recommend(t, models.load_model(spark, category_path), models.load_model(spark, item_path))
-    path = versioned.commit(recs, f"{out_dir}/recommendations")
+    path = versioned.commit(_train_and_recommend(t.log(), t.catalog(), out_dir), f"{out_dir}/recommendations")
     return spark.read.parquet(path)
 
 
+def backtest_recommendations_by_window(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Precision and recall of the recommender for each window start, with both models
+    trained only on the log before it and judged by all later purchases.
+
+    One training after the other; the number of starts is bounded by the weeks of the log.
+    """
+    out_dir = out_dir or job_dir(spark, "backtest_recommendations_by_window", tables_dir)
+    t = Tables(spark, tables_dir)
+    log, found = t.log(), []
+    for (start,) in events.window_starts(log).select("window_start").orderBy("window_start").collect():
+        past = events.before(log, start)
+        if past.isEmpty():
+            recs = past.select(*PAIR)
+        else:
+            recs = _train_and_recommend(past, t.catalog(), f"{out_dir}/{start}")
+        scored = evaluation.precision_recall(recs, evaluation.holdout_purchases(log, start))
+        found.append(checkpointed(scored.select(F.lit(start).alias("window_start"), "*")))
+    if not found:
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    return reduce(DataFrame.unionByName, found)
+
+
+BACKTEST_SCHEMA = "window_start date, n_predicted long, n_truth long, n_hits long, precision double, recall double"
+
+
+def next_day_purchase_model(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    day: dt.date = defaults.HOLDOUT_DAY,
+    learn_days: int = 3,
+) -> DataFrame:
+    """The chance that each pair known before ``day`` is bought from then on, and whether it was.
+
+    The model learns from the ``learn_days`` days before ``day`` and is saved, then loaded, to score.
+    """
+    out_dir = out_dir or job_dir(spark, "next_day_purchase_model", tables_dir)
+    log = _log(spark, tables_dir)
+    past = checkpointed(events.dedupe_events(events.before(log, day)))
+    days = [day - dt.timedelta(days=n + 1) for n in range(learn_days)]
+    model = purchases.train_purchase_model(checkpointed(purchases.training_examples(past, days)))
+    if model is not None:
+        path = versioned.commit_with(model.save, spark, f"{out_dir}/purchase_model")
+        model = PipelineModel.load(path)
+    scored = purchases.score_purchases(purchases.pair_examples(past, day), model)
+    truth = evaluation.holdout_purchases(log, day).withColumn("bought", F.lit(True))
+    return scored.join(truth, PAIR, "left").select(*PAIR, F.coalesce("bought", F.lit(False)).alias("bought"), "score")
+
+
+def import_saved_models(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """All vectors of matrix-factorization models saved by earlier jobs, as ``(model, side, id,
+    features)``; ``paths`` gives the folder of each model by its name."""
+    found = []
+    for name, path in paths.items():
+        rows = als.factor_rows(models.load_matrix_factorization(spark, path, name), "product")
+        found.append(rows.select(F.lit(name).alias("model"), "side", "id", "features"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def combined_submission(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Union of the cart-rule windows and the model recommendations, flagged by
     source, written as one table."""

@@ -13,6 +13,7 @@ run as separate jobs::
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,3 +105,31 @@ def load_als_model(path: str, product_kind: str) -> FactorModel:
     from pyspark.ml.recommendation import ALSModel
 
     return from_als_model(ALSModel.load(path), product_kind)
+
+
+MATRIX_FACTORIZATION = "org.apache.spark.mllib.recommendation.MatrixFactorizationModel"
+
+
+def save_matrix_factorization(model: FactorModel, path: str) -> None:
+    """Write ``model`` to a new folder in the format of Spark's ``MatrixFactorizationModel``,
+    for jobs that still load it. Its ids are 32-bit integers; writing fails for any other."""
+    wide = F.raise_error(F.concat(F.lit("id beyond 32 bits: "), F.col("id").cast("string"))).cast("int")
+    narrow = F.when(F.col("id").between(-(2**31), 2**31 - 1), F.col("id").cast("int")).otherwise(wide)
+    for side, rows in (("user", model.user), ("product", model.product)):
+        rows.select(narrow.alias("id"), F.col("features").cast("array<double>")).write.parquet(f"{path}/data/{side}")
+    metadata = json.dumps({"class": MATRIX_FACTORIZATION, "version": "1.0", "rank": model.rank})
+    model.user.sparkSession.createDataFrame([(metadata,)], "value string").coalesce(1).write.text(f"{path}/metadata")
+
+
+def load_matrix_factorization(spark: SparkSession, path: str, product_kind: str) -> FactorModel:
+    """A factor model from a folder written by Spark's ``MatrixFactorizationModel.save``, with
+    the version checked at once, and rank and unique ids when its vectors are read."""
+    first = spark.read.text(f"{path}/metadata").first()
+    metadata = json.loads(first[0]) if first else {}
+    if (metadata.get("class"), metadata.get("version")) != (MATRIX_FACTORIZATION, "1.0"):
+        raise ValueError(f"{path} holds no matrix-factorization model of version 1.0")
+    sides = (
+        spark.read.parquet(f"{path}/data/{side}").select(F.col("id").cast("long").alias("id"), "features")
+        for side in ("user", "product")
+    )
+    return from_tables(*sides, int(metadata["rank"]), product_kind, product_bounded=product_kind == "category")
