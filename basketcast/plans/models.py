@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -276,7 +276,7 @@ def next_day_purchase_model(
     model = purchases.train_purchase_model(checkpointed(purchases.training_examples(past, days)))
     if model is not None:
         path = versioned.commit_with(model.save, spark, f"{out_dir}/purchase_model")
-        model = PipelineModel.load(path)
+        model = LogisticRegressionModel.load(path)
     scored = purchases.score_purchases(purchases.pair_examples(past, day), model)
     truth = evaluation.holdout_purchases(log, day).withColumn("bought", F.lit(True))
     return scored.join(truth, PAIR, "left").select(*PAIR, F.coalesce("bought", F.lit(False)).alias("bought"), "score")
