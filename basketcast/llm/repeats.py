@@ -27,6 +27,9 @@ from basketcast.llm import textbytes
 from basketcast.llm.storage import written
 
 TRIGGER = 24
+#: Phrases of one trigger that are compared at once. A trigger with more, such as part of a line on
+#: very many pages, is taken in parts, and the suffixes of all its phrases are compared instead.
+TRIGGER_PHRASES = 500_000
 #: Suffixes of a phrase are told apart in this many groups by the text they all cover.
 _GROUPS = 3
 _CORE_BITS = np.uint64(21)
@@ -125,38 +128,46 @@ def _joined(doc: np.ndarray, a: np.ndarray, b: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pairs)
 
 
-def _settle(table: pa.Table):
+def _settle(table: pa.Table, parted: int | None, before: tuple | None):
+    """The rows of ``table`` that later steps need. ``parted`` is a trigger whose phrases are not all
+    in the table, ``before`` the trigger and phrase of the row before the table."""
     again = np.zeros(len(table), bool)
     groups = np.zeros(len(table), np.int64)
     is_phrase = table["info"].is_null().to_numpy()
     trigger, phrase, cores = (table[c].to_numpy() for c in ("trigger", "phrase", "cores"))
     again[1:] = is_phrase[1:] & is_phrase[:-1] & (trigger[1:] == trigger[:-1]) & (phrase[1:] == phrase[:-1])
+    again[:1] = is_phrase[:1] & (before == (trigger[0], phrase[0]))
     once = np.flatnonzero(is_phrase & ~again)
     key = textbytes.mix(trigger[once].astype(np.uint64))
     for g in range(_GROUPS):
         core = cores[once].view(np.uint64) >> (_CORE_BITS * np.uint64(_GROUPS - 1 - g)) & np.uint64(2**21 - 1)
         shared = pd.Series(key + textbytes.mix(core + np.uint64(g << 32))).duplicated(keep=False).to_numpy()
-        groups[once] |= shared.astype(np.int64) << g
+        groups[once] |= (shared | (trigger[once] == parted)).astype(np.int64) << g
     kept = np.flatnonzero(again | (groups > 0) | ~is_phrase)
     out = table.select(["row", "doc_id", "place", "info"]).take(kept)
     out = out.append_column("whole", pa.array(again[kept])).append_column("groups", pa.array(groups[kept]))
     yield from out.combine_chunks().to_batches()
 
 
-def _resolve(batches):
+def _resolve(batches, most: int):
     """From phrases in order of trigger, phrase and corpus: the ``whole`` phrases that repeat, and the
-    first places of phrases of which some ``groups`` of suffixes may occur in another phrase."""
-    waiting = None
+    first places of phrases of which some ``groups`` of suffixes may occur in another phrase. No more
+    than ``most`` phrases of a trigger are held at once."""
+    waiting = parted = before = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = table if waiting is None else pa.concat_tables([waiting, table])
         trigger = table["trigger"].to_numpy()
         cut = int(np.argmax(trigger == trigger[-1])) if len(trigger) else 0  # the last trigger may go on
+        if len(trigger) - cut > most:
+            cut, parted = len(trigger), trigger[-1]
         if cut:
-            yield from _settle(table.slice(0, cut))
+            yield from _settle(table.slice(0, cut), parted, before)
+            # A text's own row is no phrase.
+            before = (trigger[cut - 1], table["phrase"][cut - 1].as_py()) if not table["info"][cut - 1].is_valid else None
         waiting = table.slice(cut)
-    if waiting is not None:
-        yield from _settle(waiting)
+    if waiting is not None and len(waiting):
+        yield from _settle(waiting, parted, before)
 
 
 def _suffixes(batches, size: int):
@@ -239,7 +250,8 @@ def repeated_strings(docs: DataFrame, size: int = 100) -> DataFrame:
     schema = f"trigger int, phrase long, cores long, row long, doc_id long, place long, info {_INFO}"
     parsed = docs.mapInArrow(lambda batches: _parse(batches, size), schema)
     ordered = parsed.repartition("trigger").sortWithinPartitions("trigger", "phrase", "doc_id", "row", "place")
-    settled = written(ordered.mapInArrow(_resolve, f"row long, doc_id long, place long, info {_INFO}, whole boolean, groups long"))
+    most = TRIGGER_PHRASES
+    settled = written(ordered.mapInArrow(lambda batches: _resolve(batches, most), f"row long, doc_id long, place long, info {_INFO}, whole boolean, groups long"))
     texts = settled.where("info IS NOT NULL").select("row", "doc_id", "info.*")
 
     asked = settled.where("groups > 0").groupBy("row").agg(F.collect_list(F.struct("place", "groups")).alias("asked"))
