@@ -9,6 +9,8 @@ means overfitting, so it is kept at zero or above (the non-negative risk estimat
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -113,7 +115,16 @@ def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def train(good: np.ndarray, unlabelled: np.ndarray, hidden: int = 16, epochs: int = 40) -> tuple[QualityModel, float]:
-    """A model from the features of trusted and of unlabelled texts, and the estimated class prior."""
+    """A model from the features of trusted and of unlabelled texts, and the estimated class prior.
+
+    With fewer than two texts of either kind there is nothing to learn: the model then scores
+    every text 0.5, which rejects none.
+    """
+    if min(len(good), len(unlabelled)) < 2:
+        logging.getLogger(__name__).warning("too few texts to learn from: every text will score 0.5")
+        model = QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), hidden)
+        model.weights[2][:] = 0
+        return model, 0.5
     x = np.concatenate([good, unlabelled])
     epochs = max(epochs, 150_000 // len(x))  # small samples need as many steps
     known = np.arange(len(x)) < len(good)
@@ -141,6 +152,7 @@ def train_on_tables(docs: DataFrame, trusted: DataFrame, max_texts: int = TRAINI
     """Train from ``docs`` (``doc_id``, ``text``), of which ``trusted`` (``doc_id``) are known to be good.
 
     At most ``max_texts`` trusted and as many other texts are used, chosen by a hash of their ids.
+    Either table may be empty; see :func:`train`.
     """
     draw = F.xxhash64("doc_id", F.lit("sample"))
     good, rest = (
@@ -159,8 +171,6 @@ def train_on_tables(docs: DataFrame, trusted: DataFrame, max_texts: int = TRAINI
     found = sample.mapInArrow(measure, "good boolean, x array<double>").orderBy(F.xxhash64("x")).toPandas()
     x = np.array(found["x"].to_list(), float).reshape(-1, N_FEATURES)
     is_good = found["good"].to_numpy(bool)
-    if not is_good.any() or is_good.all():
-        raise ValueError("training needs trusted and other texts")
     return train(x[is_good], x[~is_good])
 
 

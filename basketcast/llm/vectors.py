@@ -138,7 +138,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
     ``component_id`` (the smallest id its links reach, its own included) and ``kept`` (whether
     that is its own). Vectors that are null, empty or zero or hold null or non-finite numbers
     link with nothing; so do vectors of different lengths with each other. Rows that share an
-    id are vectors of their own.
+    id are vectors of their own. A null id never stands for a group that has another.
     """
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False)))
     usable = finite & F.exists("embedding", lambda x: x != 0)
@@ -164,5 +164,5 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
     least = located.where("root IS NOT NULL").groupBy("root").agg(F.min("vec_id").alias("least"))
     component = F.coalesce("least", "vec_id")
     return located.join(least, "root", "left").select(
-        "vec_id", "n_links", component.alias("component_id"), (F.col("vec_id") == component).alias("kept")
+        "vec_id", "n_links", component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept")
     )

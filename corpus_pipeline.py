@@ -32,16 +32,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the lines their source repeats on over a tenth of them."""
-    cleaned = drop_site_lines(docs, site="source", max_ratio=0.1)
-    n_chars = F.when(F.col("dropped_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
-    return cleaned.withColumn("n_chars", n_chars).select(docs.columns)
+    other = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("other")
+    cleaned = drop_site_lines(docs.select(other, "text", "source"), site="source", max_ratio=0.1)
+    n_chars = F.when(F.col("dropped_lines") > 0, F.length("text")).otherwise(F.col("other.n_chars")).cast("long")
+    new = {"text": F.col("text"), "n_chars": n_chars}
+    return cleaned.select(*[new.get(c, F.col("other")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles."""
     kept = near_duplicates(docs, shingle_words=5, percent=80).where("kept").select(F.col("doc_id").alias("kept_id"))
-    chosen = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return chosen.dropDuplicates(["doc_id", "text"])  # a repeated row is a copy too
+    chosen = _rows(docs).join(kept, F.col("doc_id.doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return chosen.select("doc_id.*").dropDuplicates(["doc_id", "text"])  # a repeated row is a copy too
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

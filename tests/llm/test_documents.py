@@ -54,7 +54,19 @@ def test_near_duplicates_equal_all_pairs(texts):
     assert Counter(map(tuple, near_dedup.near_duplicates(texts, 3, 85).collect())) == expected
 
 
-def test_repeated_strings_equal_a_scan_for_every_start(texts):
+@pytest.fixture(params=[None, 9])
+def batch_rows(request, spark):
+    """Tables reach the workers in batches of this many rows."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, request.param or usual)
+    yield request.param
+    spark.conf.set(setting, usual)
+
+
+def test_repeated_strings_equal_a_scan_for_every_start(texts, batch_rows, monkeypatch):
+    if batch_rows:
+        monkeypatch.setattr(repeats, "TRIGGER_PHRASES", 3)  # common triggers are taken in parts
     rows = [(r.doc_id, r.text) for r in texts.collect()]
     seen, expected = set(), Counter()
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
@@ -190,6 +202,12 @@ def test_quality_on_held_out_texts(spark, data_dir):
     assert right[held_out["quality"] == 1].mean() > 0.95 and right[held_out["quality"] == 0].mean() > 0.9
 
 
+def test_too_few_texts_to_learn_quality_from(texts, no_texts):
+    for docs, trusted in ((no_texts, no_texts), (texts, no_texts), (texts, texts.where("doc_id = 3"))):
+        model, _ = quality.train_on_tables(docs, trusted)
+        assert {r.score for r in quality.score_quality(texts, model).collect()} == {0.5}
+
+
 def test_empty_tables(spark, no_texts, encoder, scratch):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     results = [

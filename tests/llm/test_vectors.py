@@ -21,7 +21,8 @@ def test_links_equal_all_pairs(spark, monkeypatch):
         root = np.where(linked, root, len(x)).min(axis=1)
     expected = Counter((i, int(linked[i].sum()) - 1, int(root[i]), bool(root[i] == i)) for i in range(len(x)))
     expected += Counter((1000 + i, 0, 1000 + i, True) for i in range(len(bad)))
-    table = spark.createDataFrame(rows + [(1000 + i, v) for i, v in enumerate(bad)], "vec_id long, embedding array<double>")
+    expected[None, 0, None, True] += 1
+    table = spark.createDataFrame(rows + [(1000 + i, v) for i, v in enumerate(bad)] + [(None, None)], "vec_id long, embedding array<double>")
     monkeypatch.setattr(vectors, "BLOCK", 4)  # several blocks for the fuller cells
     assert Counter(map(tuple, vectors.near_duplicate_vectors(table).collect())) == expected
     assert vectors.near_duplicate_vectors(table.limit(0)).count() == 0
