@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketcast import defaults
 from basketcast.operators import cart, evaluation, events
 from basketcast.plans.ingest import ingest_delivery
 from basketcast.plans.tables import Tables
@@ -14,27 +15,40 @@ from basketcast.session import job_dir
 from basketcast.sources import versioned
 from basketcast.sources.text import read_delivered_text
 
-def cart_not_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs carted and never bought in the live range, before the catalog."""
-    return cart.cart_not_bought(Tables(spark, tables_dir).log())
+
+def cart_not_bought(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.datetime = defaults.LIVE_START,
+    end: dt.datetime = defaults.LIVE_END,
+) -> DataFrame:
+    """Pairs carted and never bought from ``start`` to ``end``, before the catalog."""
+    return cart.cart_not_bought(Tables(spark, tables_dir).log(), start, end)
 
 
-def catalog_cart_not_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The minimum live prediction: catalog items carted but not bought."""
+def catalog_cart_not_bought(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.datetime = defaults.LIVE_START,
+    end: dt.datetime = defaults.LIVE_END,
+) -> DataFrame:
+    """The minimum live prediction: catalog items carted but not bought from ``start`` to ``end``."""
     t = Tables(spark, tables_dir)
-    return cart.restrict_to_catalog(cart.cart_not_bought(t.log()), t.catalog())
+    return cart.restrict_to_catalog(cart.cart_not_bought(t.log(), start, end), t.catalog())
 
 
-def cart_candidates_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalog pairs carted and not bought in each look-back window, all windows in one pass."""
+def cart_candidates_by_window(spark: SparkSession, tables_dir: str, end: dt.datetime = defaults.LIVE_END) -> DataFrame:
+    """Catalog pairs carted and not bought in each look-back window up to ``end``, all windows in one pass."""
     t = Tables(spark, tables_dir)
     log = t.log()
-    return cart.cart_candidates_by_window(log, t.catalog(), events.window_starts(log))
+    return cart.cart_candidates_by_window(log, t.catalog(), events.window_starts(log), end)
 
 
-def cart_rule_prediction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def cart_rule_prediction(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, end: dt.datetime = defaults.LIVE_END
+) -> DataFrame:
     """Write each window's pairs (one folder per window start, sorted by user then
-    item) and their union, and return the union read back.
+    item) and their union, and return the union read back. All windows last until ``end``.
 
     The union's row count is written beside it, as the table ``union_count``.
     """
@@ -42,7 +56,7 @@ def cart_rule_prediction(spark: SparkSession, tables_dir: str, out_dir: str | No
     t = Tables(spark, tables_dir)
     log, catalog = t.log(), t.catalog()
     starts = events.window_starts(log)
-    by_window = cart.cart_candidates_by_window(log, catalog, starts).orderBy("window_start", "user_id", "item_id")
+    by_window = cart.cart_candidates_by_window(log, catalog, starts, end).orderBy("window_start", "user_id", "item_id")
     windows_path = versioned.commit(by_window, f"{out_dir}/windows", partition_by=["window_start"])
     # The union reads the written windows back: far fewer rows than the log.
     union_pairs = spark.read.parquet(windows_path).select("user_id", "item_id").distinct()
@@ -73,36 +87,55 @@ def predict_from_text(
     return spark.read.parquet(path)
 
 
-def holdout_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+def holdout_purchases(spark: SparkSession, tables_dir: str, day: dt.date = defaults.HOLDOUT_DAY) -> DataFrame:
     """The backtest's truth: pairs bought on or after the holdout day."""
-    return evaluation.holdout_purchases(Tables(spark, tables_dir).log())
+    return evaluation.holdout_purchases(Tables(spark, tables_dir).log(), day)
 
 
-def _backtest_pairs(t: Tables) -> DataFrame:
-    return cart.restrict_to_catalog(evaluation.backtest_predictions(t.log()), t.catalog())
+def _backtest(log: DataFrame, start: dt.datetime, day: dt.date) -> tuple[DataFrame, DataFrame]:
+    """What the cart rule predicts from the events between ``start`` and ``day``, and the purchases from ``day`` on."""
+    predicted = evaluation.backtest_predictions(log, start, dt.datetime.combine(day, dt.time()))
+    return predicted, evaluation.holdout_purchases(log, day)
 
 
-def prediction_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backtest predictions from the first active date that came true."""
+def prediction_hits(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.datetime = defaults.LIVE_START,
+    day: dt.date = defaults.HOLDOUT_DAY,
+) -> DataFrame:
+    """Backtest predictions for ``day`` from the events since ``start`` that came true."""
     t = Tables(spark, tables_dir)
-    return evaluation.prediction_hits(_backtest_pairs(t), evaluation.holdout_purchases(t.log()))
+    predicted, truth = _backtest(t.log(), start, day)
+    return evaluation.prediction_hits(cart.restrict_to_catalog(predicted, t.catalog()), truth)
 
 
-def precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Precision and recall of the backtest predictions from the first active date."""
+def precision_recall(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.datetime = defaults.LIVE_START,
+    day: dt.date = defaults.HOLDOUT_DAY,
+) -> DataFrame:
+    """Precision and recall of the backtest predictions for ``day`` from the events since ``start``."""
     t = Tables(spark, tables_dir)
-    return evaluation.precision_recall(_backtest_pairs(t), evaluation.holdout_purchases(t.log()))
+    predicted, truth = _backtest(t.log(), start, day)
+    return evaluation.precision_recall(cart.restrict_to_catalog(predicted, t.catalog()), truth)
 
 
-def restrict_to_holdout_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+def restrict_to_holdout_items(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.datetime = defaults.LIVE_START,
+    day: dt.date = defaults.HOLDOUT_DAY,
+) -> DataFrame:
     """Diagnostic: backtest pairs without the catalog, kept for holdout items."""
-    log = Tables(spark, tables_dir).log()
-    return evaluation.restrict_to_holdout_items(evaluation.backtest_predictions(log), evaluation.holdout_purchases(log))
+    return evaluation.restrict_to_holdout_items(*_backtest(Tables(spark, tables_dir).log(), start, day))
 
 
-def backtest_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Precision and recall of the cart rule with every active date as start."""
+def backtest_windows(spark: SparkSession, tables_dir: str, day: dt.date = defaults.HOLDOUT_DAY) -> DataFrame:
+    """Precision and recall of the cart rule for ``day`` with every active date as start."""
     t = Tables(spark, tables_dir)
     log = t.log()
     starts = events.active_dates(log).select(F.col("event_date").alias("window_start"))
-    return evaluation.backtest_windows(log, t.catalog(), starts, evaluation.holdout_purchases(log))
+    end = dt.datetime.combine(day, dt.time())
+    return evaluation.backtest_windows(log, t.catalog(), starts, evaluation.holdout_purchases(log, day), end)

@@ -3,12 +3,15 @@ export job that writes all four tables."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketcast import defaults
 from basketcast.operators import features as feat
-from basketcast.plans.tables import Tables
 from basketcast.operators.events import dedupe_events, window_starts
+from basketcast.plans.tables import Tables
 from basketcast.session import job_dir
 from basketcast.sources import versioned
 
@@ -42,9 +45,9 @@ def pair_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.pair_flags(_log(spark, tables_dir))
 
 
-def pair_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pair_recency(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
     """Days since each pair was first seen, last seen and first bought, and its span."""
-    return feat.pair_recency(_log(spark, tables_dir))
+    return feat.pair_recency(_log(spark, tables_dir), as_of)
 
 
 def user_event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,9 +60,9 @@ def pair_cross_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.pair_cross_ratios(_log(spark, tables_dir))
 
 
-def pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pair_features(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
     """The wide pair feature table with cross ratios."""
-    return feat.pair_features(_log(spark, tables_dir))
+    return feat.pair_features(_log(spark, tables_dir), as_of)
 
 
 def pair_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,14 +91,14 @@ def user_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.user_flags(_log(spark, tables_dir))
 
 
-def user_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_recency(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
     """Days since each user was first seen, last seen and first bought, and the span."""
-    return feat.user_recency(_log(spark, tables_dir))
+    return feat.user_recency(_log(spark, tables_dir), as_of)
 
 
-def user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_features(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
     """The wide user feature table."""
-    return feat.user_features(_log(spark, tables_dir))
+    return feat.user_features(_log(spark, tables_dir), as_of)
 
 
 def item_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,8 +153,8 @@ def behavior_audience(spark: SparkSession, tables_dir: str, out_dir: str | None
 FEATURE_TABLES = ("pair", "pair_cross", "user", "item")
 
 
-def write_feature_tables(log: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the four feature tables, each replaced whole; returns their paths.
+def write_feature_tables(log: DataFrame, out_dir: str, as_of: dt.date = defaults.AS_OF) -> dict[str, str]:
+    """Write the four feature tables as of a day, each replaced whole; returns their paths.
 
     The log is de-duplicated once: the distinct events, smaller than the log,
     are written as a Parquet table next to the outputs and all tables are
@@ -164,20 +167,22 @@ def write_feature_tables(log: DataFrame, out_dir: str) -> dict[str, str]:
     events_path = versioned.commit(dedupe_events(log), f"{out_dir}/distinct_events")
     d = spark.read.parquet(events_path)
     paths = {}
-    paths["pair_cross"] = versioned.commit(feat.pair_features_from_events(d), f"{out_dir}/pair_cross")
+    paths["pair_cross"] = versioned.commit(feat.pair_features_from_events(d, as_of), f"{out_dir}/pair_cross")
     pair = spark.read.parquet(paths["pair_cross"]).select(*feat.PAIR_COLUMNS)
     paths["pair"] = versioned.commit(pair, f"{out_dir}/pair")
-    paths["user"] = versioned.commit(feat.user_features_from_events(d), f"{out_dir}/user")
+    paths["user"] = versioned.commit(feat.user_features_from_events(d, as_of), f"{out_dir}/user")
     paths["item"] = versioned.commit(feat.item_features_from_events(d), f"{out_dir}/item")
     return paths
 
 
-def behavior_feature_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def behavior_feature_tables(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: dt.date = defaults.AS_OF
+) -> DataFrame:
     """Check the log, write the pair, pair-with-cross-ratio, user and item tables,
     and report each written table's row count."""
     out_dir = out_dir or job_dir(spark, "behavior_feature_tables", tables_dir)
     log = Tables(spark, tables_dir).log(check=True)
-    paths = write_feature_tables(log, out_dir)
+    paths = write_feature_tables(log, out_dir, as_of)
     counts = [
         spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.col("row_count").cast("long")

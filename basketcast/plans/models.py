@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -17,6 +18,8 @@ from basketcast.session import job_dir
 from basketcast.sources import models, versioned
 
 PAIR = ["user_id", "item_id"]
+#: Last day and rate of each step of the decay of event weights; later events count in full.
+Tiers = Sequence[tuple[dt.date, float]]
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,14 +35,14 @@ def event_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.with_event_weight(log)
 
 
-def user_item_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_item_ratings(spark: SparkSession, tables_dir: str, tiers: Tiers = defaults.DECAY_TIERS) -> DataFrame:
     """One time-decayed rating per user-item pair: the item model's training input."""
-    return ratings.user_item_ratings(_log(spark, tables_dir))
+    return ratings.user_item_ratings(_log(spark, tables_dir), tiers)
 
 
-def user_category_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_category_ratings(spark: SparkSession, tables_dir: str, tiers: Tiers = defaults.DECAY_TIERS) -> DataFrame:
     """One time-decayed rating per user-category pair: the category model's input."""
-    return ratings.user_category_ratings(_log(spark, tables_dir))
+    return ratings.user_category_ratings(_log(spark, tables_dir), tiers)
 
 
 # ---------------------------------------------------------------- training
@@ -61,23 +64,27 @@ def _save(model: models.FactorModel, out_dir: str, name: str) -> str:
     return versioned.commit_with(lambda path: models.save_model(model, path), spark, f"{out_dir}/{name}")
 
 
-def category_model_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def category_model_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, tiers: Tiers = defaults.DECAY_TIERS
+) -> DataFrame:
     """Train the category model on decayed ratings, save it, and write each user's
     touched categories ranked by the model's score; returns the ranked lists."""
     out_dir = out_dir or job_dir(spark, "category_model_job", tables_dir)
     log = _log(spark, tables_dir)
-    model = _train(ratings.user_category_ratings(log), "category_id")
+    model = _train(ratings.user_category_ratings(log, tiers), "category_id")
     saved = models.load_model(spark, _save(model, out_dir, "category_model"))
     scores = scoring.score_pairs(events.observed_pairs(log, "category_id"), saved, "category_id")
     ranked_path = versioned.commit(scoring.rank_user_categories(scores), f"{out_dir}/ranked")
     return spark.read.parquet(ranked_path)
 
 
-def item_model_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def item_model_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, tiers: Tiers = defaults.DECAY_TIERS
+) -> DataFrame:
     """Train the item model on decayed user-item ratings and save its factors;
     returns the saved factors read back."""
     out_dir = out_dir or job_dir(spark, "item_model_job", tables_dir)
-    model = _train(ratings.user_item_ratings(_log(spark, tables_dir)), "item_id")
+    model = _train(ratings.user_item_ratings(_log(spark, tables_dir), tiers), "item_id")
     saved = models.load_model(spark, _save(model, out_dir, "item_model"))
     return als.factor_rows(saved, "item")
 
@@ -147,18 +154,18 @@ def rank_user_categories(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(path)
 
 
-def top_k_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's 100 best-scored touched categories."""
+def top_k_categories(spark: SparkSession, tables_dir: str, k: int = defaults.TOP_K) -> DataFrame:
+    """Each user's ``k`` best-scored touched categories."""
     t = Tables(spark, tables_dir)
     scores = scoring.score_pairs(events.observed_pairs(t.log(), "category_id"), t.category_model(), "category_id")
-    return scoring.top_k_categories(scores, defaults.TOP_K)
+    return scoring.top_k_categories(scores, k)
 
 
-def expand_to_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user paired with every catalog item of the user's top categories."""
+def expand_to_items(spark: SparkSession, tables_dir: str, k: int = defaults.TOP_K) -> DataFrame:
+    """Each user paired with every catalog item of the user's ``k`` top categories."""
     t = Tables(spark, tables_dir)
     scores = scoring.score_pairs(events.observed_pairs(t.log(), "category_id"), t.category_model(), "category_id")
-    return scoring.expand_to_items(scoring.top_k_categories(scores, defaults.TOP_K), t.catalog())
+    return scoring.expand_to_items(scoring.top_k_categories(scores, k), t.catalog())
 
 
 def _item_scores(t: Tables) -> DataFrame:
@@ -170,10 +177,10 @@ def user_mean_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.user_mean_score(_item_scores(Tables(spark, tables_dir)))
 
 
-def above_user_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Touched items scoring strictly above 1.2 times the user's mean score."""
+def above_user_mean(spark: SparkSession, tables_dir: str, lift: float = defaults.LIFT) -> DataFrame:
+    """Touched items scoring strictly above ``lift`` times the user's mean score."""
     scores = checkpointed(_item_scores(Tables(spark, tables_dir)))
-    return scoring.above_user_mean(scores, scoring.user_mean_score(scores), defaults.LIFT)
+    return scoring.above_user_mean(scores, scoring.user_mean_score(scores), lift)
 
 
 def category_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,23 +192,31 @@ def category_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.category_shortlist(log.select("user_id"), t.catalog().select("category_id"), model, means)
 
 
-def _recommend(t: Tables, category_model, item_model) -> DataFrame:
-    return scoring.recommend_items(t.log(), t.catalog(), category_model, item_model, defaults.TOP_K, defaults.LIFT)
+def _recommend(t: Tables, k: int = defaults.TOP_K, lift: float = defaults.LIFT) -> DataFrame:
+    return scoring.recommend_items(t.log(), t.catalog(), t.category_model(), t.item_model(), k, lift)
 
 
-def recommend_items(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Two-stage recommendation with the saved models; written as a multi-part table."""
+def recommend_items(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    k: int = defaults.TOP_K,
+    lift: float = defaults.LIFT,
+) -> DataFrame:
+    """Two-stage recommendation with the saved models, from each user's ``k`` best categories and
+    above ``lift`` times the user's mean score; written as a multi-part table."""
     out_dir = out_dir or job_dir(spark, "recommend_items", tables_dir)
     t = Tables(spark, tables_dir)
-    path = versioned.commit(_recommend(t, t.category_model(), t.item_model()), out_dir)
+    path = versioned.commit(_recommend(t, k, lift), out_dir)
     return spark.read.parquet(path)
 
 
-def recommendation_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recommendation_precision_recall(
+    spark: SparkSession, tables_dir: str, day: dt.date = defaults.HOLDOUT_DAY
+) -> DataFrame:
     """Precision and recall of the model recommendations against the holdout."""
     t = Tables(spark, tables_dir)
-    recs = _recommend(t, t.category_model(), t.item_model())
-    return evaluation.precision_recall(recs, evaluation.holdout_purchases(t.log()))
+    return evaluation.precision_recall(_recommend(t), evaluation.holdout_purchases(t.log(), day))
 
 
 def recommend_excluding_bought(
@@ -292,14 +307,16 @@ def import_saved_models(spark: SparkSession, paths: dict[str, str]) -> DataFrame
     return reduce(DataFrame.unionByName, found)
 
 
-def combined_submission(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Union of the cart-rule windows and the model recommendations, flagged by
+def combined_submission(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, end: dt.datetime = defaults.LIVE_END
+) -> DataFrame:
+    """Union of the cart-rule windows up to ``end`` and the model recommendations, flagged by
     source, written as one table."""
     out_dir = out_dir or job_dir(spark, "combined_submission", tables_dir)
     t = Tables(spark, tables_dir)
     log, catalog = t.log(), t.catalog()
-    rule = cart.union_candidates(log, catalog, events.window_starts(log)).withColumn("from_cart_rule", F.lit(True))
-    recs = _recommend(t, t.category_model(), t.item_model()).withColumn("from_recommender", F.lit(True))
+    rule = cart.union_candidates(log, catalog, events.window_starts(log), end).withColumn("from_cart_rule", F.lit(True))
+    recs = _recommend(t).withColumn("from_recommender", F.lit(True))
     merged = rule.join(recs, PAIR, "full_outer").select(
         *PAIR,
         F.coalesce("from_cart_rule", F.lit(False)).alias("from_cart_rule"),
