@@ -115,5 +115,5 @@ def documents_without_site_lines(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How predictable every document is from the word pairs of all others."""
+    """How predictable every document is from the runs of up to three words of all others."""
     return ngrams.language_scores(_table(spark, tables_dir, "documents"))

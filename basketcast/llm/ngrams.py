@@ -2,7 +2,9 @@
 
 The count table is partitioned by the n-grams' hashes. Documents are taken in blocks;
 a block sends each of its distinct n-grams once to the partition that counts them and
-gets the corpus counts back in the same order. An n-gram counts only as far as it
+gets the counts of the other blocks back in the same order. Both travel packed: sorted
+hashes as differences, and most n-grams of several words occur in one block only, which
+leaves almost nothing to send back. An n-gram counts only as far as it
 occurs outside the document it scores: if it occurs nowhere else, the model backs off
 to the next shorter one at a fixed factor.
 """
@@ -42,6 +44,18 @@ def _grams(column: pa.Array, order: int):
     return np.array(grams), first
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Integers as compressed bytes, those of equal weight side by side."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = pa.decompress(data[8:], decompressed_size=8 * n, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, n).T).view("<u8").reshape(n)
+
+
 def _distinct(grams: np.ndarray, buckets: int):
     """Distinct n-grams in ascending order, how often each occurs, and where each bucket starts."""
     found, counts = np.unique(grams[grams != 0], return_counts=True)
@@ -68,8 +82,10 @@ def _request(order: int, buckets: int):
         for parts in blocks(batches):
             text = pa.concat_arrays([p.column(2).cast(pa.large_string()) for p in parts])
             found, counts, edges = _distinct(_grams(text, order)[0], buckets)
-            counts = counts.astype("<u4")
-            rows = [(found[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(edges[:-1], edges[1:])]
+            steps = np.diff(found, prepend=np.uint64(0))
+            starts = edges[:-1][edges[:-1] < edges[1:]]
+            steps[starts] = found[starts]  # each bucket is read by itself
+            rows = [(_packed(steps[a:b]), _packed(counts[a:b])) for a, b in zip(edges[:-1], edges[1:])]
             block = pa.array(np.full(buckets, parts[0].column(0)[0].as_py(), np.int64))
             columns = [pa.array(c, pa.binary()) for c in zip(*rows)]
             yield pa.record_batch([block, pa.array(np.arange(buckets, dtype=np.int32)), *columns], ["block", "bucket", "grams", "counts"])
@@ -78,14 +94,14 @@ def _request(order: int, buckets: int):
 
 
 def _count(table: pa.Table) -> pa.Table:
-    """Corpus counts for every block's n-grams of one bucket."""
-    grams = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, "<u4") for x in table["counts"].to_pylist()])
-    known, where = np.unique(np.concatenate(grams), return_inverse=True)
-    total = np.bincount(where, counts, len(known)).astype("<u8")[where]
+    """How often every block's n-grams of one bucket occur in the other blocks."""
+    grams = [np.cumsum(_unpacked(x.as_py()), dtype=np.uint64) for x in table["grams"]]
+    counts = np.concatenate([_unpacked(x.as_py()) for x in table["counts"]])
     ends = np.cumsum([len(g) for g in grams])
-    replies = [total[e - len(g) : e].tobytes() for g, e in zip(grams, ends)]
-    return pa.table({"block": table["block"], "bucket": table["bucket"], "totals": pa.array(replies, pa.binary())})
+    known, where = np.unique(np.concatenate(grams), return_inverse=True)
+    elsewhere = np.bincount(where, counts, len(known)).astype(np.uint64)[where] - counts
+    replies = [_packed(elsewhere[e - len(g) : e]) for g, e in zip(grams, ends)]
+    return pa.table({"block": table["block"], "bucket": table["bucket"], "elsewhere": pa.array(replies, pa.binary())})
 
 
 def _score(order: int, buckets: int, n_words: int):
@@ -93,17 +109,24 @@ def _score(order: int, buckets: int, n_words: int):
         texts, replies = texts.sort_by("row"), replies.sort_by("bucket")
         text = pa.concat_arrays([c.cast(pa.large_string()) for c in texts["text"].chunks])
         grams, first = _grams(text, order)
-        found, _, _ = _distinct(grams, buckets)
-        totals = np.frombuffer(b"".join(replies["totals"].to_pylist()), "<u8").astype(np.int64)
-        if len(totals) != len(found):
+        found, counts, _ = _distinct(grams, buckets)
+        elsewhere = np.concatenate([np.zeros(0, np.uint64), *(_unpacked(x.as_py()) for x in replies["elsewhere"])]).astype(np.int64)
+        if len(elsewhere) != len(found):
             raise RuntimeError("the documents changed while they were being scored")
         doc = np.repeat(np.arange(len(text)), np.diff(first))
         # Occurrences outside the document itself.
         outside = []
         for row in grams:
-            _, where, own = np.unique(textbytes.mix(row + textbytes.mix(doc.astype(np.uint64))), return_inverse=True, return_counts=True)
-            there = totals[np.minimum(np.searchsorted(found, row), len(found) - 1)] if len(found) else row.astype(np.int64)
-            outside.append(np.where(row != 0, there - own[where], 0))
+            there = np.zeros(len(row), np.int64)
+            used = np.flatnonzero(row)
+            at = np.searchsorted(found, row[used])
+            there[used] = elsewhere[at]
+            several = counts[at] > 1  # one that the block has once is the document's own
+            used, at = used[several], at[several]
+            in_doc = textbytes.mix(row[used] + textbytes.mix(doc[used].astype(np.uint64)))
+            _, where, own = np.unique(in_doc, return_inverse=True, return_counts=True)
+            there[used] += counts[at] - own[where]
+            outside.append(there)
         # From single words up: the longest n-gram that occurs elsewhere decides.
         result = np.log((outside[0] + 1) / (n_words + 1))
         for n in range(1, order):
@@ -119,7 +142,7 @@ def _score(order: int, buckets: int, n_words: int):
     return score
 
 
-def language_scores(docs: DataFrame, order: int = 2) -> DataFrame:
+def language_scores(docs: DataFrame, order: int = 3) -> DataFrame:
     """Score each text of ``docs`` (``doc_id``, ``text``) by the n-grams of all the others.
 
     Returns ``doc_id``, ``n_words``, ``log_score`` (the sum of the words' natural log scores) and
@@ -135,7 +158,7 @@ def language_scores(docs: DataFrame, order: int = 2) -> DataFrame:
     asked = numbered.select(block, "row", "text").mapInArrow(
         _request(order, buckets), "block long, bucket int, grams binary, counts binary"
     )
-    replies = asked.groupBy("bucket").applyInArrow(_count, "block long, bucket int, totals binary")
+    replies = asked.groupBy("bucket").applyInArrow(_count, "block long, bucket int, elsewhere binary")
     n_words = docs.select(F.sum(F.length("text") - F.length(F.translate("text", " \n", ""))+ 1)).first()[0] or 0
     scored = numbered.select(block, "row", "doc_id", "text").groupBy("block").cogroup(replies.groupBy("block"))
     return scored.applyInArrow(

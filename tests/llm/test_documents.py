@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from basketcast.llm import boilerplate, decontaminate, licenses, near_dedup, ngrams, packing, quality, repeats, tokenfiles
+from basketcast.llm import boilerplate, decontaminate, jobs, licenses, near_dedup, ngrams, packing, quality, repeats, tokenfiles
 from basketcast.llm.encoder import Encoder
 
 LETTERS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -192,6 +192,18 @@ def test_language_scores_prefer_known_word_pairs(spark, texts):
     assert Counter((r.doc_id, r.n_words) for r in scores) == Counter((r.doc_id, len(words(r.text))) for r in texts.collect())
 
 
+def test_language_scores_tell_fluent_text_from_known_pairs(spark, scratch):
+    # Texts made up for this test: every pair of neighbouring words in 3 is as common as those in 1.
+    rows = [(1, "a b c"), (2, "a b c"), (3, "a b d"), (4, "e b d"), (5, "e b d"), (6, "e b c")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r.mean_log_score for r in jobs.language_model_scores(spark, scratch).collect()}
+    assert found[1] == found[2] == found[4] == found[5] > found[3] == found[6]
+    # By hand, for 1: a is in 2 of 18 + 1 counts outside it with one added, "a b" follows both, "a b c" one of them.
+    assert found[1] == pytest.approx(np.log([3 / 19, 1, 1 / 2]).mean())
+    # For 3, "a b d" is nowhere else: "b d" follows 2 of 5 at the cost of one step back.
+    assert found[3] == pytest.approx(np.log([3 / 19, 1, 0.4 * 2 / 5]).mean())
+
+
 def test_quality_on_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").where("quality IS NOT NULL")
