@@ -62,7 +62,7 @@ def _drop(batches):
         yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), pa.array(dropped, pa.int64())], ["page", "text", "dropped"])
 
 
-def drop_site_lines(docs: DataFrame, site: str = "source", max_ratio: float = 0.1, min_pages: int = 10) -> DataFrame:
+def drop_site_lines(docs: DataFrame, site: str = "source", max_ratio: float = 0.05, min_pages: int = 10) -> DataFrame:
     """``docs`` without the lines that more than ``max_ratio`` of their site's pages contain.
 
     ``docs`` has ``text`` and the column named by ``site``; all its columns are returned, and

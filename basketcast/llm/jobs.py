@@ -110,8 +110,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_site_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that its source repeats on over a tenth of its documents."""
-    return boilerplate.drop_site_lines(_table(spark, tables_dir, "documents"), site="source", max_ratio=0.1)
+    """Every document without the lines that its source repeats on over a twentieth of its documents."""
+    return boilerplate.drop_site_lines(_table(spark, tables_dir, "documents"), site="source", max_ratio=0.05)
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,9 +31,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without the lines their source repeats on over a tenth of them."""
+    """All documents, without the lines their source repeats on over a twentieth of them."""
     other = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("other")
-    cleaned = drop_site_lines(docs.select(other, "text", "source"), site="source", max_ratio=0.1)
+    cleaned = drop_site_lines(docs.select(other, "text", "source"), site="source", max_ratio=0.05)
     n_chars = F.when(F.col("dropped_lines") > 0, F.length("text")).otherwise(F.col("other.n_chars")).cast("long")
     new = {"text": F.col("text"), "n_chars": n_chars}
     return cleaned.select(*[new.get(c, F.col("other")[c]).alias(c) for c in docs.columns])

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from basketcast.llm import boilerplate, decontaminate, jobs, licenses, near_dedup, ngrams, packing, quality, repeats, tokenfiles
 from basketcast.llm.encoder import Encoder
 
@@ -182,6 +183,20 @@ def test_site_lines(texts, spark):
     assert boilerplate.drop_site_lines(texts).count() == texts.count()
 
 
+def test_lines_on_a_twelfth_of_a_site_go(spark, scratch):
+    # Pages made up for this test: a notice on 8 % of them, an ordinary sentence on 4 %.
+    pages = [(i, f"page {i}" + "\nAll rights reserved." * (i % 25 < 2) + "\nYes." * (i % 25 == 5), "a", 0, "en") for i in range(500)]
+    docs = spark.createDataFrame(pages, "doc_id long, text string, source string, n_chars long, lang string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    expected = {i: f"page {i}" + "\nYes." * (i % 25 == 5) for i in range(500)}
+    for cleaned in (
+        boilerplate.drop_site_lines(docs),
+        jobs.documents_without_site_lines(spark, scratch),
+        corpus_pipeline.drop_boilerplate(spark, docs, scratch),
+    ):
+        assert {r.doc_id: r.text for r in cleaned.collect()} == expected
+
+
 def test_language_scores_prefer_known_word_pairs(spark, texts):
     rows = [(1, "red fox runs"), (2, "red fox sleeps"), (3, "fox red unseen"), (4, ""), (5, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
