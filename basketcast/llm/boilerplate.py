@@ -62,12 +62,12 @@ def _drop(batches):
         yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), pa.array(dropped, pa.int64())], ["page", "text", "dropped"])
 
 
-def drop_site_lines(docs: DataFrame, site: str = "source", max_ratio: float = 0.05, min_pages: int = 10) -> DataFrame:
+def drop_site_lines(docs: DataFrame, site: str = "source", max_ratio: float = 0.05, min_pages: int = 3) -> DataFrame:
     """``docs`` without the lines that more than ``max_ratio`` of their site's pages contain.
 
     ``docs`` has ``text`` and the column named by ``site``; all its columns are returned, and
-    ``dropped_lines`` is added (or replaced). A line must stand on ``min_pages`` pages at least, or
-    every line of a tiny site would go. A page on which every line is frequent is a copy of another
+    ``dropped_lines`` is added (or replaced). The ratio decides at every size of a site; a line on
+    fewer than ``min_pages`` pages may be there by chance and stays. A page on which every line is frequent is a copy of another
     page, not boilerplate: it stays whole. Pages without a site count as one site; a null text has no lines.
     """
     site_of = F.col(site).cast("string").alias("site")

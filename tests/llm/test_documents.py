@@ -197,6 +197,14 @@ def test_lines_on_a_twelfth_of_a_site_go(spark, scratch):
         assert {r.doc_id: r.text for r in cleaned.collect()} == expected
 
 
+def test_lines_of_small_sites_go(spark):
+    # Pages made up for this test: sites of 2 to 60 pages, with a notice on all pages or on every tenth.
+    pages = [(n * 100 + i, f"page {i}" + "\nnotice" * (n < 60 or i % 10 == 0), f"site{n}") for n in (2, 3, 9, 60) for i in range(n)]
+    docs = spark.createDataFrame(pages, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in boilerplate.drop_site_lines(docs).collect()}
+    assert found == {i: text if site == "site2" else text.removesuffix("\nnotice") for i, text, site in pages}
+
+
 def test_language_scores_prefer_known_word_pairs(spark, texts):
     rows = [(1, "red fox runs"), (2, "red fox sleeps"), (3, "fox red unseen"), (4, ""), (5, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
