@@ -3,6 +3,10 @@
 A line's frequency is relative to its site: the pages that contain it divided by all
 pages of the site. Navigation, notices and slogans stand out on small sites as well as
 on large ones, whereas a line common to many sites but rare on each stays.
+
+Near copies of one page share their lines too. Pages that consist almost wholly of
+frequent lines are therefore counted as one page when the frequent lines are counted
+again: a menu also stands on pages with a text of their own, a copied text does not.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ from basketcast.llm import textbytes
 from basketcast.llm.storage import written
 
 _SCHEMA = "site string, line long, pages long"
+#: A page is taken for a copy if frequent lines are at least this share of its lines and of its bytes.
+COPY_SHARE = 0.75
 
 
 def _line_hashes(data: np.ndarray, offsets: np.ndarray):
@@ -39,6 +45,29 @@ def _count(batches):
             yield pa.record_batch(columns, ["site", "line", "pages"])
 
 
+def _count_again(batches):
+    """Pages per site and frequent line of each batch, without copies; ``copied`` tells whether a copy has the line."""
+    for batch in batches:
+        found = []
+        for row, data, offsets in textbytes.blocks(batch.column(1)):
+            starts, ends, first, lines = _line_hashes(data, offsets)
+            for i in range(len(offsets) - 1):
+                own = slice(first[i], first[i + 1])
+                frequent = np.isin(lines[own], batch.column(2)[row + i].values.to_numpy())
+                if frequent.any():
+                    size = (ends - starts)[own]
+                    copy = frequent.mean() >= COPY_SHARE and size[frequent].sum() >= COPY_SHARE * size.sum()
+                    site = batch.column(0)[row + i].as_py()
+                    found += [(site, line, not copy, copy) for line in np.unique(lines[own][frequent])]
+        seen = pd.DataFrame(found, columns=["site", "line", "pages", "copied"])
+        counted = seen.groupby(["site", "line"], dropna=False, sort=False).agg({"pages": "sum", "copied": "max"}).reset_index()
+        columns = [
+            pa.array(counted["site"], pa.string(), from_pandas=True),
+            *(pa.array(counted[c].astype("int64")) for c in ("line", "pages", "copied")),
+        ]
+        yield pa.record_batch(columns, ["site", "line", "pages", "copied"])
+
+
 def _drop(batches):
     for batch in batches:
         texts, dropped = [], []
@@ -62,22 +91,31 @@ def _drop(batches):
         yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), pa.array(dropped, pa.int64())], ["page", "text", "dropped"])
 
 
+def _lines_of_sites(frequent: DataFrame) -> DataFrame:
+    """One row for each site, with at most (lines of an average page / max_ratio) lines."""
+    return written(frequent.groupBy(F.col("site").alias("of")).agg(F.collect_list("line").alias("lines")))
+
+
 def drop_site_lines(docs: DataFrame, site: str = "source", max_ratio: float = 0.05, min_pages: int = 3) -> DataFrame:
     """``docs`` without the lines that more than ``max_ratio`` of their site's pages contain.
 
     ``docs`` has ``text`` and the column named by ``site``; all its columns are returned, and
     ``dropped_lines`` is added (or replaced). The ratio decides at every size of a site; a line on
     fewer than ``min_pages`` pages may be there by chance and stays. A page on which every line is frequent is a copy of another
-    page, not boilerplate: it stays whole. Pages without a site count as one site; a null text has no lines.
+    page, not boilerplate: it stays whole. All near copies on a site count as one page that contains a line. Pages without a site count as one site; a null text has no lines.
     """
     site_of = F.col(site).cast("string").alias("site")
     counts = docs.select(site_of, "text").mapInArrow(_count, _SCHEMA).groupBy("site", "line").agg(F.sum("pages").alias("pages"))
     counts = written(counts.where((F.col("pages") >= min_pages) | (F.col("line") == 0)))
     totals = counts.where("line = 0").select(F.col("site").alias("of"), F.col("pages").alias("total"))
     frequent = counts.where("line != 0").join(totals, F.col("site").eqNullSafe(F.col("of")))
-    frequent = frequent.where(F.col("pages") > F.col("total") * max_ratio)
-    # At most (lines of an average page / max_ratio) lines for each site.
-    frequent = written(frequent.groupBy(F.col("site").alias("of")).agg(F.collect_list("line").alias("lines")))
+    frequent = written(frequent.where(F.col("pages") > F.col("total") * max_ratio).select("site", "line", "total"))
+    lines = _lines_of_sites(frequent)
+    again = docs.select(site_of, "text").join(lines, F.col("site").eqNullSafe(F.col("of"))).select("site", "text", "lines")
+    again = again.mapInArrow(_count_again, _SCHEMA + ", copied long").groupBy(F.col("site").alias("of"), F.col("line").alias("again"))
+    again = again.agg((F.sum("pages") + F.max("copied")).alias("pages"))
+    frequent = frequent.join(again, F.col("site").eqNullSafe(F.col("of")) & (F.col("line") == F.col("again")))
+    frequent = _lines_of_sites(frequent.where((F.col("pages") >= min_pages) & (F.col("pages") > F.col("total") * max_ratio)))
     pages = docs.select(F.struct("*").alias("page"), "text", site_of)
     pages = pages.join(frequent, F.col("site").eqNullSafe(F.col("of")), "left").select("page", "text", "lines")
     schema = pages.select("page", "text", F.lit(0).cast("long").alias("dropped")).schema

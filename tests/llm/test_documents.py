@@ -205,6 +205,18 @@ def test_lines_of_small_sites_go(spark):
     assert found == {i: text if site == "site2" else text.removesuffix("\nnotice") for i, text, site in pages}
 
 
+def test_near_copies_keep_their_text(spark):
+    # Pages made up for this test: 1,000 copies of a text with one line changed in each, and 200 other pages.
+    copies = [[f"line {k} of the copied text" if k != i % 12 else f"change {i} in the copied text" for k in range(12)] for i in range(1000)]
+    others = [[f"line {k} of the text on page {i}" for k in range(5)] for i in range(200)]
+    for site, texts in (("copies", copies), ("both", copies + others)):
+        rows = [(i, "\n".join(["Menu", *text]), site) for i, text in enumerate(texts)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        found = {r.doc_id: r.text.removeprefix("Menu\n") for r in boilerplate.drop_site_lines(docs).collect()}
+        assert found == {i: "\n".join(text) for i, text in enumerate(texts)}
+    assert boilerplate.drop_site_lines(docs).where("dropped_lines = 1 AND text NOT LIKE 'Menu%'").count() == 1200
+
+
 def test_language_scores_prefer_known_word_pairs(spark, texts):
     rows = [(1, "red fox runs"), (2, "red fox sleeps"), (3, "fox red unseen"), (4, ""), (5, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
