@@ -16,12 +16,16 @@ from basketcast.llm import (
     boilerplate,
     decontaminate,
     licenses,
+    manifest,
     near_dedup,
+    negatives,
     ngrams,
     packing,
     quality,
     repeats,
+    search,
     tokenfiles,
+    topk,
     vectors,
 )
 from basketcast.llm.encoder import Encoder
@@ -117,3 +121,20 @@ def documents_without_site_lines(spark: SparkSession, tables_dir: str) -> DataFr
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How predictable every document is from the runs of up to three words of all others."""
     return ngrams.language_scores(_table(spark, tables_dir, "documents"))
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """For every hundredth vector, rows of other labels that score almost as high as its closest own ones."""
+    return negatives.hard_negatives(vectors, search.divisible(100))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth one."""
+    return topk.top_k(_table(spark, tables_dir, "embeddings"), search.divisible(50))
+
+
+def changed_rows(rows: DataFrame, present: DataFrame, columns: list[str]) -> DataFrame:
+    """Write the manifest of ``rows`` and check ``present``, a later copy of them, against it."""
+    path = _new_folder(rows.sparkSession, "manifest")
+    manifest.write_manifest(rows, path, columns)
+    return manifest.verify_manifest(present, path, columns)
