@@ -97,17 +97,25 @@ def write_manifest(rows: DataFrame, path: str, columns: list[str], row_id: str =
     inner.write.parquet(f"{path}/nodes")
 
 
+def _beside(children: str, slot: str) -> tuple[str, str]:
+    """SQL for the hashes before and after the child at ``slot``."""
+    return f"left({children}, {HASH} * {slot})", f"substr({children}, {HASH} * {slot} + {HASH + 1})"
+
+
+# Leaves of one parent share their way up, so they climb as one row: a hash for each of them, and once
+# the hashes beside their common way.
+_OWN, _WAY = _beside("n.children", "s"), _beside("n.children", "c.slot")
 CLIMB = f"""
-WITH RECURSIVE climb (source, id, leaf, subroot, parent, slot, stored, folded, proof) AS (
-    SELECT source, id, hash, subroot, parent, slot, hash, current, '' FROM {{leaves}}
+WITH RECURSIVE climb (run, children, parent, slot, root, folded, above) AS (
+    SELECT r.run, coalesce(n.children, ''), n.parent, n.slot, coalesce(n.hash, r.only), if(n.name IS NULL, r.present,
+        transform_values(r.present, (s, h) -> sha2(concat({_OWN[0]}, h, {_OWN[1]}), 256))), ''
+    FROM {{runs}} r LEFT JOIN {{nodes}} n ON r.run = n.name
     UNION ALL
-    SELECT c.source, c.id, c.leaf, c.subroot, n.parent, n.slot, n.hash,
-        sha2(concat(left(n.children, {HASH} * c.slot), c.folded, substr(n.children, {HASH} * c.slot + {HASH + 1})), 256),
-        concat(c.proof, left(n.children, {HASH} * c.slot), substr(n.children, {HASH} * c.slot + {HASH + 1}))
+    SELECT c.run, c.children, n.parent, n.slot, n.hash,
+        transform_values(c.folded, (s, h) -> sha2(concat({_WAY[0]}, h, {_WAY[1]}), 256)), concat(c.above, {_WAY[0]}, {_WAY[1]})
     FROM climb c JOIN {{nodes}} n ON c.parent = n.name
 )
-SELECT id, source, leaf, subroot, stored AS root, sha2(proof, 256) AS proof_sha256, folded AS folded_root, folded = stored AS verified
-FROM climb WHERE parent IS NULL
+SELECT run, children, root, folded, above FROM climb WHERE parent IS NULL
 """
 
 
@@ -126,15 +134,25 @@ def verify_manifest(rows: DataFrame, path: str, columns: list[str], row_id: str
     present = present.withColumn("copy", F.row_number().over(same)).toDF("its_source", "its_id", "current", "its_copy")
     stored = spark.read.parquet(f"{path}/leaves").withColumn("copy", F.row_number().over(same))
     found = F.col("source").eqNullSafe(F.col("its_source")) & F.col("id").eqNullSafe(F.col("its_id")) & (F.col("copy") == F.col("its_copy"))
-    return _climbed(written(stored.join(present, found)), spark.read.parquet(f"{path}/nodes"))
+    leaves = written(stored.join(present, found).select("source", "id", "hash", "parent", "slot", "subroot", "current"))
+    current = F.map_from_entries(F.collect_list(F.struct("slot", "current"))).alias("present")
+    runs = leaves.groupBy(F.col("parent").alias("run")).agg(current, F.first("hash").alias("only"))
+    climbed = _climb(runs, spark.read.parquet(f"{path}/nodes"))
+    before, after = _beside("children", "slot")
+    folded = F.col("folded")[F.col("slot")]
+    return leaves.join(climbed, F.col("parent").eqNullSafe(F.col("run"))).select(
+        "id", "source", F.col("hash").alias("leaf"), "subroot", "root",
+        F.sha2(F.concat(F.expr(before), F.expr(after), "above"), 256).alias("proof_sha256"),
+        folded.alias("folded_root"), (folded == F.col("root")).alias("verified"),
+    )
 
 
-def _climbed(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
-    spark: SparkSession = leaves.sparkSession
+def _climb(runs: DataFrame, nodes: DataFrame) -> DataFrame:
+    spark: SparkSession = runs.sparkSession
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit)
-    spark.conf.set(limit, -1)  # a row for each leaf and level
+    spark.conf.set(limit, -1)  # a row for each run and level
     try:
-        return written(spark.sql(CLIMB, leaves=leaves, nodes=nodes))
+        return written(spark.sql(CLIMB, runs=runs, nodes=nodes))
     finally:
         spark.conf.set(limit, before)
