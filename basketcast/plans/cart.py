@@ -57,11 +57,9 @@ def cart_rule_prediction(
     log, catalog = t.log(), t.catalog()
     starts = events.window_starts(log)
     by_window = cart.cart_candidates_by_window(log, catalog, starts, end).orderBy("window_start", "user_id", "item_id")
-    windows_path = versioned.commit(by_window, f"{out_dir}/windows", partition_by=["window_start"])
+    windows = versioned.kept(by_window, f"{out_dir}/windows", partition_by=["window_start"])
     # The union reads the written windows back: far fewer rows than the log.
-    union_pairs = spark.read.parquet(windows_path).select("user_id", "item_id").distinct()
-    union_path = versioned.commit(union_pairs, f"{out_dir}/union")
-    union = spark.read.parquet(union_path)
+    union = versioned.kept(windows.select("user_id", "item_id").distinct(), f"{out_dir}/union")
     versioned.commit(union.agg(F.count("*").alias("n_pairs")), f"{out_dir}/union_count")
     return union.select("user_id", "item_id")
 

@@ -146,8 +146,8 @@ def behavior_audience(spark: SparkSession, tables_dir: str, out_dir: str | None
     and kind (``behavior=B/kind=K``), and read back from the written table."""
     out_dir = out_dir or job_dir(spark, "behavior_audience", tables_dir)
     audience = feat.behavior_audience(_log(spark, tables_dir))
-    path = versioned.commit(audience, out_dir, partition_by=["behavior", "kind"])
-    return spark.read.parquet(path).select("behavior", "kind", "id", "audience_size")
+    written = versioned.kept(audience, out_dir, partition_by=["behavior", "kind"])
+    return written.select("behavior", "kind", "id", "audience_size")
 
 
 FEATURE_TABLES = ("pair", "pair_cross", "user", "item")

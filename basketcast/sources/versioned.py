@@ -57,6 +57,12 @@ def commit(df: DataFrame, table_dir: str, seq: int | None = None, partition_by:
     return commit_with(write, df.sparkSession, table_dir, seq)
 
 
+def kept(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> DataFrame:
+    """``commit`` ``df`` and read it back with its own schema, which a table without rows lacks on disk."""
+    path = commit(df, table_dir, partition_by=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def current(spark: SparkSession, table_dir: str) -> tuple[str, int] | None:
     """``(data path, seq)`` of the current version, or None before the first commit."""
     try:
