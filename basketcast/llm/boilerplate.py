@@ -4,9 +4,9 @@ A line's frequency is relative to its site: the pages that contain it divided by
 pages of the site. Navigation, notices and slogans stand out on small sites as well as
 on large ones, whereas a line common to many sites but rare on each stays.
 
-Near copies of one page share their lines too. Pages that consist almost wholly of
-frequent lines are therefore counted as one page when the frequent lines are counted
-again: a menu also stands on pages with a text of their own, a copied text does not.
+Near copies of one page share their lines too. Where a corpus may hold many copies of a
+text, ``keep_first`` leaves every line on the first page that has it, so that one copy
+stays whole, and leaves copies without a line of their own as they are.
 """
 
 from __future__ import annotations
@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 from basketcast.llm import textbytes
 from basketcast.llm.storage import written
 
-_SCHEMA = "site string, line long, pages long"
-#: A page is taken for a copy if frequent lines are at least this share of its lines and of its bytes.
-COPY_SHARE = 0.75
+_SCHEMA = "site string, line long, pages long, first long"
 
 
 def _line_hashes(data: np.ndarray, offsets: np.ndarray):
@@ -31,7 +29,7 @@ def _line_hashes(data: np.ndarray, offsets: np.ndarray):
 
 
 def _count(batches):
-    """Pages per site and line of each block; line 0 counts the site's pages."""
+    """Pages per site and line of each block and the least page number; line 0 counts the site's pages."""
     for batch in batches:
         for row, data, offsets in textbytes.blocks(batch.column(1)):
             _, _, first, lines = _line_hashes(data, offsets)
@@ -40,85 +38,67 @@ def _count(batches):
             seen = pd.DataFrame({"page": page, "line": lines}).drop_duplicates()
             seen = pd.concat([seen, pd.DataFrame({"page": np.arange(len(site)), "line": 0})])
             seen["site"] = site.to_numpy(object)[seen["page"]]
-            counted = seen.groupby(["site", "line"], dropna=False, sort=False).size().reset_index(name="pages")
-            columns = [pa.array(counted["site"], pa.string(), from_pandas=True), pa.array(counted["line"]), pa.array(counted["pages"])]
-            yield pa.record_batch(columns, ["site", "line", "pages"])
-
-
-def _count_again(batches):
-    """Pages per site and frequent line of each batch, without copies; ``copied`` tells whether a copy has the line."""
-    for batch in batches:
-        found = []
-        for row, data, offsets in textbytes.blocks(batch.column(1)):
-            starts, ends, first, lines = _line_hashes(data, offsets)
-            for i in range(len(offsets) - 1):
-                own = slice(first[i], first[i + 1])
-                frequent = np.isin(lines[own], batch.column(2)[row + i].values.to_numpy())
-                if frequent.any():
-                    size = (ends - starts)[own]
-                    copy = frequent.mean() >= COPY_SHARE and size[frequent].sum() >= COPY_SHARE * size.sum()
-                    site = batch.column(0)[row + i].as_py()
-                    found += [(site, line, not copy, copy) for line in np.unique(lines[own][frequent])]
-        seen = pd.DataFrame(found, columns=["site", "line", "pages", "copied"])
-        counted = seen.groupby(["site", "line"], dropna=False, sort=False).agg({"pages": "sum", "copied": "max"}).reset_index()
-        columns = [
-            pa.array(counted["site"], pa.string(), from_pandas=True),
-            *(pa.array(counted[c].astype("int64")) for c in ("line", "pages", "copied")),
-        ]
-        yield pa.record_batch(columns, ["site", "line", "pages", "copied"])
-
-
-def _drop(batches):
-    for batch in batches:
-        texts, dropped = [], []
-        for row, data, offsets in textbytes.blocks(batch.column(1)):
-            starts, ends, first, lines = _line_hashes(data, offsets)
-            for i in range(len(offsets) - 1):
-                bad = batch.column(2)[row + i]
-                own = slice(first[i], first[i + 1])
-                drop = np.isin(lines[own], bad.values.to_numpy()) if bad.is_valid else np.zeros(0, bool)
-                if drop.any() and not drop.all():
-                    text = data[offsets[i] : offsets[i + 1]]
-                    keep = np.ones(len(text) + 1, bool)
-                    for a, b in zip(starts[own][drop] - offsets[i], ends[own][drop] - offsets[i]):
-                        keep[a : b + 1] = False  # with its line feed
-                    left = text[keep[:-1]].tobytes().decode()
-                    texts.append(left if keep[-1] else left.removesuffix("\n"))
+            seen["first"] = batch.column(2).to_numpy()[row + seen["page"]]
+            found = seen.groupby(["site", "line"], dropna=False, sort=False)["first"].agg(["size", "min"]).reset_index()
+            columns = [pa.array(found["site"], pa.string(), from_pandas=True), *(pa.array(found[c]) for c in ("line", "size", "min"))]
+            yield pa.record_batch(columns, ["site", "line", "pages", "first"])
+
+
+def _drop(keep_copies: bool):
+    def drop_lines(batches):
+        for batch in batches:
+            texts, dropped = [], []
+            for row, data, offsets in textbytes.blocks(batch.column(1)):
+                starts, ends, first, lines = _line_hashes(data, offsets)
+                for i in range(len(offsets) - 1):
+                    bad, own = batch.column(2)[row + i], slice(first[i], first[i + 1])
+                    drop = np.zeros(0, bool)
+                    if bad.is_valid:
+                        frequent = bad.values.field("line").to_numpy()
+                        elsewhere = bad.values.field("first").to_numpy() != batch.column(3)[row + i].as_py()
+                        drop = np.isin(lines[own], frequent[elsewhere])
+                        if keep_copies and np.isin(lines[own], frequent).all():
+                            drop[:] = False
+                    if drop.any():
+                        text = data[offsets[i] : offsets[i + 1]]
+                        keep = np.ones(len(text) + 1, bool)
+                        for a, b in zip(starts[own][drop] - offsets[i], ends[own][drop] - offsets[i]):
+                            keep[a : b + 1] = False  # with its line feed
+                        left = text[keep[:-1]].tobytes().decode()
+                        texts.append(left if keep[-1] else left.removesuffix("\n"))
+                    else:
+                        texts.append(batch.column(1)[row + i].as_py())
                     dropped.append(int(drop.sum()))
-                else:
-                    texts.append(batch.column(1)[row + i].as_py())
-                    dropped.append(0)
-        yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), pa.array(dropped, pa.int64())], ["page", "text", "dropped"])
-
+            yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), pa.array(dropped, pa.int64())], ["page", "text", "dropped"])
 
-def _lines_of_sites(frequent: DataFrame) -> DataFrame:
-    """One row for each site, with at most (lines of an average page / max_ratio) lines."""
-    return written(frequent.groupBy(F.col("site").alias("of")).agg(F.collect_list("line").alias("lines")))
+    return drop_lines
 
 
-def drop_site_lines(docs: DataFrame, site: str = "source", max_ratio: float = 0.05, min_pages: int = 3) -> DataFrame:
+def drop_site_lines(
+    docs: DataFrame, site: str = "source", max_ratio: float = 0.05, min_pages: int = 3, keep_first: str | None = None
+) -> DataFrame:
     """``docs`` without the lines that more than ``max_ratio`` of their site's pages contain.
 
     ``docs`` has ``text`` and the column named by ``site``; all its columns are returned, and
     ``dropped_lines`` is added (or replaced). The ratio decides at every size of a site; a line on
-    fewer than ``min_pages`` pages may be there by chance and stays. A page on which every line is frequent is a copy of another
-    page, not boilerplate: it stays whole. All near copies on a site count as one page that contains a line. Pages without a site count as one site; a null text has no lines.
+    fewer than ``min_pages`` pages may be there by chance and stays. With ``keep_first``, the name of
+    a column of whole numbers, every line stays on the site's page with the least number that has it;
+    pages without a number come last, and pages that share it all keep the line.
+    So do pages without a line of their own, which are copies that a later step can tell as such. Pages without a site count as one site; a null text has no lines.
     """
     site_of = F.col(site).cast("string").alias("site")
-    counts = docs.select(site_of, "text").mapInArrow(_count, _SCHEMA).groupBy("site", "line").agg(F.sum("pages").alias("pages"))
+    number = (F.coalesce(F.col(keep_first).cast("long"), F.lit(2**63 - 1)) if keep_first else F.lit(0).cast("long")).alias("number")
+    counts = docs.select(site_of, "text", number).mapInArrow(_count, _SCHEMA).groupBy("site", "line")
+    counts = counts.agg(F.sum("pages").alias("pages"), F.min("first").alias("first"))
     counts = written(counts.where((F.col("pages") >= min_pages) | (F.col("line") == 0)))
     totals = counts.where("line = 0").select(F.col("site").alias("of"), F.col("pages").alias("total"))
-    frequent = counts.where("line != 0").join(totals, F.col("site").eqNullSafe(F.col("of")))
-    frequent = written(frequent.where(F.col("pages") > F.col("total") * max_ratio).select("site", "line", "total"))
-    lines = _lines_of_sites(frequent)
-    again = docs.select(site_of, "text").join(lines, F.col("site").eqNullSafe(F.col("of"))).select("site", "text", "lines")
-    again = again.mapInArrow(_count_again, _SCHEMA + ", copied long").groupBy(F.col("site").alias("of"), F.col("line").alias("again"))
-    again = again.agg((F.sum("pages") + F.max("copied")).alias("pages"))
-    frequent = frequent.join(again, F.col("site").eqNullSafe(F.col("of")) & (F.col("line") == F.col("again")))
-    frequent = _lines_of_sites(frequent.where((F.col("pages") >= min_pages) & (F.col("pages") > F.col("total") * max_ratio)))
-    pages = docs.select(F.struct("*").alias("page"), "text", site_of)
-    pages = pages.join(frequent, F.col("site").eqNullSafe(F.col("of")), "left").select("page", "text", "lines")
+    frequent = counts.where("line != 0").join(totals, F.col("site").eqNullSafe(F.col("of"))).where(F.col("pages") > F.col("total") * max_ratio)
+    # One row for each site, with at most (lines of an average page / max_ratio) lines.
+    first = F.col("first") if keep_first else F.lit(-1).cast("long").alias("first")
+    frequent = written(frequent.groupBy("of").agg(F.collect_list(F.struct("line", first)).alias("lines")))
+    pages = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("page"), "text", site_of, number)
+    pages = pages.join(frequent, F.col("site").eqNullSafe(F.col("of")), "left").select("page", "text", "lines", "number")
     schema = pages.select("page", "text", F.lit(0).cast("long").alias("dropped")).schema
-    cleaned = pages.mapInArrow(_drop, schema)
+    cleaned = pages.mapInArrow(_drop(keep_first is not None), schema)
     kept = [F.col("text") if c == "text" else F.col("page")[c].alias(c) for c in docs.columns if c != "dropped_lines"]
     return cleaned.select(*kept, F.col("dropped").alias("dropped_lines"))

@@ -37,7 +37,7 @@ def item_windows(items, size: int) -> dict[str, tuple[str | None, ...]]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """Add to ``docs`` (``doc_id``, ``text``) where windows of ``benchmark`` (``item_id``, ``text``) occur.
 
-    Returns ``doc_id`` (of any type), ``n_words``, ``n_hit`` (words inside any occurrence), ``item_ids``
+    Returns ``doc_id`` (of any type), ``text``, ``n_words``, ``n_hit`` (words inside any occurrence), ``item_ids``
     (distinct, sorted as strings) and ``spans``: for each item the merged passages, as word
     numbers and as byte offsets in the document's text. An item of fewer than ``size`` words is
     one window; null or wordless texts have none. A null item id marks words but is not listed.
@@ -50,14 +50,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFra
     for turn in range(turns):
         chosen = items if turns == 1 else items.where(F.pmod(F.xxhash64("text"), F.lit(turns)) == turn)
         windows = item_windows(chosen.distinct().collect(), size)
-        scan = _scan(windows, last=turn == turns - 1)
-        found = found.mapInArrow(scan, schema)
+        found = found.mapInArrow(_scan(windows), schema)
         found = found if turn == turns - 1 else found.drop("n_hit")
     ids = F.array_sort(F.array_distinct(F.filter(F.col("spans.item_id"), lambda i: i.isNotNull())))
-    return found.select("doc_id", "n_words", "n_hit", ids.alias("item_ids"), "spans")
+    return found.select("doc_id", "text", "n_words", "n_hit", ids.alias("item_ids"), "spans")
 
 
-def _scan(windows: dict, last: bool):
+def _scan(windows: dict):
     def scan(batches):
         finder = PhraseFinder(windows)
         for batch in batches:
@@ -72,7 +71,6 @@ def _scan(windows: dict, last: bool):
                 n_words.append(count)
                 spans.append(here)
                 n_hit.append(_covered(here))
-            texts = pa.nulls(len(texts), pa.string()) if last else texts
             columns = [batch.column(0), texts, pa.array(n_words, pa.int64()), pa.array(spans, _SPAN_TYPE), pa.array(n_hit, pa.int64())]
             yield pa.record_batch(columns, ["doc_id", "text", "n_words", "spans", "n_hit"])
 

@@ -11,12 +11,15 @@ to the next shorter one at a fixed factor.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.llm import textbytes
+from basketcast.llm.storage import written
 
 BACKOFF = 0.4
 #: Documents in a block.
@@ -104,22 +107,24 @@ def _count(table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"], "bucket": table["bucket"], "elsewhere": pa.array(replies, pa.binary())})
 
 
-def _score(order: int, buckets: int, n_words: int):
+def _score(order: int):
+    """Each text's sum of log scores before single words are divided by the size of the corpus, and their number."""
+
     def score(texts: pa.Table, replies: pa.Table) -> pa.Table:
         texts, replies = texts.sort_by("row"), replies.sort_by("bucket")
         text = pa.concat_arrays([c.cast(pa.large_string()) for c in texts["text"].chunks])
         grams, first = _grams(text, order)
-        found, counts, _ = _distinct(grams, buckets)
+        found, place, counts = np.unique(grams[grams != 0], return_inverse=True, return_counts=True)
+        places = np.split(place, np.cumsum(np.count_nonzero(grams, axis=1))[:-1])
         elsewhere = np.concatenate([np.zeros(0, np.uint64), *(_unpacked(x.as_py()) for x in replies["elsewhere"])]).astype(np.int64)
         if len(elsewhere) != len(found):
             raise RuntimeError("the documents changed while they were being scored")
         doc = np.repeat(np.arange(len(text)), np.diff(first))
         # Occurrences outside the document itself.
         outside = []
-        for row in grams:
+        for row, at in zip(grams, places):
             there = np.zeros(len(row), np.int64)
             used = np.flatnonzero(row)
-            at = np.searchsorted(found, row[used])
             there[used] = elsewhere[at]
             several = counts[at] > 1  # one that the block has once is the document's own
             used, at = used[several], at[several]
@@ -128,16 +133,16 @@ def _score(order: int, buckets: int, n_words: int):
             there[used] += counts[at] - own[where]
             outside.append(there)
         # From single words up: the longest n-gram that occurs elsewhere decides.
-        result = np.log((outside[0] + 1) / (n_words + 1))
+        result, single = np.log(outside[0] + 1), np.ones(len(doc))
         for n in range(1, order):
             context = np.concatenate(([0], outside[n - 1][:-1]))
             seen = (outside[n] > 0) & (context > 0)
             longer = np.log(np.maximum(outside[n], 1) / np.maximum(context, 1))
             result = np.where(seen, np.minimum(longer, 0), np.where(grams[n] != 0, np.log(BACKOFF), 0) + result)
+            single[seen] = 0
         count = np.diff(first)
-        total = np.bincount(doc, result, len(text))
-        mean = np.divide(total, count, out=np.zeros(len(text)), where=count > 0)
-        return pa.table({"doc_id": texts["doc_id"], "n_words": count, "log_score": total, "mean_log_score": pa.array(mean, mask=count == 0)})
+        total, n_single = (np.bincount(doc, x, len(text)) for x in (result, single))
+        return pa.table({"doc_id": texts["doc_id"], "n_words": count, "total": total, "n_single": n_single})
 
     return score
 
@@ -159,8 +164,8 @@ def language_scores(docs: DataFrame, order: int = 3) -> DataFrame:
         _request(order, buckets), "block long, bucket int, grams binary, counts binary"
     )
     replies = asked.groupBy("bucket").applyInArrow(_count, "block long, bucket int, elsewhere binary")
-    n_words = docs.select(F.sum(F.length("text") - F.length(F.translate("text", " \n", ""))+ 1)).first()[0] or 0
     scored = numbered.select(block, "row", "doc_id", "text").groupBy("block").cogroup(replies.groupBy("block"))
-    return scored.applyInArrow(
-        _score(order, buckets, int(n_words)), "doc_id long, n_words long, log_score double, mean_log_score double"
-    )
+    scored = written(scored.applyInArrow(_score(order), "doc_id long, n_words long, total double, n_single double"))
+    n_words = scored.agg(F.sum("n_words")).first()[0] or 0
+    log_score = F.col("total") - F.col("n_single") * math.log(n_words + 1)
+    return scored.select("doc_id", "n_words", log_score.alias("log_score"), F.try_divide(log_score, "n_words").alias("mean_log_score"))

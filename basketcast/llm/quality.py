@@ -175,11 +175,11 @@ def train_on_tables(docs: DataFrame, trusted: DataFrame, max_texts: int = TRAINI
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id``, of any type, and ``score`` (0 to 1, higher is better) of each text; a null text is empty."""
+    """``doc_id``, of any type, ``text`` and its ``score`` (0 to 1, higher is better); a null text is empty."""
 
     def score(batches):
         for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array(model.score(_features_of(batch.column(1))))], ["doc_id", "score"])
+            yield batch.append_column("score", pa.array(model.score(_features_of(batch.column(1)))))
 
-    schema = docs.select("doc_id", F.lit(0.0).alias("score")).schema
+    schema = docs.select("doc_id", "text", F.lit(0.0).alias("score")).schema
     return docs.select("doc_id", "text").mapInArrow(score, schema)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text in a block; one longer text makes a block of its own.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 LOWER = np.frombuffer(_LOWER, np.uint8)

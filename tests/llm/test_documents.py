@@ -179,7 +179,7 @@ def test_site_lines(texts, spark):
     pages = [(i, f"Menu\npage {i}\nfooter" if i else "Menu\nfooter", "a", 5) for i in range(20)] + [(99, "Menu", None, 5), (98, None, "a", 5)]
     docs = spark.createDataFrame(pages, "doc_id long, text string, source string, dropped_lines int")
     found = {r.doc_id: (r.text, r.dropped_lines) for r in boilerplate.drop_site_lines(docs).collect()}
-    assert found == {i: (f"page {i}", 2) for i in range(1, 20)} | {0: ("Menu\nfooter", 0), 99: ("Menu", 0), 98: (None, 0)}
+    assert found == {i: (f"page {i}", 2) for i in range(1, 20)} | {0: ("", 2), 99: ("Menu", 0), 98: (None, 0)}
     assert boilerplate.drop_site_lines(texts).count() == texts.count()
 
 
@@ -189,12 +189,10 @@ def test_lines_on_a_twelfth_of_a_site_go(spark, scratch):
     docs = spark.createDataFrame(pages, "doc_id long, text string, source string, n_chars long, lang string")
     docs.write.parquet(f"{scratch}/documents.parquet")
     expected = {i: f"page {i}" + "\nYes." * (i % 25 == 5) for i in range(500)}
-    for cleaned in (
-        boilerplate.drop_site_lines(docs),
-        jobs.documents_without_site_lines(spark, scratch),
-        corpus_pipeline.drop_boilerplate(spark, docs, scratch),
-    ):
+    for cleaned in (boilerplate.drop_site_lines(docs), jobs.documents_without_site_lines(spark, scratch)):
         assert {r.doc_id: r.text for r in cleaned.collect()} == expected
+    expected[0] += "\nAll rights reserved."  # the corpus keeps each line once
+    assert {r.doc_id: r.text for r in corpus_pipeline.drop_boilerplate(spark, docs, scratch).collect()} == expected
 
 
 def test_lines_of_small_sites_go(spark):
@@ -205,16 +203,65 @@ def test_lines_of_small_sites_go(spark):
     assert found == {i: text if site == "site2" else text.removesuffix("\nnotice") for i, text, site in pages}
 
 
-def test_near_copies_keep_their_text(spark):
+def test_menus_of_mostly_menu_pages_go(spark):
+    # Pages made up for this test: a menu of six lines above one line of content.
+    menu = "".join(f"entry {k}\n" for k in range(6))
+    docs = spark.createDataFrame([(i, f"{menu}content {i}", "a") for i in range(200)], "doc_id long, text string, source string")
+    assert {(r.text, r.dropped_lines) for r in boilerplate.drop_site_lines(docs).collect()} == {(f"content {i}", 6) for i in range(200)}
+
+
+def test_site_lines_equal_a_plain_count(spark):
+    # Pages made up for this test, some with repeated, empty and final lines.
+    rng = random.Random(8)
+    pages = [(i, "\n".join(str(int(rng.random() ** 3 * 60)) * rng.randrange(2) for _ in range(rng.randrange(9))), rng.choice("ab")) for i in range(300)]
+    expected, expected_once = {}, {}
+    for i, text, site in pages:
+        has = lambda line: [j for j, t, s in pages if s == site and line in t.split("\n")]
+        total = sum(s == site for _, _, s in pages)
+        bad = {line: min(has(line)) for line in set(text.split("\n")) - {""} if len(has(line)) >= 3 and len(has(line)) > 0.1 * total}
+        expected[i] = sorted(line for line in text.split("\n") if line and line not in bad)
+        expected_once[i] = sorted(line for line in text.split("\n") if line and (bad.get(line, i) == i or expected[i] == []))
+    docs = spark.createDataFrame(pages, "doc_id long, text string, source string").repartition(7)
+    for keep_first, lines in ((None, expected), ("doc_id", expected_once)):
+        found = boilerplate.drop_site_lines(docs, max_ratio=0.1, keep_first=keep_first).collect()
+        assert {r.doc_id: sorted(filter(None, r.text.split("\n"))) for r in found} == lines
+
+
+def test_one_copy_keeps_its_text(spark):
     # Pages made up for this test: 1,000 copies of a text with one line changed in each, and 200 other pages.
     copies = [[f"line {k} of the copied text" if k != i % 12 else f"change {i} in the copied text" for k in range(12)] for i in range(1000)]
-    others = [[f"line {k} of the text on page {i}" for k in range(5)] for i in range(200)]
-    for site, texts in (("copies", copies), ("both", copies + others)):
-        rows = [(i, "\n".join(["Menu", *text]), site) for i, text in enumerate(texts)]
-        docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-        found = {r.doc_id: r.text.removeprefix("Menu\n") for r in boilerplate.drop_site_lines(docs).collect()}
-        assert found == {i: "\n".join(text) for i, text in enumerate(texts)}
-    assert boilerplate.drop_site_lines(docs).where("dropped_lines = 1 AND text NOT LIKE 'Menu%'").count() == 1200
+    others = [[f"line {k} of the text on page {i}" for k in range(5)] for i in range(1000, 1200)]
+    rows = [(i, "\n".join(["Menu", *text]), "a") for i, text in enumerate(copies + others)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in boilerplate.drop_site_lines(docs, keep_first="doc_id").collect()}
+    assert found[0] == rows[0][1]
+    assert all(found[i] == rows[i][1].removeprefix("Menu\n") for i in range(1000, 1200))
+
+
+def expected_log_scores(rows) -> list[tuple]:
+    """Stupid backoff over up to three words, from the counts outside each text."""
+    grams = [[tuple(w[i : i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1)] for w in (words(text) for _, text in rows)]
+    everywhere = Counter(g for own in grams for g in own)
+    n_words = sum(len(words(text)) for _, text in rows)
+    out = []
+    for (doc_id, text), own in zip(rows, map(Counter, grams)):
+        w, total = words(text), 0.0
+        outside = lambda gram: everywhere[tuple(gram)] - own[tuple(gram)]
+        for i in range(len(w)):
+            score = np.log((outside(w[i : i + 1]) + 1) / (n_words + 1))
+            for n in range(2, min(i + 1, 3) + 1):
+                run = w[i - n + 1 : i + 1]
+                seen = outside(run) and outside(run[:-1])
+                score = min(np.log(outside(run) / outside(run[:-1])), 0) if seen else score + np.log(0.4)
+            total += score
+        out.append((doc_id is not None, doc_id or 0, len(w), round(total, 5)))
+    return sorted(out)
+
+
+def test_language_scores_equal_a_plain_count(texts):
+    found = ngrams.language_scores(texts).collect()
+    rows = [(r.doc_id, r.text) for r in texts.collect()]
+    assert sorted((r.doc_id is not None, r.doc_id or 0, r.n_words, round(r.log_score, 5)) for r in found) == expected_log_scores(rows)
 
 
 def test_language_scores_prefer_known_word_pairs(spark, texts):

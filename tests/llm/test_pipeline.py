@@ -36,7 +36,7 @@ def test_stages_keep_columns_and_take_effect(spark, tables):
 
 def test_rejected_texts_go(spark, tables, monkeypatch):
     monkeypatch.setattr(corpus_pipeline.jobs, "quality_model", lambda *args: None)
-    monkeypatch.setattr(corpus_pipeline, "score_quality", lambda docs, model: docs.select("doc_id", (F.length("text") % 2).alias("score")))
+    monkeypatch.setattr(corpus_pipeline, "score_quality", lambda docs, model: docs.select("doc_id", "text", (F.length("text") % 2).alias("score")))
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     kept = corpus_pipeline.keep_good_texts(spark, docs, tables)
     assert kept.columns == docs.columns
