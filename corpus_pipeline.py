@@ -20,20 +20,26 @@ from basketcast.llm.storage import written
 
 
 def _rows(docs: DataFrame) -> DataFrame:
-    """Whole rows in place of their ids, so that an operator's verdict needs no join back."""
-    return docs.select(F.struct("*").alias("doc_id"), "text")
+    """All other columns in place of the texts' ids, so that an operator's verdict needs no join back."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc_id"), "text")
+
+
+def _columns(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows made by ``_rows``."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("doc_id")[c].alias(c) for c in docs.columns])
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality model does not reject."""
     model = jobs.quality_model(spark, docs, tables_dir)
-    return score_quality(_rows(docs), model).where("score >= 0.5").select("doc_id.*")
+    return score_quality(_rows(docs), model).where("score >= 0.5").transform(_columns, docs)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without the lines their source repeats on over a twentieth of them."""
+    """All documents, without the lines their source repeats on over a twentieth of them, but for the first."""
     other = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("other")
-    cleaned = drop_site_lines(docs.select(other, "text", "source"), site="source", max_ratio=0.05)
+    # Near copies are still there, so each line stays once: else no copy of a frequent text would be whole.
+    cleaned = drop_site_lines(docs.select(other, "text", "source", "doc_id"), site="source", max_ratio=0.05, keep_first="doc_id")
     n_chars = F.when(F.col("dropped_lines") > 0, F.length("text")).otherwise(F.col("other.n_chars")).cast("long")
     new = {"text": F.col("text"), "n_chars": n_chars}
     return cleaned.select(*[new.get(c, F.col("other")[c]).alias(c) for c in docs.columns])
@@ -43,13 +49,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """One document of each group that shares 80 % of its five-word shingles."""
     kept = near_duplicates(docs, shingle_words=5, percent=80).where("kept").select(F.col("doc_id").alias("kept_id"))
     chosen = _rows(docs).join(kept, F.col("doc_id.doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return chosen.select("doc_id.*").dropDuplicates(["doc_id", "text"])  # a repeated row is a copy too
+    return _columns(chosen, docs).dropDuplicates(["doc_id", "text"])  # a repeated row is a copy too
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that repeat no ten words in a row of a benchmark item."""
     leaks = find_leaks(_rows(docs), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return leaks.where("n_hit = 0").select("doc_id.*")
+    return _columns(leaks.where("n_hit = 0"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
