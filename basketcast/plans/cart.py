@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast import defaults
-from basketcast.operators import cart, evaluation, events
+from basketcast.operators import associations, cart, evaluation, events
 from basketcast.plans.ingest import ingest_delivery
 from basketcast.plans.tables import Tables
 from basketcast.session import job_dir
@@ -137,3 +137,16 @@ def backtest_windows(spark: SparkSession, tables_dir: str, day: dt.date = defaul
     starts = events.active_dates(log).select(F.col("event_date").alias("window_start"))
     end = dt.datetime.combine(day, dt.time())
     return evaluation.backtest_windows(log, t.catalog(), starts, evaluation.holdout_purchases(log, day), end)
+
+
+def cart_purchase_chance(
+    spark: SparkSession, tables_dir: str, start: dt.datetime = defaults.LIVE_START, day: dt.date = defaults.LIVE_END.date()
+) -> DataFrame:
+    """Open catalog carts on ``day`` with the share of earlier carts of the same age that were bought."""
+    t = Tables(spark, tables_dir)
+    return cart.cart_purchase_chance(t.log(), t.catalog(), start, day)
+
+
+def category_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories that the same users buy in, with confidence and lift."""
+    return associations.category_associations(Tables(spark, tables_dir).log())
