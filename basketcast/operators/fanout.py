@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from basketcast.session import shared_dir
 
 DEFAULT_TARGET_ROWS = 2_000_000
+#: Columns that name a cell within its key.
+CELL = ["_row", "_column"]
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -51,6 +53,20 @@ def salted_join(
     and for the join; pass them through :func:`checkpointed` when they are
     costly to derive.
     """
+    l, r = salted_sides(left, right, key, left_id, right_id, target_rows, partitions)
+    return l.join(r, [key, *CELL]).drop(*CELL)
+
+
+def salted_sides(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_id: str,
+    right_id: str,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+    partitions: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both inputs of :func:`salted_join` with the cells their rows belong to, partitioned by cell."""
     n = partitions or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left_counts = left.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("_nl"))
     right_counts = right.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("_nr"))
@@ -68,6 +84,5 @@ def salted_join(
 
     l = left.join(grid, key).withColumn("_row", band(left_id, "_rows")).withColumn("_column", every("_columns"))
     r = right.join(grid, key).withColumn("_column", band(right_id, "_columns")).withColumn("_row", every("_rows"))
-    cell = [key, "_row", "_column"]
-    l, r = (side.drop("_rows", "_columns").repartition(n, *cell) for side in (l, r))
-    return l.join(r, cell).drop("_row", "_column")
+    l, r = (side.drop("_rows", "_columns").repartition(n, key, *CELL) for side in (l, r))
+    return l, r

@@ -276,6 +276,59 @@ def pair_feature_drift(
     )
 
 
+def next_day_training_table(log: DataFrame) -> DataFrame:
+    """Each pair's features at the end of every day it was active, and ``bought_next_day``.
+
+    Features are those of :func:`pair_features` as of ``day`` over the rows up to its end, user totals
+    included; ``days_since_last`` and ``span_days`` say nothing new on an active day and are left out.
+    ``bought_next_day`` is null on the latest day of the log, when the next one is unknown.
+
+    Events are summed per pair and day once, and running sums over a pair's days, or a user's, give
+    every day's features: the cost grows with the active days, not with their square.
+    """
+    pair, of_pair = ["user_id", "item_id"], Window.partitionBy("user_id", "item_id")
+    is_buy = F.col("behavior") == BUY
+    events = dedupe_events(log).withColumn("_fb", F.min(F.when(is_buy, F.col("ts"))).over(of_pair))
+    # What follows the first buy: every row of a later hour and the other copies of that buy.
+    copies = F.when((F.col("ts") == F.col("_fb")) & is_buy, F.col("n_events") - 1)
+    after = F.coalesce(F.when(F.col("ts") > F.col("_fb"), F.col("n_events")), copies, F.lit(0))
+    daily = events.groupBy(*pair, F.to_date("ts").alias("day")).agg(
+        *[sum_where(F.col("behavior") == b, "n_events").alias(_n(b)) for b in BEHAVIORS],
+        *[count_where(F.col("behavior") == b).alias(_p(b)) for b in BEHAVIORS],
+        F.sum(after).alias("events_after_first_buy"),
+        F.sum("n_events").alias("_n"),
+        F.to_date(F.min("_fb")).alias("_bought"),
+    )
+    by_day = of_pair.orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = [_n(b) for b in BEHAVIORS] + [_p(b) for b in BEHAVIORS] + ["events_after_first_buy", "_n"]
+    next_day = F.struct("day", (F.col(_n(BUY)) > 0).alias("buy"))
+    running = daily.select(
+        *pair,
+        "day",
+        *[F.sum(c).over(so_far).alias(c) for c in sums],
+        F.datediff("day", F.min("day").over(so_far)).alias("days_since_first"),
+        F.greatest(F.coalesce(F.datediff("day", "_bought"), F.lit(0)), F.lit(0)).alias("days_since_first_buy"),
+        F.lead(next_day).over(by_day).alias("_next"),
+    )
+    of_user = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = log.groupBy("user_id", F.to_date("ts").alias("day")).agg(
+        *[count_where(F.col("behavior") == b).alias(f"user_n_b{b}") for b in BEHAVIORS]
+    )
+    totals = totals.select("user_id", "day", *[F.sum(f"user_n_b{b}").over(of_user).alias(f"user_n_b{b}") for b in BEHAVIORS])
+    latest = log.agg(F.to_date(F.max("ts")).alias("_latest"))  # one row
+    bought = F.coalesce((F.col("_next.day") == F.date_add("day", 1)) & F.col("_next.buy"), F.lit(False))
+    known = running.join(totals, ["user_id", "day"]).join(F.broadcast(latest), F.lit(True))
+    columns = [c for c in PAIR_COLUMNS if c not in ("days_since_last", "span_days")]
+    return known.select(
+        "*",
+        *_conversion("_n"),
+        *_flags(_n),
+        *[ratio_2dp_or(f"user_n_b{b}", _n(b)).alias(f"cross_b{b}") for b in BEHAVIORS],
+        F.when(F.col("day") < F.col("_latest"), bought).alias("bought_next_day"),
+    ).select("day", *columns, *CROSS_COLUMNS, "bought_next_day")
+
+
 # --------------------------------------------------------------------------
 # Per user and per item, over distinct events.
 

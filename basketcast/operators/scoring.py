@@ -176,7 +176,19 @@ def recommend_items(
     k: int = defaults.TOP_K,
     lift: float = defaults.LIFT,
 ) -> DataFrame:
-    """Distinct ``(user_id, item_id)`` recommendations of the two-stage model.
+    """Distinct ``(user_id, item_id)`` recommendations of the two-stage model."""
+    return scored_recommendations(log, catalog, category_model, item_model, k, lift).select("user_id", "item_id")
+
+
+def scored_recommendations(
+    log: DataFrame,
+    catalog: DataFrame,
+    category_model: FactorModel,
+    item_model: FactorModel,
+    k: int = defaults.TOP_K,
+    lift: float = defaults.LIFT,
+) -> DataFrame:
+    """The recommendations of :func:`recommend_items` with their ``score`` by the item model.
 
     The plan joins each user's top categories (at most ``k`` rows per user)
     with the user's vector and bar first, and only then fans out to the
@@ -199,7 +211,8 @@ def recommend_items(
     def kept(items: DataFrame) -> DataFrame:
         items = items.select("item_id", "_v", F.explode("_listed").alias("category_id"))
         candidates = salted_join(user_side, items, "category_id", "user_id", "item_id")
-        return candidates.where(dot("_u", "_v", item_model.rank) > F.col("_bar")).select("user_id", "item_id")
+        scored = candidates.select("user_id", "item_id", "_bar", dot("_u", "_v", item_model.rank).alias("score"))
+        return scored.where(F.col("score") > F.col("_bar")).drop("_bar")
 
     several = F.size("_listed") > 1
     return kept(item_side.where(~several)).union(kept(item_side.where(several)).distinct())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast import defaults
-from basketcast.operators import associations, cart, evaluation, events
+from basketcast.operators import associations, cart, evaluation, events, offers
 from basketcast.plans.ingest import ingest_delivery
 from basketcast.plans.tables import Tables
 from basketcast.session import job_dir
@@ -150,3 +150,14 @@ def cart_purchase_chance(
 def category_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories that the same users buy in, with confidence and lift."""
     return associations.category_associations(Tables(spark, tables_dir).log())
+
+
+def catalog_substitutes(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.datetime = defaults.LIVE_START,
+    end: dt.datetime = defaults.LIVE_END,
+) -> DataFrame:
+    """Similar catalog items for the items of open carts that the catalog lacks."""
+    t = Tables(spark, tables_dir)
+    return offers.catalog_substitutes(cart.cart_not_bought(t.log(), start, end), t.log(), t.catalog(), t.item_model())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketcast import defaults
 from basketcast.operators import features as feat
+from basketcast.operators import offers
 from basketcast.operators.events import dedupe_events, window_starts
 from basketcast.plans.tables import Tables
 from basketcast.session import job_dir
@@ -131,6 +132,17 @@ def item_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.item_features(_log(spark, tables_dir))
 
 
+def next_day_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair features at the end of every active day, with what was bought on the day after."""
+    return feat.next_day_training_table(_log(spark, tables_dir))
+
+
+def pair_offer_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each user is from where the items of its rows are offered."""
+    t = Tables(spark, tables_dir)
+    return offers.pair_offer_distance(t.log(), t.catalog())
+
+
 def approx_behavior_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct users and items per behaviour, cheap at any scale."""
     return feat.approx_behavior_audience(_log(spark, tables_dir))

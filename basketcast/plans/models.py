@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -16,6 +17,7 @@ from basketcast.operators.fanout import checkpointed
 from basketcast.plans.tables import Tables
 from basketcast.session import job_dir
 from basketcast.sources import models, versioned
+from basketcast.sources.text import parse_log_lines, typed_rows
 
 PAIR = ["user_id", "item_id"]
 #: Last day and rate of each step of the decay of event weights; later events count in full.
@@ -288,7 +290,7 @@ def next_day_purchase_model(
     log = _log(spark, tables_dir)
     past = checkpointed(events.dedupe_events(events.before(log, day)))
     days = [day - dt.timedelta(days=n + 1) for n in range(learn_days)]
-    model = purchases.train_purchase_model(checkpointed(purchases.training_examples(past, days)))
+    model = purchases.train_purchase_model(purchases.training_examples(past, days))
     if model is not None:
         path = versioned.commit_with(model.save, spark, f"{out_dir}/purchase_model")
         model = LogisticRegressionModel.load(path)
@@ -297,6 +299,67 @@ def next_day_purchase_model(
     return scored.join(truth, PAIR, "left").select(*PAIR, F.coalesce("bought", F.lit(False)).alias("bought"), "score")
 
 
+def submit_purchase_predictions(
+    spark: SparkSession,
+    tables_dir: str,
+    model_dir: str | None = None,
+    out_dir: str | None = None,
+    day: dt.date = defaults.HOLDOUT_DAY,
+) -> DataFrame:
+    """Chances that catalog items known to a user are bought on ``day`` and on the day after it,
+    with ``submitted`` for those from the score on that predicts ``day`` best.
+
+    Scores come from the model that :func:`next_day_purchase_model` saved in ``model_dir``; that job
+    runs first if it never has. The submitted pairs of the day after are written to
+    ``out_dir/submission``.
+    """
+    model_dir = model_dir or job_dir(spark, "next_day_purchase_model", tables_dir)
+    out_dir = out_dir or job_dir(spark, "submit_purchase_predictions", tables_dir)
+    if versioned.current(spark, f"{model_dir}/purchase_model") is None:
+        next_day_purchase_model(spark, tables_dir, model_dir, day)
+    saved = versioned.current(spark, f"{model_dir}/purchase_model")  # none where nothing was ever bought
+    model = saved and LogisticRegressionModel.load(saved[0])
+
+    t = Tables(spark, tables_dir)
+    log, catalog, following = t.log(), t.catalog(), day + dt.timedelta(days=1)
+    past = checkpointed(events.dedupe_events(events.before(log, following)))
+
+    def scored(on: dt.date) -> DataFrame:
+        known = cart.restrict_to_catalog(purchases.pair_examples(past, on), catalog)
+        return purchases.score_purchases(known, model).select(F.lit(on).alias("prediction_day"), *PAIR, "score")
+
+    truth = checkpointed(cart.restrict_to_catalog(evaluation.holdout_purchases(log, day), catalog))
+    judged = scored(day).join(truth.withColumn("bought", F.lit(True)), PAIR, "left").fillna(False, ["bought"])
+    judged = versioned.kept(judged, f"{out_dir}/judged")
+    cutoff = evaluation.best_cutoff(judged, truth.count())
+    submitted = F.lit(False) if cutoff is None else F.col("score") >= cutoff
+    open_day = scored(following).select("*", F.lit(None).cast("boolean").alias("bought"), submitted.alias("submitted"))
+    open_day = versioned.kept(open_day, f"{out_dir}/predictions")
+    versioned.commit(open_day.where("submitted").select("prediction_day", *PAIR), f"{out_dir}/submission")
+    columns = ["prediction_day", *PAIR, "score", "bought", "submitted"]
+    return judged.withColumn("submitted", submitted).select(*columns).unionByName(open_day.select(*columns))
+
+
+def recommend_to_new_users(
+    spark: SparkSession, tables_dir: str, k: int = defaults.TOP_K, lift: float = defaults.LIFT
+) -> DataFrame:
+    """Recommendations with their scores for the users of a delivery whom the saved models lack.
+
+    Their vectors are solved from their own delivered rows against the saved product vectors;
+    nothing is trained, and the saved models stay as they are.
+    """
+    t = Tables(spark, tables_dir)
+    known = spark.read.parquet(t.path("user_factors")).select("user_id")
+    log = checkpointed(typed_rows(parse_log_lines(t.log_lines())).join(known, "user_id", "left_anti"))
+
+    def with_new_users(model: models.FactorModel, rated: DataFrame, target: str) -> models.FactorModel:
+        return replace(model, user=checkpointed(als.user_vectors(rated, model, target)))
+
+    category_model = with_new_users(t.category_model(), ratings.user_category_ratings(log), "category_id")
+    item_model = with_new_users(t.item_model(), ratings.user_item_ratings(log), "item_id")
+    return scoring.scored_recommendations(log, t.catalog(), category_model, item_model, k, lift)
+
+
 def import_saved_models(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """All vectors of matrix-factorization models saved by earlier jobs, as ``(model, side, id,
     features)``; ``paths`` gives the folder of each model by its name."""
