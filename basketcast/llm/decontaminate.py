@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.llm.phrases import PhraseFinder, word_bytes, words_of
+from basketcast.llm.storage import written
 
-#: Text of benchmark items in one automaton; a larger benchmark is scanned for in several turns.
+#: Text of benchmark items in one automaton. A larger benchmark is scanned for in several turns, each
+#: written before the next begins, so that only one automaton is in memory at a time.
 AUTOMATON_BYTES = 4_000_000
 
 _SPAN = "array<struct<first_word: long, last_word: long, first_byte: long, end_byte: long, item_id: string>>"
@@ -51,7 +53,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFra
         chosen = items if turns == 1 else items.where(F.pmod(F.xxhash64("text"), F.lit(turns)) == turn)
         windows = item_windows(chosen.distinct().collect(), size)
         found = found.mapInArrow(_scan(windows), schema)
-        found = found if turn == turns - 1 else found.drop("n_hit")
+        found = found if turn == turns - 1 else written(found.drop("n_hit"))
     ids = F.array_sort(F.array_distinct(F.filter(F.col("spans.item_id"), lambda i: i.isNotNull())))
     return found.select("doc_id", "text", "n_words", "n_hit", ids.alias("item_ids"), "spans")
 

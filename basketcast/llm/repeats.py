@@ -33,6 +33,9 @@ TRIGGER_PHRASES = 500_000
 #: Suffixes of a phrase are told apart in this many groups by the text they all cover.
 _GROUPS = 3
 _CORE_BITS = np.uint64(21)
+#: Bits for a distance within a phrase, which is at most the strings' length less that of a trigger.
+_FIELD = 12
+_NEAR = 2**_FIELD - 1
 _RANGES = "array<struct<a: int, b: int>>"
 _RANGE_TYPE = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
 # What is known of a whole text travels in the same table as its phrases.
@@ -90,7 +93,7 @@ def _parse(batches, size: int):
             first, last, at, trigger, whole, cores = _phrases(data, offsets, size)
             doc = np.searchsorted(offsets, first, "right") - 1
             # Start, number of further starts and distance to the trigger in one number.
-            place = (first - offsets[doc]) << 14 | (last - first) << 7 | (at - first)
+            place = (first - offsets[doc]) << 2 * _FIELD | (last - first) << _FIELD | (at - first)
             found.append((doc + row, place, trigger.view(np.int64) >> 32, whole, cores))
             digests += [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:])]
             sizes.append(np.diff(offsets))
@@ -98,8 +101,8 @@ def _parse(batches, size: int):
             continue
         doc, place, trigger, whole, cores = map(np.concatenate, zip(*found))
         again = pd.Series(textbytes.mix(trigger.view(np.uint64)) + whole).duplicated().to_numpy()
-        first = place[again] >> 14
-        repeated = _joined(doc[again], first, first + (place[again] >> 7 & 127) + size, len(batch))
+        first = place[again] >> 2 * _FIELD
+        repeated = _joined(doc[again], first, first + (place[again] >> _FIELD & _NEAR) + size, len(batch))
         info = pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), pa.array(digests), repeated], fields=list(_INFO_TYPE))
         row, doc_id = batch.column(0), batch.column(1)
         spread = pa.array(textbytes.mix(row.to_numpy().view(np.uint64)).view(np.int64) >> 32, pa.int32())
@@ -180,12 +183,12 @@ def _suffixes(batches, size: int):
             asked = batch.column(3).slice(row, len(offsets) - 1)
             doc = np.repeat(np.arange(len(asked)), asked.value_lengths().to_numpy())
             place, groups = (x.to_numpy() for x in asked.flatten().flatten())
-            count = (place >> 7 & 127) + 1
+            count = (place >> _FIELD & _NEAR) + 1
             each = np.repeat(np.arange(len(place)), count)
             further = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
-            group = ((place & 127)[each] - further) // step
+            group = ((place & _NEAR)[each] - further) // step
             chosen = groups[each] >> group & 1 == 1
-            each, first = each[chosen], ((place >> 14)[each] + further)[chosen]
+            each, first = each[chosen], ((place >> 2 * _FIELD)[each] + further)[chosen]
             order = np.lexsort((first, doc[each]))
             doc, first = doc[each][order], first[order]
             start = offsets[doc] + first
@@ -244,8 +247,10 @@ def repeated_strings(docs: DataFrame, size: int = 100) -> DataFrame:
     are judged on the input as it is. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``removed``
     (the maximal runs as byte ranges) and ``kept_sha256`` of the other bytes. A null text is
     empty. Rows that share an id count as one text after the other in the order of the table, which
-    has to be the same each time it is read, as it is for files.
+    has to be the same each time it is read, as it is for files. ``size`` is 24 to 4119.
     """
+    if not TRIGGER <= size <= _NEAR + TRIGGER:
+        raise ValueError(f"size must be from {TRIGGER} to {_NEAR + TRIGGER}")
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     schema = f"trigger int, phrase long, cores long, row long, doc_id long, place long, info {_INFO}"
     parsed = docs.mapInArrow(lambda batches: _parse(batches, size), schema)
@@ -261,9 +266,9 @@ def repeated_strings(docs: DataFrame, size: int = 100) -> DataFrame:
     suffixes = suffixes.repartition("suffix").sortWithinPartitions("suffix", "doc_id", "row", "first")
     later = suffixes.mapInArrow(_later, "row long, first long")
 
-    first = F.shiftright("place", 14)
+    first = F.shiftright("place", 2 * _FIELD)
     ranges = (
-        settled.where("whole").select("row", first.alias("a"), (first + F.shiftright("place", 7).bitwiseAND(127) + size).alias("b"))
+        settled.where("whole").select("row", first.alias("a"), (first + F.shiftright("place", _FIELD).bitwiseAND(_NEAR) + size).alias("b"))
         .union(later.select("row", F.col("first").alias("a"), (F.col("first") + size).alias("b")))
         .union(texts.select("row", F.inline("repeated")))
         .select("row", F.col("a").cast("int"), F.col("b").cast("int"))

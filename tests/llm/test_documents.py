@@ -65,7 +65,8 @@ def batch_rows(request, spark):
     spark.conf.set(setting, usual)
 
 
-def test_repeated_strings_equal_a_scan_for_every_start(texts, batch_rows, monkeypatch):
+@pytest.mark.parametrize("size", [100, 200])
+def test_repeated_strings_equal_a_scan_for_every_start(texts, batch_rows, monkeypatch, size):
     if batch_rows:
         monkeypatch.setattr(repeats, "TRIGGER_PHRASES", 3)  # common triggers are taken in parts
     rows = [(r.doc_id, r.text) for r in texts.collect()]
@@ -73,18 +74,26 @@ def test_repeated_strings_equal_a_scan_for_every_start(texts, batch_rows, monkey
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
         raw = (text or "").encode()
         gone = np.zeros(len(raw) + 1, bool)
-        for a in range(len(raw) - 99):
-            if raw[a : a + 100] in seen:
-                gone[a : a + 100] = True
-            seen.add(raw[a : a + 100])
+        for a in range(len(raw) - size + 1):
+            if raw[a : a + size] in seen:
+                gone[a : a + size] = True
+            seen.add(raw[a : a + size])
         kept = bytes(b for b, g in zip(raw, gone) if not g)
         runs = int((gone[1:] & ~gone[:-1]).sum() + gone[0])
         expected[doc_id, len(raw), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest()] += 1
-    found = repeats.repeated_strings(texts).collect()
+    found = repeats.repeated_strings(texts, size).collect()
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, len(r.removed), r.kept_sha256) for r in found) == expected
 
 
-def test_leaks_cover_every_window(spark, texts):
+def test_repeated_strings_reject_sizes_they_cannot_hold(texts):
+    for size in (23, 4120):
+        with pytest.raises(ValueError, match="size must be"):
+            repeats.repeated_strings(texts, size)
+
+
+@pytest.mark.parametrize("automaton_bytes", [decontaminate.AUTOMATON_BYTES, 1000])
+def test_leaks_cover_every_window(spark, texts, monkeypatch, automaton_bytes):
+    monkeypatch.setattr(decontaminate, "AUTOMATON_BYTES", automaton_bytes)  # a larger benchmark takes turns
     rows = [(r.doc_id, r.text) for r in texts.collect()]
     items = [(1, rows[7][1]), (2, rows[8][1]), (2, "a"), (10, rows[8][1]), (3, ""), (4, None), (None, rows[9][1])]
     windows = defaultdict(set)
