@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.defaults import BEHAVIORS
 from basketcast.plans.tables import Tables
 from basketcast.session import job_dir
-from basketcast.sources import versioned
+from basketcast.sources import schemas, versioned
 from basketcast.sources.text import REJECT_COLUMNS, TYPED_COLUMNS, parse_log_lines, typed_rows
 
 EVENT_KEY = ["user_id", "item_id", "behavior", "ts"]
@@ -89,44 +92,76 @@ def log_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _outcome(spark, _ingest(spark, tables_dir), "rejected", REJECT_COLUMNS)
 
 
-def merge_item_counts(state_dir: str, history: DataFrame, delivery: DataFrame) -> str:
-    """Fold ``history`` and ``delivery`` into the item counts kept in ``state_dir``.
+def merge_item_counts(spark: SparkSession, state_dir: str, sources: dict[str, Callable[..., DataFrame]]) -> str:
+    """Bring the item counts kept in ``state_dir`` up to date with ``sources``.
+
+    ``sources`` maps the path of each table to a function that reads the events of the
+    paths it is given. A merge reads only files that no earlier one has counted. An event
+    that lies in several files, of one source or of several, counts once. If a counted
+    file was rewritten or is gone, everything is counted anew, so the counts always are
+    those of the files that exist. Without new files nothing is written.
 
-    Each version of the state holds ``counts`` (item_behavior_counts), the ``events``
-    it added and ``parts``, the folders of all events counted so far. Only events in
-    none of them add to the counts: merging a delivery twice changes nothing, and rows
-    that have joined the history since the last merge are counted once. Returns the new
-    version's path.
+    Each version of the state holds ``counts`` (item_behavior_counts), the ``files`` counted
+    so far, the ``events`` it added, sorted by time, and ``parts``, the folders of all events
+    with the times they span. Returns the current version's path.
     """
-    spark = delivery.sparkSession
+    files = reduce(DataFrame.unionByName, [_files(spark, path) for path in sources])
     found = versioned.current(spark, state_dir)
-    given = history.select(*EVENT_KEY).unionByName(delivery.select(*EVENT_KEY)).distinct()
-    parts: list[str] = []
-    if found is None:
-        counts = spark.createDataFrame([], "item_id long, n_b1 long, n_b2 long, n_b3 long, n_b4 long")
-    else:
+    parts = []
+    if found is not None:
+        seen = spark.read.parquet(f"{found[0]}/files")
+        if seen.join(files, seen.columns, "left_anti").isEmpty():
+            fresh = files.join(seen, files.columns, "left_anti").groupBy("source").agg(F.collect_list("path")).collect()
+            if not fresh:
+                return found[0]
+            parts = spark.read.parquet(f"{found[0]}/parts").collect()  # one for each merge
+    if parts:
         counts = spark.read.parquet(f"{found[0]}/counts")
-        parts = [r["path"] for r in spark.read.parquet(f"{found[0]}/parts").collect()]  # one for each merge
-        given = given.join(spark.read.parquet(*parts), EVENT_KEY, "left_anti")
+        given = [sources[source](*paths) for source, paths in fresh]
+    else:
+        counts = spark.createDataFrame([], "item_id long, n_b1 long, n_b2 long, n_b3 long, n_b4 long")
+        given = [read(path) for path, read in sources.items()]
+    events = reduce(DataFrame.unionByName, [rows.select(*EVENT_KEY) for rows in given])
+    if parts:
+        first, last = events.agg(F.min("ts"), F.max("ts")).first()
+        near = [p.path for p in parts if None in (first, p.first, p.last) or (p.first <= last and first <= p.last)]
+        if near:
+            known = spark.read.schema(events.schema).parquet(*near)
+            if first is not None:
+                known = known.where(F.col("ts").between(first, last) | F.col("ts").isNull())
+            same = [events[c].eqNullSafe(known[c]) for c in EVENT_KEY]
+            events = events.join(known, reduce(Column.__and__, same), "left_anti")
 
     def write(path: str) -> None:
-        given.write.parquet(f"{path}/events")
-        new = spark.read.schema(given.schema).parquet(f"{path}/events")
+        # Sorted by time, so that later merges skip the row groups outside their own times.
+        events.distinct().sortWithinPartitions("ts").write.parquet(f"{path}/events")
+        new = spark.read.schema(events.schema).parquet(f"{path}/events")
         increments = new.groupBy("item_id").agg(
             *[F.count_if(F.col("behavior") == b).cast("long").alias(f"d{b}") for b in BEHAVIORS]
         )
         total = {b: F.coalesce(F.col(f"n_b{b}"), F.lit(0)) + F.coalesce(F.col(f"d{b}"), F.lit(0)) for b in BEHAVIORS}
         updated = counts.join(increments, "item_id", "full_outer")
         updated.select("item_id", *[n.cast("long").alias(f"n_b{b}") for b, n in total.items()]).write.parquet(f"{path}/counts")
-        spark.createDataFrame([(p,) for p in [*parts, f"{path}/events"]], "path string").coalesce(1).write.parquet(f"{path}/parts")
+        span = new.agg(F.lit(f"{path}/events").alias("path"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+        spark.createDataFrame(parts, span.schema).union(span).coalesce(1).write.parquet(f"{path}/parts")
+        files.write.parquet(f"{path}/files")
 
     return versioned.commit_with(write, spark, state_dir)
 
 
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a table with their sizes and times of change; their content is not read."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return found.select(F.lit(path).alias("source"), "path", "length", "modificationTime")
+
+
 def upsert_item_behavior_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Item counts of the log, with the ingested delivery merged in."""
-    state_dir = state_dir or job_dir(spark, "upsert_item_behavior_counts", tables_dir)
+    state_dir = state_dir or job_dir(spark, "item_count_merges", tables_dir)
     t = Tables(spark, tables_dir)
-    delivery = typed_rows(parse_log_lines(t.log_lines()))
-    path = merge_item_counts(state_dir, t.log(), delivery)
+    sources = {
+        t.path("behavior_log"): spark.read.schema(schemas.BEHAVIOR_LOG).parquet,
+        t.path("log_lines"): lambda *paths: typed_rows(parse_log_lines(spark.read.schema(schemas.LOG_LINES).parquet(*paths))),
+    }
+    path = merge_item_counts(spark, state_dir, sources)
     return spark.read.parquet(f"{path}/counts")

@@ -36,17 +36,37 @@ def test_a_later_application_finds_the_job_folder(scratch):
     assert len(found) == 1 and found.pop().startswith(scratch)
 
 
-def test_merge_counts_a_grown_history_once(spark, scratch):
+def test_merges_read_new_files_and_count_events_once(spark, scratch):
     # Events made up for this test.
-    def log(*items):
+    def add(table, *items, mode="append"):
         rows = [(1, i, 1, None, 5, datetime(2014, 12, 1, h)) for i, h in items]
-        return spark.createDataFrame(rows, schemas.BEHAVIOR_LOG)
+        spark.createDataFrame(rows, schemas.BEHAVIOR_LOG).coalesce(1).write.mode(mode).parquet(f"{scratch}/{table}")
 
-    old, grown, delivery = log((1, 1), (2, 1)), log((1, 1), (2, 1), (3, 1), (1, 2)), log((3, 1), (4, 1))
-    for history in (old, grown, grown):
-        path = ingest.merge_item_counts(f"{scratch}/state", history, delivery)
-        expected = item_behavior_counts(history.union(delivery)).select("item_id", "n_b1")
+    def merge():
+        read = []
+
+        def reader(*paths):
+            read.extend(paths)
+            return spark.read.schema(schemas.BEHAVIOR_LOG).parquet(*paths)
+
+        tables = [f"{scratch}/history", f"{scratch}/delivery"]
+        path = ingest.merge_item_counts(spark, f"{scratch}/state", dict.fromkeys(tables, reader))
+        expected = item_behavior_counts(spark.read.parquet(*tables)).select("item_id", "n_b1")
         assert sorted(spark.read.parquet(f"{path}/counts").select("item_id", "n_b1").collect()) == sorted(expected.collect())
+        return path, read
+
+    add("history", (1, 1), (2, 1))
+    add("delivery", (3, 1), (4, 1))
+    first, read = merge()
+    assert read == [f"{scratch}/history", f"{scratch}/delivery"]
+    assert merge() == (first, [])
+    add("history", (3, 1), (1, 2), (1, 2))  # the first of them came with the delivery before
+    second, read = merge()
+    assert second != first and len(read) == 1 and "/history/part-" in read[0]
+    add("delivery", (1, 5))  # later than all others
+    assert len(merge()[1]) == 1
+    add("history", (2, 1), mode="overwrite")  # events that were counted are gone
+    assert merge()[1] == [f"{scratch}/history", f"{scratch}/delivery"]
 
 
 def test_one_file_is_sorted_wherever_partitions_lie(spark, scratch):
