@@ -8,16 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def in_blocks(rows: DataFrame, key: str, item: str, size: int) -> DataFrame:
+def in_blocks(rows: DataFrame, key: str, item: str, size: int, details: DataFrame, settled: str = "false") -> DataFrame:
     """Spread groups of equal ``key`` over tasks so that any two items meet.
 
     A group is split by a hash of ``item`` into blocks of about ``size`` rows (column ``block``), and
     every pair of blocks ``i`` <= ``j`` becomes a group of its own; each comes out in one piece.
+    Items for which the condition ``settled`` holds need not meet each other: they get blocks of their
+    own, which meet only those of other items. ``details`` (a row per ``item``) is joined once the
+    blocks are known.
     """
-    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
-    spread = rows.join(sizes, key).withColumn("block", F.pmod(F.xxhash64(item), F.col("blocks")).cast("int"))
-    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    spread = spread.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("blocks", "other")
+    rows = rows.withColumn("settled", F.expr(settled))
+    blocks = [F.ceil(F.count_if(which) / size).cast("int") for which in (~F.col("settled"), F.col("settled"))]
+    sizes = rows.groupBy(key).agg(blocks[0].alias("open"), blocks[1].alias("closed")).where("open > 0")
+    own = F.pmod(F.xxhash64(item), F.when(F.col("settled"), F.col("closed")).otherwise(F.col("open")))
+    spread = rows.join(sizes, key).withColumn("block", (own + F.when(F.col("settled"), F.col("open")).otherwise(0)).cast("int"))
+    others = F.when(F.col("settled"), F.col("open")).otherwise(F.col("open") + F.col("closed"))
+    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+    spread = spread.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+    spread = spread.drop("settled", "open", "closed", "other").join(details, item)
     return spread.repartition(key, "i", "j").sortWithinPartitions(key, "i", "j")
 
 

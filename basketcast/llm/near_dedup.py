@@ -188,12 +188,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = written(_confirmed(pairs, shingles, percent))
     groups_of = connected_components(links)
 
-    # Around a hub that did not link with all of them, texts may still link with each other.
+    # Around a hub that did not link with all of them, texts may still link with others than those of
+    # their own group. The largest group around a hub is not compared with itself.
     around = members.select("hub", "set_id").distinct().join(groups_of.withColumnRenamed("node", "set_id"), "set_id", "left")
     around = around.select("hub", "set_id", F.coalesce("root", "set_id").alias("root"))
-    parted = around.groupBy("hub").agg(F.count("*").alias("n"), F.min("root").alias("x"), F.max("root").alias("y"))
-    parted = around.join(parted.where("n > 2 AND x != y").select("hub"), "hub").select("hub", "set_id")
-    sets = in_blocks(parted.join(shingles, "set_id"), "hub", "set_id", BLOCK)
+    sizes = around.groupBy("hub", "root").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("hub").agg(F.sum("n").alias("n"), F.count("*").alias("roots"), F.max_by("root", F.struct("n", "root")).alias("largest"))
+    parted = around.join(sizes.where("n > 2 AND roots > 1").select("hub", "largest"), "hub")
+    sets = in_blocks(parted, "hub", "set_id", BLOCK, shingles, settled="root = largest")
     more = written(sets.mapInArrow(_compare_all(percent), "a long, b long"))
     if not more.isEmpty():
         groups_of = connected_components(links.union(more))

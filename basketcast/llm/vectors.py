@@ -69,24 +69,20 @@ def _unit_rows(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
-def _store(batches):
+def _prepare(batches):
     for batch in batches:
         for rows, units in _unit_rows(batch.column(2)):
-            keys = lattice_keys(units)
-            each = np.repeat(np.arange(len(rows)), 2 * TABLES)
-            unit, own = units.tobytes(), keys.tobytes()
-            a, b = units.shape[1] * 8, TABLES * 16
-            where = pa.array(rows[each])
+            own, width = lattice_keys(units).reshape(len(rows), -1), units.shape[1] * 8
+            unit, where = units.tobytes(), pa.array(rows)
+            at = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * own.shape[1])
             yield pa.record_batch(
                 [
-                    pa.array(keys.reshape(-1).view(np.int64)),
-                    pa.array(np.tile(np.arange(2 * TABLES, dtype=np.int32), len(rows))),
                     batch.column(0).take(where),
                     batch.column(1).take(where),
-                    pa.array([unit[i * a : i * a + a] for i in range(len(rows))]).take(pa.array(each)),
-                    pa.array([own[i * b : i * b + b] for i in range(len(rows))]).take(pa.array(each)),
+                    pa.array([unit[i * width : (i + 1) * width] for i in range(len(rows))]),
+                    pa.ListArray.from_arrays(at, pa.array(own.reshape(-1).view(np.int64))),
                 ],
-                ["cell", "slot", "node", "copies", "unit", "keys"],
+                ["node", "copies", "unit", "keys"],
             )
 
 
@@ -98,7 +94,7 @@ def _compare(threshold: float):
         for group in groups(batches, "cell"):
             node, copies, slot = (group[c].to_numpy() for c in ("node", "copies", "slot"))
             units = np.frombuffer(b"".join(group["unit"].to_pylist())).reshape(len(group), -1)
-            keys = np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint64).reshape(len(group), TABLES, 2)
+            keys = group["keys"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(group), TABLES, 2)
             stored = slot % 2 == 0
             block = across(group)
             total = np.zeros(len(group), np.int64)
@@ -147,10 +143,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
     )
     # Exact copies are compared once.
     nodes = rows.where("node IS NOT NULL").groupBy("node").agg(F.count("*").alias("copies"), F.any_value("embedding").alias("embedding"))
-    schema = "cell long, slot int, node long, copies long, unit binary, keys binary"
-    stored = written(nodes.mapInArrow(_store, schema))
-    shared = stored.join(stored.groupBy("cell").count().where("count > 1").select("cell"), "cell")
-    ordered = in_blocks(shared, "cell", "node", BLOCK)
+    units = written(nodes.mapInArrow(_prepare, "node long, copies long, unit binary, keys array<long>"))
+    # Most cells hold one vector: only keys are grouped, and vectors join those that have company.
+    stored = units.select("node", F.posexplode("keys").alias("slot", "cell"))
+    shared = written(stored.join(stored.groupBy("cell").count().where("count > 1").select("cell"), "cell"))
+    ordered = in_blocks(shared, "cell", "node", BLOCK, units)
     found = written(ordered.mapInArrow(_compare(threshold), "node long, n_links long, root long"))
 
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))

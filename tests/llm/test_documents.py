@@ -55,6 +55,30 @@ def test_near_duplicates_equal_all_pairs(texts):
     assert Counter(map(tuple, near_dedup.near_duplicates(texts, 3, 85).collect())) == expected
 
 
+def test_families_of_texts_around_the_threshold_equal_all_pairs(spark, monkeypatch):
+    # Copies with random edits, made up for this test: many link with each other but not with their original.
+    monkeypatch.setattr(near_dedup, "BLOCK", 5)
+    rng = np.random.default_rng(3)
+    docs = []
+    for family in range(4):
+        branches = [[f"w{family}x{i}" for i in range(60)]]
+        for _ in range(40):
+            copy = list(branches[rng.integers(len(branches))])
+            for at in rng.choice(60, rng.integers(1, 4), replace=False):
+                copy[at] = f"new{rng.integers(10**6)}"
+            branches.append(copy)
+        docs += branches
+    sets = [frozenset(zip(w, w[1:], w[2:])) for w in docs]
+    root = np.arange(len(docs))
+    linked = np.array([[100 * len(a & b) >= 85 * len(a | b) for b in sets] for a in sets])
+    for _ in docs:
+        root = np.where(linked, root, len(docs)).min(axis=1)
+    assert len(set(root)) > 8 and np.bincount(root).max() > 5
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string")
+    found = near_dedup.near_duplicates(table, 3, 85).select("doc_id", "component_id").collect()
+    assert dict(map(tuple, found)) == dict(enumerate(root.tolist()))
+
+
 @pytest.fixture(params=[None, 9])
 def batch_rows(request, spark):
     """Tables reach the workers in batches of this many rows."""
