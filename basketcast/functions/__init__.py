@@ -6,6 +6,7 @@ from basketcast.functions.columns import (
     days_between,
     decay_rate,
     dot,
+    elements,
     hour_floor,
     ratio_2dp,
     ratio_2dp_or,
@@ -20,6 +21,7 @@ __all__ = [
     "days_between",
     "decay_rate",
     "dot",
+    "elements",
     "hour_floor",
     "ratio_2dp",
     "ratio_2dp_or",

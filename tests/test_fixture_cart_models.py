@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from basketcast.functions import dot, elements
 from basketcast.operators import cart, evaluation, events, scoring
 from basketcast.sources.models import from_tables
 from tests.fixtures import by_key, catalog_df, factor_df, log_df
@@ -87,6 +89,8 @@ def test_precision_recall_and_hits(log, catalog):
     row = evaluation.precision_recall(predicted, truth).first()
     assert (row["n_predicted"], row["n_truth"], row["n_hits"]) == (2, 2, 1)
     assert row["precision"] == 0.5 and row["recall"] == 0.5
+    marked = predicted.withColumn("hit", (F.col("user_id") == 1) & (F.col("item_id") == 11))
+    assert evaluation.marked_precision_recall(marked, truth).first().asDict() == row.asDict()
     diag = evaluation.restrict_to_holdout_items(evaluation.backtest_predictions(log), truth)
     assert pairs(diag) == {(1, 11), (2, 12)}
 
@@ -113,6 +117,20 @@ def test_recommender_on_fixed_factors(log, catalog, models):
     assert pairs(recs) == {(1, 11), (2, 12)}
 
 
+def test_candidates_are_scored_by_plain_columns_as_by_dot(spark):
+    rows = [([0.1, 0.2, 0.3], [1.5, -2.5, 3.5]), ([0.1, 0.2], [1.0, 1.0, 1.0]), ([0.7, None, 0.1], [1.0, 1.0, 1.0])]
+    both = spark.createDataFrame(rows, "u array<float>, v array<float>")
+    split = both.select(dot("u", "v", 3).alias("dot"), *elements("u", 3, "_u"), *elements("v", 3, "_v"))
+    found = split.select("dot", F.expr("_u0 * _v0 + _u1 * _v1 + _u2 * _v2").alias("score")).collect()
+    assert [r["score"] for r in found] == [r["dot"] for r in found] and found[0]["dot"] is not None
+
+
+def test_recommendations_tell_which_sets_they_are_in(spark, log, catalog, models):
+    bought = spark.createDataFrame([(1, 11), (1, 11), (2, 11), (2, 99)], "user_id long, item_id long")
+    recs = scoring.recommend_items(log, catalog, *models, k=1, marks={"bought": bought, "hit": bought.where("user_id = 2")})
+    assert {tuple(r) for r in recs.collect()} == {(1, 11, True, False), (2, 12, False, False)}
+
+
 def test_score_all_and_shortlist(spark, log, catalog, models):
     category_model, _ = models
     users = log.select("user_id")
