@@ -1,10 +1,13 @@
 """The many-to-many join with keys cut into many cells."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketcast.operators.fanout import salted_join
+from basketcast.operators.scoring import expand_to_items
 
 
 @pytest.mark.parametrize("target_rows", [1, 10, 400, 10**6])
@@ -18,3 +21,12 @@ def test_every_pair_comes_once_however_a_key_is_cut(spark, target_rows):
     )
     expected = Counter((k, u, i) for k, u in left for j, i in right if j == k)
     assert Counter(tuple(r) for r in found.select("category_id", "user_id", "item_id").collect()) == expected
+
+
+def test_candidates_of_many_users_take_little_space(spark, scratch):
+    users = spark.range(400).select(F.col("id").alias("user_id"), F.lit(7).cast("long").alias("category_id"))
+    catalog = spark.range(3000).select((F.col("id") * 1001).alias("item_id"), F.lit(7).cast("long").alias("category_id"))
+    expand_to_items(users, catalog).write.parquet(f"{scratch}/pairs")
+    found = spark.read.parquet(f"{scratch}/pairs")
+    assert found.count() == found.distinct().count() == 400 * 3000
+    assert sum(p.stat().st_size for p in Path(scratch, "pairs").glob("*.parquet")) < 400 * 3000 // 2
