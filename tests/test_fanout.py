@@ -23,10 +23,22 @@ def test_every_pair_comes_once_however_a_key_is_cut(spark, target_rows):
     assert Counter(tuple(r) for r in found.select("category_id", "user_id", "item_id").collect()) == expected
 
 
-def test_candidates_of_many_users_take_little_space(spark, scratch):
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins as they are planned for tables too large to broadcast."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name) for name in names}
+    for name in names:
+        spark.conf.set(name, "-1")
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_candidates_of_many_users_take_little_space(spark, scratch, no_broadcast):
     users = spark.range(400).select(F.col("id").alias("user_id"), F.lit(7).cast("long").alias("category_id"))
-    catalog = spark.range(3000).select((F.col("id") * 1001).alias("item_id"), F.lit(7).cast("long").alias("category_id"))
+    catalog = spark.range(5003).select((F.col("id") * 1001).alias("item_id"), F.lit(7).cast("long").alias("category_id"))
     expand_to_items(users, catalog).write.parquet(f"{scratch}/pairs")
     found = spark.read.parquet(f"{scratch}/pairs")
-    assert found.count() == found.distinct().count() == 400 * 3000
-    assert sum(p.stat().st_size for p in Path(scratch, "pairs").glob("*.parquet")) < 400 * 3000 // 2
+    assert found.count() == found.distinct().count() == 400 * 5003
+    assert sum(p.stat().st_size for p in Path(scratch, "pairs").glob("*.parquet")) < 400 * 5003 // 2
