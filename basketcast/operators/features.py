@@ -12,7 +12,8 @@ share of all rows, and a few items are popular everywhere):
    a hot key costs no more than a cold one.
 3. Pair features group distinct events by pair. A pair has at most one row
    per behaviour and hour, so the per-pair window that finds the first buy
-   holds a bounded number of rows.
+   holds a bounded number of rows. Tables of pairs alone start from
+   ``by_pair``, one shuffle that serves every later step of a pair.
 
 Pair features count raw rows (``n_events``); user and item features count
 distinct events.
@@ -69,6 +70,17 @@ def _intensity() -> list[Column]:
     return [ratio_2dp_or(_n(b), _p(b)).alias(f"intensity_b{b}") for b in BEHAVIORS]
 
 
+def by_pair(log: DataFrame) -> DataFrame:
+    """The log's user, item, behaviour and time, with all rows of a pair in one partition.
+
+    Distinct events, first buys and sums of pairs then need no further shuffle, and no task
+    has to hold the distinct events of a whole file split. Rows take little room in a shuffle
+    and much more in memory, so the session's number of partitions is kept whatever their size.
+    """
+    n = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return log.select("user_id", "item_id", "behavior", "ts").repartition(n, "user_id", "item_id")
+
+
 # --------------------------------------------------------------------------
 # Per (user, item): raw counts.
 
@@ -101,7 +113,7 @@ def _pair_periods(period: str) -> list[Column]:
 
 
 def _pair_rollup(log: DataFrame, with_after_buy: bool, period: str = "hour") -> DataFrame:
-    return pair_rollup_from_events(dedupe_events(log), with_after_buy, period)
+    return pair_rollup_from_events(dedupe_events(by_pair(log)), with_after_buy, period)
 
 
 def pair_rollup_from_events(d: DataFrame, with_after_buy: bool, period: str = "hour") -> DataFrame:
@@ -143,7 +155,11 @@ def pair_events_after_first_buy(log: DataFrame) -> DataFrame:
 
 def pair_conversion(log: DataFrame) -> DataFrame:
     """``buy_rate = n_b4 / n`` and ``buy_period_rate = periods_b4 / n`` over raw rows."""
-    r = _pair_rollup(log, with_after_buy=False)
+    is_buy = F.col("behavior") == BUY
+    hours = by_pair(log).groupBy("user_id", "item_id", is_buy.alias("_buy"), F.when(is_buy, F.col("ts")).alias("_hour"))
+    r = hours.agg(F.count(F.lit(1)).alias("_rows")).groupBy("user_id", "item_id").agg(
+        F.sum("_rows").alias("_n"), sum_where(F.col("_buy"), "_rows").alias(_n(BUY)), count_where(F.col("_buy")).alias(_p(BUY))
+    )
     return r.select("user_id", "item_id", *_conversion("_n"))
 
 
