@@ -304,7 +304,7 @@ def next_day_training_table(log: DataFrame) -> DataFrame:
     """
     pair, of_pair = ["user_id", "item_id"], Window.partitionBy("user_id", "item_id")
     is_buy = F.col("behavior") == BUY
-    events = dedupe_events(log).withColumn("_fb", F.min(F.when(is_buy, F.col("ts"))).over(of_pair))
+    events = dedupe_events(by_pair(log)).withColumn("_fb", F.min(F.when(is_buy, F.col("ts"))).over(of_pair))
     # What follows the first buy: every row of a later hour and the other copies of that buy.
     copies = F.when((F.col("ts") == F.col("_fb")) & is_buy, F.col("n_events") - 1)
     after = F.coalesce(F.when(F.col("ts") > F.col("_fb"), F.col("n_events")), copies, F.lit(0))

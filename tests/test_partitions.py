@@ -16,3 +16,10 @@ def plan_of(df) -> str:
 )
 def test_pairs_are_shuffled_once(spark, table, shuffles):
     assert plan_of(table(log_df(spark).coalesce(1))).count("Exchange hashpartitioning") == shuffles
+
+
+def test_training_table_shuffles_events_by_pair_alone(spark):
+    plan = plan_of(features.next_day_training_table(log_df(spark)))
+    assert "Exchange hashpartitioning(user_id" in plan and "behavior" not in "".join(
+        line.split("Exchange hashpartitioning(")[1].split(")")[0] for line in plan.splitlines() if "Exchange hashp" in line
+    )
