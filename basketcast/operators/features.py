@@ -22,6 +22,7 @@ distinct events.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,10 +117,14 @@ def _pair_rollup(log: DataFrame, with_after_buy: bool, period: str = "hour") ->
     return pair_rollup_from_events(dedupe_events(by_pair(log)), with_after_buy, period)
 
 
-def pair_rollup_from_events(d: DataFrame, with_after_buy: bool, period: str = "hour") -> DataFrame:
+def pair_rollup_from_events(
+    d: DataFrame, with_after_buy: bool, period: str = "hour", within: Sequence[str] = ()
+) -> DataFrame:
     """Pair-level aggregates over distinct events ``d`` (the output of
-    ``dedupe_events``), carrying raw counts through ``n_events``."""
+    ``dedupe_events``), carrying raw counts through ``n_events``. A pair is
+    summed by itself for each value of the columns ``within``."""
     _check_period(period)
+    pair = [*within, "user_id", "item_id"]
     aggs = [sum_where(F.col("behavior") == b, "n_events").alias(_n(b)) for b in BEHAVIORS]
     aggs += _pair_periods(period)
     aggs += [
@@ -132,13 +137,13 @@ def pair_rollup_from_events(d: DataFrame, with_after_buy: bool, period: str = "h
         # Rows ordered by (ts, behavior): after the first buy come every row of a
         # later hour and the other copies of that buy; rows of its hour with a
         # lower code come before it.
-        d = d.withColumn("_fb", F.min(F.when(F.col("behavior") == BUY, F.col("ts"))).over(Window.partitionBy("user_id", "item_id")))
+        d = d.withColumn("_fb", F.min(F.when(F.col("behavior") == BUY, F.col("ts"))).over(Window.partitionBy(*pair)))
         later = F.when(F.col("ts") > F.col("_fb"), F.col("n_events"))
         copies = F.when((F.col("ts") == F.col("_fb")) & (F.col("behavior") == BUY), F.col("n_events") - 1)
         aggs.append(
             F.coalesce(F.sum(F.coalesce(later, copies)), F.lit(0)).cast("long").alias("events_after_first_buy")
         )
-    return d.groupBy("user_id", "item_id").agg(*aggs)
+    return d.groupBy(*pair).agg(*aggs)
 
 
 def pair_active_periods(log: DataFrame, period: str = "hour") -> DataFrame:
@@ -232,15 +237,18 @@ def pair_features_from_events(
     cross_ratios: bool = True,
     period: str = "hour",
     totals: DataFrame | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """:func:`pair_features` from distinct events ``d`` already computed.
 
     ``totals`` (users' raw counts per behaviour) default to a roll-up of ``d``;
     pass them when a cheaper source is at hand, such as the raw log, whose
-    per-user counts need no de-duplication shuffle.
+    per-user counts need no de-duplication shuffle. Without ``cross_ratios``, a pair
+    has a row for each value of the columns ``within``, which come first.
     """
-    r = pair_rollup_from_events(d, with_after_buy=True, period=period)
+    r = pair_rollup_from_events(d, with_after_buy=True, period=period, within=within)
     wide = r.select(
+        *within,
         "user_id",
         "item_id",
         *[_n(b) for b in BEHAVIORS],
@@ -253,7 +261,7 @@ def pair_features_from_events(
     if cross_ratios:
         totals = totals if totals is not None else user_totals_from_events(d)
         return with_cross_ratios(wide, totals).select(*PAIR_COLUMNS, *CROSS_COLUMNS)
-    return wide.select(*PAIR_COLUMNS)
+    return wide.select(*within, *PAIR_COLUMNS)
 
 
 def pair_feature_drift(
@@ -267,28 +275,41 @@ def pair_feature_drift(
     value of any other feature; a change from or to no value is null.
 
     Distinct events are found once and copied to each window they lie in (one for each week of
-    the log at most). Windows share their end, so a pair's windows follow each other without a
-    gap, and its next one is the next row.
+    the log at most), where the rows of their pair already are. Windows share their end, so a pair's
+    windows follow each other without a gap, and its next one is the next row. So are a user's, whose
+    totals are summed from days and joined last.
     """
-    events = dedupe_events(log.where(F.col("ts") <= ts_literal(end)))
+    log = log.where(F.col("ts") <= ts_literal(end))
     following = F.lead("window_start").over(Window.orderBy("window_start"))
     windows = F.broadcast(starts.select("window_start", following.alias("next_start")))
-    user = F.struct("window_start", "next_start", "user_id").alias("user_id")  # a user of each window by itself
-    inside = events.join(windows, F.col("ts") >= F.col("window_start").cast("timestamp_ntz"))
-    found = pair_features_from_events(inside.select(user, "item_id", "behavior", "ts", "n_events"), as_of)
+    inside = dedupe_events(by_pair(log)).join(windows, F.col("ts") >= F.col("window_start").cast("timestamp_ntz"))
+    found = pair_features_from_events(inside, as_of, cross_ratios=False, within=["window_start", "next_start"])
 
     counts = [_n(b) for b in BEHAVIORS] + [_p(b) for b in BEHAVIORS] + ["events_after_first_buy"]
     values = {c: F.col(c) for c in ("buy_rate", "buy_period_rate", "days_since_first", "span_days")}
     values["days_since_first_buy"] = F.when(F.col("has_b4"), F.col("days_since_first_buy"))
-    values |= {c: F.when(F.col(c) != -1, F.col(c)) for c in CROSS_COLUMNS}
-    found = found.select("user_id.*", "item_id", *counts, *[v.alias(c) for c, v in values.items()])
+    found = found.select("window_start", "next_start", "user_id", "item_id", *counts, *[v.alias(c) for c, v in values.items()])
     of_pair = Window.partitionBy("user_id", "item_id").orderBy("window_start")
     changes = {c: F.coalesce(F.lead(c).over(of_pair), F.lit(0)) - F.col(c) for c in counts}
     changes |= {c: F.lead(c).over(of_pair) - F.col(c) for c in values}
-    drift = found.select("next_start", "user_id", "item_id", *[change.alias(f"d_{c}") for c, change in changes.items()])
-    columns = [f"d_{c}" for c in [*PAIR_COLUMNS, *CROSS_COLUMNS] if c in changes]
-    return drift.where(F.col("next_start").isNotNull()).select(
-        F.col("next_start").alias("window_start"), "user_id", "item_id", *columns
+    drift = found.select("*", *[change.alias(f"d_{c}") for c, change in changes.items()]).where(F.col("next_start").isNotNull())
+
+    users = [f"user_n_b{b}" for b in BEHAVIORS]
+    days = log.groupBy("user_id", F.to_date("ts").alias("day")).agg(
+        *[count_where(F.col("behavior") == b).alias(u) for b, u in zip(BEHAVIORS, users)]
+    )
+    totals = days.join(windows, F.col("day") >= F.col("window_start")).groupBy("user_id", "window_start").agg(
+        *[F.sum(u).alias(u) for u in users]
+    )
+    of_user = Window.partitionBy("user_id").orderBy("window_start")
+    totals = totals.select("*", *[F.lead(u).over(of_user).alias(f"next_{u}") for u in users])
+    for b, u in zip(BEHAVIORS, users):
+        n, next_n = F.col(_n(b)), F.col(_n(b)) + F.col(f"d_{_n(b)}")
+        changes[f"cross_b{b}"] = F.when(next_n > 0, ratio_2dp(f"next_{u}", next_n)) - F.when(n > 0, ratio_2dp(u, n))
+    cross = [changes[c].alias(f"d_{c}") for c in CROSS_COLUMNS]
+    columns = [f"d_{c}" for c in PAIR_COLUMNS if c in changes]
+    return drift.join(totals, ["user_id", "window_start"]).select(
+        F.col("next_start").alias("window_start"), "user_id", "item_id", *columns, *cross
     )
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from basketcast.operators import features
+from basketcast.operators.events import window_starts
 from tests.fixtures import log_df
 
 
@@ -23,3 +24,10 @@ def test_training_table_shuffles_events_by_pair_alone(spark):
     assert "Exchange hashpartitioning(user_id" in plan and "behavior" not in "".join(
         line.split("Exchange hashpartitioning(")[1].split(")")[0] for line in plan.splitlines() if "Exchange hashp" in line
     )
+
+
+def test_drift_does_not_shuffle_events_for_each_window(spark):
+    log = log_df(spark)
+    plan = plan_of(features.pair_feature_drift(log, window_starts(log)))
+    keys = [line.split("Exchange hashpartitioning(")[1] for line in plan.splitlines() if "Exchange hashp" in line]
+    assert not [k for k in keys if "item_id" in k and ("window_start" in k or "behavior" in k)]
