@@ -15,8 +15,12 @@ def category_associations(log: DataFrame) -> DataFrame:
     ``confidence`` is their share, ``lift`` that share relative to the other category's share of all
     buyers. Purchases are first reduced to distinct users of a category; pairs of one direction are
     counted, summed within each task, and mirrored afterwards.
+
+    Purchases are few and their pairs many, so users are spread over the session's number of
+    partitions whatever the size of their purchases.
     """
-    bought = log.where(F.col("behavior") == BUY).select("user_id", "category_id").distinct()
+    n = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bought = log.where(F.col("behavior") == BUY).select("user_id", "category_id").repartition(n, "user_id").distinct()
     one, other = bought.alias("one"), bought.alias("other")
     common = one.join(other, F.expr("one.user_id = other.user_id AND one.category_id < other.category_id"))
     common = common.groupBy(F.col("one.category_id").alias("category_id"), F.col("other.category_id").alias("other_category_id"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketcast.operators import features
+from basketcast.operators import associations, features
 from basketcast.operators.events import window_starts
 from tests.fixtures import log_df
 
@@ -31,3 +31,8 @@ def test_drift_does_not_shuffle_events_for_each_window(spark):
     plan = plan_of(features.pair_feature_drift(log, window_starts(log)))
     keys = [line.split("Exchange hashpartitioning(")[1] for line in plan.splitlines() if "Exchange hashp" in line]
     assert not [k for k in keys if "item_id" in k and ("window_start" in k or "behavior" in k)]
+
+
+def test_buyers_are_spread_however_few_their_purchases(spark):
+    found = associations.category_associations(log_df(spark))
+    assert "REPARTITION_BY_NUM" in plan_of(found)
