@@ -1,10 +1,12 @@
 """Steps that must not meet in a few tasks, or be shuffled in a wide form, as logs grow."""
 
+import numpy as np
 import pytest
 
-from basketcast.operators import associations, features
+from basketcast.operators import als, associations, features
 from basketcast.operators.events import window_starts
-from tests.fixtures import log_df
+from basketcast.sources.models import FactorModel
+from tests.fixtures import factor_df, log_df
 
 
 def plan_of(df) -> str:
@@ -36,3 +38,21 @@ def test_drift_does_not_shuffle_events_for_each_window(spark):
 def test_buyers_are_spread_however_few_their_purchases(spark):
     found = associations.category_associations(log_df(spark))
     assert "REPARTITION_BY_NUM" in plan_of(found)
+
+
+def test_normal_equations_are_the_same_for_few_and_many_ratings(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    items = factor_df(spark, [(i, rng.normal(size=3)) for i in range(20)])
+    model = FactorModel(user=items, product=items, rank=3, product_kind="item")
+    rows = [(u, i, float(u + i)) for u in range(6) for i in range(20) if (u * i) % 3 or u == 1]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+
+    def solved():
+        return {r["id"]: r["features"] for r in als.user_vectors(ratings, model, "item_id").collect()}
+
+    one_by_one = solved()
+    monkeypatch.setattr(als, "MANY_RATINGS", 13)  # some users above, some below
+    summed = solved()
+    assert one_by_one.keys() == summed.keys() == {r[0] for r in rows}
+    for user, vector in one_by_one.items():
+        assert np.allclose(vector, summed[user])
