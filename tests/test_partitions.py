@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from basketcast.operators import als, associations, features
+from basketcast.operators import als, associations, features, offers
 from basketcast.operators.events import window_starts
 from basketcast.sources.models import FactorModel
-from tests.fixtures import factor_df, log_df
+from tests.fixtures import catalog_df, factor_df, log_df
 
 
 def plan_of(df) -> str:
@@ -56,3 +56,19 @@ def test_normal_equations_are_the_same_for_few_and_many_ratings(spark, monkeypat
     assert one_by_one.keys() == summed.keys() == {r[0] for r in rows}
     for user, vector in one_by_one.items():
         assert np.allclose(vector, summed[user])
+
+
+def test_substitutes_are_the_same_however_many_are_compared_at_once(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    vectors = factor_df(spark, [(i, rng.normal(size=3)) for i in range(60)])
+    model = FactorModel(user=vectors, product=vectors, rank=3, product_kind="item")
+    log = log_df(spark, [(1, i, 3, None, i % 2, "2014-12-01 10") for i in range(20)])
+    catalog = catalog_df(spark, [(i, None, i % 2) for i in range(20, 60)])
+
+    def found(**cells):
+        return sorted(map(tuple, offers.catalog_substitutes(log, log, catalog, model, k=4, **cells).collect()))
+
+    whole = found()
+    assert len(whole) == 20 * 4
+    monkeypatch.setattr(offers, "COMPARED_AT_ONCE", 50)  # two of ten items at a time
+    assert found() == whole and found(target_rows=30) == whole
