@@ -1,6 +1,7 @@
 """The jobs that train, save and use models, run end to end."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,21 @@ def test_purchases_are_learned_from_earlier_days(spark):
     assert {r.score for r in purchases.score_purchases(examples, unsold).collect()} == {0.0}
 
 
+def test_training_keeps_examples_in_little_room(spark):
+    # A log made up for this test: 60 users with 50 items each, every 13th pair bought on the day to learn.
+    rows = [(u, i, 1 + i % 3, None, 1, f"2015-03-0{1 + (u + i) % 5} 10") for u in range(60) for i in range(50)]
+    rows += [(u, i, 4, None, 1, "2015-03-06 09") for u in range(60) for i in range(50) if (u * 50 + i) % 13 == 0]
+    examples = purchases.training_examples(events.dedupe_events(log_df(spark, rows)), [dt.date(2015, 3, 6)])
+    files = [Path(f.removeprefix("file://")) for f in examples.inputFiles()]
+    assert files and examples.count() == 3000
+    assert sum(f.stat().st_size for f in files) < 3000 * 75 * 8 // 3  # a third of its plain numbers
+    model = purchases.train_purchase_model(examples)
+    scores = purchases.score_purchases(examples, model)
+    assert purchases.train_purchase_model(examples.where("false")) is None
+    # At the best intercept, which nothing holds back, chances add up to the purchases.
+    assert scores.agg(F.sum("score")).first()[0] == pytest.approx(examples.agg(F.sum("bought")).first()[0], rel=0.01)
+
+
 def test_comparison_of_settings_chooses_the_smallest_error(spark):
     rows = [(u, i, float(1 + (u % 5) * (i % 4))) for u in range(40) for i in range(12) if (u * 7 + i) % 5]
     rated = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
