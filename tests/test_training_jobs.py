@@ -111,6 +111,19 @@ def test_comparison_of_settings_chooses_the_smallest_error(spark):
     assert chosen[0].rmse == min(r.rmse for r in found) < chosen[0].baseline_rmse
 
 
+def test_compared_settings_share_the_cores(spark, monkeypatch):
+    blocks, train = [], als.train_als
+
+    def recorded(*args, **options):
+        blocks.append(options.get("blocks"))
+        return train(*args, **options)
+
+    monkeypatch.setattr(als, "train_als", recorded)
+    rated = spark.createDataFrame([(u, i, float(u % 3 + i)) for u in range(9) for i in range(4)], "user_id long, item_id long, rating double")
+    als.compare_settings(rated, "item_id", ranks=(1, 2), regularisations=(0.1,), folds=2)
+    assert blocks == [2] * 4  # two settings on four cores, for each of two groups
+
+
 def test_matrix_factorization_folders(spark, scratch):
     user, product = factor_df(spark, [(1, [0.1, 2]), (-5, [3, 4])]), factor_df(spark, [(7, [0.5, -1])])
     models.save_matrix_factorization(models.FactorModel(user, product, 2), f"{scratch}/m")
